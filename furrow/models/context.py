@@ -6,10 +6,9 @@ is cold. Each series gets its own regression of its hourly deviation on those of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import clamp
 from furrow.functions.times import epoch_hour
 from furrow.models.decomposition import medians_by_hour, robust_sigma, series_median, with_usual_day
 from furrow.models.ridge import fit_ridge, ridge_prediction
@@ -20,8 +19,8 @@ from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import cut_lineage
 from furrow.schema import MAIN_TYPES, SERIES
 
-# Keeps one probe's spike out of what is expected of the others, in units of its typical deviation.
-_SPIKE_LIMIT = 3.0
+# An hour further than this many typical deviations from usual is a spike, which says nothing about the other probes.
+_SPIKE_LIMIT = 4.0
 
 
 def score_in_context(
@@ -54,6 +53,13 @@ def score_in_context(
     )
 
 
+def _score_without_spikes() -> Column:
+    """An hour's deviation in units of the series' spread. In place of a spike, the last sound hour's stands."""
+    score = F.col("deviation") / F.col("spread")
+    sound = F.when(F.abs(score) <= _SPIKE_LIMIT, score)
+    return F.coalesce(F.last(sound, ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy("hour")), F.lit(0.0))
+
+
 def _expected_hours(hours: DataFrame, context_types: Sequence[str]) -> DataFrame:
     hours = cut_lineage(
         with_usual_day(hours)
@@ -65,7 +71,7 @@ def _expected_hours(hours: DataFrame, context_types: Sequence[str]) -> DataFrame
             }
         )
         .withColumn("solo_spread", robust_sigma(series_median(F.abs(F.col("value") - F.col("centre")))))
-        .withColumn("score", clamp(F.col("deviation") / F.col("spread"), _SPIKE_LIMIT))
+        .withColumn("score", _score_without_spikes())
     )
 
     features = {f"context_{position}": F.col("reading_type") == name for position, name in enumerate(context_types)}

@@ -32,8 +32,8 @@ def robust_sigma(median_absolute_deviation: Column) -> Column:
 
 
 def medians_by_hour(series: Groups) -> DataFrame:
-    """From series of `timestamp` and `value`, the exact median `value` of each `hour`, with its `day` (since 1970)."""
-    hours = series.subdivide(lambda rows: rows.withColumn("hour", epoch_hour(F.col("timestamp"))), "hour")
+    """Each series' exact median `value` and `count` of readings per `hour` and its `day`, both counted from 1970."""
+    hours = series.subdivide("hour", lambda rows: rows.withColumn("hour", epoch_hour(F.col("timestamp"))))
     return hours.medians("value", F.col("value")).withColumn("day", floor_div(F.col("hour"), HOURS_PER_DAY))
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import clamp, finite_or
 from furrow.models.decomposition import hourly_medians, robust_sigma, series_median, with_residual
-from furrow.operators.selection import usable_readings
 from furrow.scaling.scratch import cut_lineage
 from furrow.schema import SERIES
 
@@ -34,11 +33,8 @@ def score_days(rows: DataFrame, inspections: DataFrame, holdout_days: int = 5) -
     last_labelled = F.lit(labelled.agg(F.max("date")).first()[0]).cast("date")
     is_holdout = F.coalesce(F.col("date") > F.date_sub(last_labelled, holdout_days), F.lit(False))
 
-    counts = usable_readings(rows).groupBy(*SERIES, F.col("timestamp").cast("date").alias("date")).count()
     scored = _with_probability(days, training=labelled.where(~is_holdout))
-    return counts.join(scored, [*SERIES, "date"]).select(
-        *SERIES, "date", F.col("count").alias("reading_count"), is_holdout.alias("is_holdout"), "fault_probability"
-    )
+    return scored.select(*SERIES, "date", "reading_count", is_holdout.alias("is_holdout"), "fault_probability")
 
 
 def day_symptoms(rows: DataFrame) -> DataFrame:
@@ -55,7 +51,10 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
         )
         .withColumns({"roughness": series_median("step", "day"), "offset": F.abs(series_median(residual, "day"))})
         .groupBy(*SERIES, "day")
-        .agg(*(F.avg(name).alias(name) for name in ("repeats", "roughness", "offset")))
+        .agg(
+            F.sum("count").alias("reading_count"),
+            *(F.avg(name).alias(name) for name in ("repeats", "roughness", "offset")),
+        )
     )
 
     def times_ordinary(symptom: str, ordinary: Column) -> Column:
@@ -70,6 +69,7 @@ def day_symptoms(rows: DataFrame) -> DataFrame:
     return days.select(
         *SERIES,
         F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
+        "reading_count",
         *(finite_or(symptom, 0.0).alias(name) for name, symptom in zip(_FEATURES, symptoms, strict=True)),
     )
 

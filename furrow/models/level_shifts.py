@@ -1,10 +1,12 @@
 """Level shifts: moments at which a series jumps and stays there, as when a sensor loses its calibration.
 
 The daily curve and the fleet's weather are taken out first. Each hour then compares the median residual of the hours
-before it with that of the hours from it on. A spike moves neither median. An irrigation pulse or a stuck probe moves
-one, but does not hold a steady level.
+before it with that of the hours from it on. A spike moves neither median, a stuck probe holds no steady distance from
+the daily curve, and a series that is always on the move, like soil between irrigations, needs a larger jump to count.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +44,7 @@ def find_level_shifts(rows: DataFrame, min_hours: int = 18, min_score: float = 4
         .withColumn("shift", F.col("offset_after") - F.col("offset_before"))
         .withColumn("sharpness", F.when(_is_steady("before") & _is_steady("after"), _side("after") - _side("before")))
         .drop("before", "after")
-        .withColumn("ordinary", robust_sigma(F.greatest(series_median(F.abs(shift)), series_median(F.abs("step")))))
-        .withColumn("score", F.abs(shift) / F.col("ordinary"))
+        .withColumn("score", F.abs(shift) / _ordinary_change(min_hours))
         .where((F.col("score") >= min_score) & F.col("sharpness").isNotNull())
     )
 
@@ -67,6 +68,12 @@ def find_level_shifts(rows: DataFrame, min_hours: int = 18, min_score: float = 4
     )
 
 
+def _ordinary_change(min_hours: int) -> Column:
+    """The series' noise or its wander, whichever is larger. The factor makes the two about equal for pure noise."""
+    wander = series_median(F.abs("shift")) * math.sqrt(min_hours / 2)
+    return robust_sigma(F.greatest(series_median(F.abs("step")), wander))
+
+
 def _quantile(ordered: str, share: float) -> Column:
     return F.get(ordered, (F.size(ordered) * share).cast("int"))
 

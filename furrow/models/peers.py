@@ -20,7 +20,7 @@ def daily_profiles(rows: DataFrame, reading_type: str) -> DataFrame:
     readings = usable_readings(of_type).select("sensor_id", "timestamp", "value")
     medians = (
         split_groups(readings, ["sensor_id"], sized_by=of_type)
-        .subdivide(lambda part: part.withColumn("hour_of_day", F.hour("timestamp")), "hour_of_day")
+        .subdivide("hour_of_day", lambda part: part.withColumn("hour_of_day", F.hour("timestamp")))
         .medians("value", F.col("value"))
     )
     profile = F.sort_array(F.collect_list(F.struct("hour_of_day", "value")))["value"]
@@ -42,7 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, restarts: int = 6)
 
 def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """K-means can settle on a poor split, so it starts from several seeds side by side and the best fit is kept."""
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     estimators = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(restarts)]

@@ -11,7 +11,7 @@ from furrow.functions.columns import is_finite
 from furrow.operators.selection import (
     drop_batches_with_invalid_times,
     drop_incomplete,
-    with_valid_time,
+    with_parsed_time,
     without_nan,
 )
 from furrow.scaling.groups import Groups, split_groups
@@ -52,7 +52,8 @@ def _is_outlier(threshold: float) -> Column:
 
 def _groups_with_moments(rows: DataFrame) -> Groups:
     keys = [*batch_keys(rows), "reading_type"]
-    return split_groups(drop_incomplete(rows), keys, sized_by=rows).shrink(deduplicate).with_aggregates(_moments())
+    groups = split_groups(without_nan(drop_incomplete(rows)), keys, sized_by=rows)
+    return groups.distinct().with_aggregates(_moments())
 
 
 def score_readings(rows: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def clean(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
 
 def clean_valid_batches(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """`clean` for the batches whose times are all valid, with `timestamp` parsed and `date` added."""
-    return with_valid_time(clean(drop_batches_with_invalid_times(rows), threshold))
+    return with_parsed_time(clean(drop_batches_with_invalid_times(rows), threshold))
 
 
 def clean_with_approximate_median(

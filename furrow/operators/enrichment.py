@@ -1,5 +1,6 @@
 """Enrichment: UTC times, daily and rolling averages and calibrated values for cleaned readings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from furrow.operators.cleaning import batch_keys
 from furrow.operators.rolling import ROLLING_READINGS, average_last_period, average_last_readings
 from furrow.operators.selection import with_valid_time
 from furrow.profiles import DEFAULT_PROFILE, Profile
-from furrow.scaling.groups import split_groups
+from furrow.scaling.groups import GroupCensus, split_groups
 from furrow.schema import NATIVE_TIME, SERIES
 
 # Consumers know the column by this name, although its default frame is seven readings, not seven days.
@@ -57,22 +58,24 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.when(time.is_valid, time.written_date))
 
 
-def enrich(
-    cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT, sized_by: DataFrame | None = None
-) -> DataFrame:
+def enrich(cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT, in_sensor_order: bool = False) -> DataFrame:
     """Parse `timestamp` and add `date`, `daily_avg_value`, `7d_rolling_avg`, `normalized_value` and `timestamp_iso`.
 
     Both averages use the uncalibrated values of one series within one batch, and share one shuffle. Rows with an
-    invalid time are left out. See `split_groups` for `sized_by`.
+    invalid time are left out. With `in_sensor_order`, that shuffle gives each task a range of batches and sensors, so
+    the result can be stored in order without another.
     """
     readings = with_valid_time(cleaned, zone=options.source_zone)
-    keys = [*batch_keys(readings), *SERIES]
-    series = split_groups(readings, keys, sized_by=cleaned if sized_by is None else sized_by)
-    series = series.with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
+    series = (
+        GroupCensus.take(cleaned, [*batch_keys(cleaned), "sensor_id"])
+        .split(readings, in_key_order=in_sensor_order)
+        .subdivide("reading_type")
+        .with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
+    )
     if isinstance(options.rolling_frame, timedelta):
         averaged = average_last_period(series, options.rolling_frame)
     else:
-        averaged = average_last_readings(series, _row_order(readings, keys), options.rolling_frame)
+        averaged = average_last_readings(series, _row_order(readings, series.keys), options.rolling_frame)
     return (
         averaged.withColumn(ROLLING_AVERAGE, F.col("rolling_avg"))
         .drop("rolling_avg", "frame_rows")
@@ -81,7 +84,7 @@ def enrich(
     )
 
 
-def _row_order(readings: DataFrame, keys: list[str]) -> list[str]:
+def _row_order(readings: DataFrame, keys: Sequence[str]) -> list[str]:
     """Time first, then every other plain column, so that ties do not depend on how rows were partitioned."""
     plain = [column.name for column in readings.schema if isinstance(column.dataType, AtomicType)]
     leading = [name for name in _ROW_ORDER if name in plain]

@@ -50,7 +50,7 @@ def average_last_period(series: Groups, period: timedelta) -> DataFrame:
         }
 
     head, tail = sums("head", is_own), sums("tail", ~is_own)
-    spans = series.subdivide(with_echoes, "_span").ordered_by("_micros", "_is_own")
+    spans = series.subdivide("_span", with_echoes).ordered_by("_micros", "_is_own")
     frames = spans.with_running(head).with_running(tail, backward=True).rows().where(is_own)
     frame_rows = F.col("_head_rows") + F.col("_tail_rows")
     return frames.withColumns(
@@ -70,7 +70,7 @@ def rolling_average(rows: DataFrame, frame: int | timedelta = ROLLING_READINGS)
     `frame` is a number of readings, ordered by instant and then value, or a length of time.
     """
     readings = usable_readings(rows).select(*SERIES, "timestamp", "value")
-    series = split_groups(readings, SERIES, sized_by=rows).shrink(lambda part: part.distinct())
+    series = split_groups(readings, SERIES, sized_by=rows).distinct()
     if isinstance(frame, timedelta):
         return average_last_period(series, frame)
     return average_last_readings(series, ["timestamp", "value"], frame)

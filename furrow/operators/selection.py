@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_of, is_finite, named, nan_to_null
-from furrow.functions.times import parse_time
+from furrow.functions.times import ParsedTime, parse_time
 from furrow.scaling.joins import look_up
 from furrow.schema import BATCH, CRITICAL_COLUMNS, NATIVE_TIME, SERIES, TEXT_MEASURES
 
@@ -40,11 +40,19 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS)
     return rows.where(is_complete(rows, columns))
 
 
+def _apply_time(rows: DataFrame, time: ParsedTime) -> DataFrame:
+    return rows.withColumns({"date": time.written_date, "timestamp": time.instant}).drop(NATIVE_TIME)
+
+
 def with_valid_time(rows: DataFrame, column: str = "timestamp", zone: str = "UTC") -> DataFrame:
     """Keep rows whose `column` is a valid time, with its instant as `timestamp` and its written date as `date`."""
     time = parse_time(rows, column, zone)
-    parsed = rows.where(time.is_valid).withColumns({"date": time.written_date, "timestamp": time.instant})
-    return parsed.drop(NATIVE_TIME)
+    return _apply_time(rows.where(time.is_valid), time)
+
+
+def with_parsed_time(rows: DataFrame) -> DataFrame:
+    """`with_valid_time` without the cost of the test, for rows whose times are known to be valid."""
+    return _apply_time(rows, parse_time(rows))
 
 
 def reported_readings(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from furrow.queries.shared_sql import WITH_RAW, WITH_RAW_AND_RESENT
 from furrow.queries.workspace import new_warehouse
 from furrow.scaling.scratch import as_scratch_table, cut_lineage, scratch_path
 from furrow.schema import BATCH
-from furrow.sinks.leaves import read_leaves
-from furrow.sinks.stages import read_stored_batches
+from furrow.sources.stores import read_leaves, read_stored_batches
 from furrow.sources.tables import read_readings
 
 

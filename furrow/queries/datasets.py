@@ -8,7 +8,8 @@ from furrow.plans.corrections import HISTORY_COLUMNS, append_history
 from furrow.queries.shared_sql import WITH_RAW
 from furrow.scaling.scratch import scratch_path
 from furrow.schema import BATCH, READING_COLUMNS, SERIES
-from furrow.sinks.stages import read_latest_dates, snappy_writer
+from furrow.sinks.stages import snappy_writer
+from furrow.sources.stores import read_latest_dates
 from furrow.sources.tables import read_readings, read_table
 from furrow.storage import read_dataset
 

@@ -8,8 +8,8 @@ from furrow.plans.schedule import catch_up, daily_totals
 from furrow.queries.shared_sql import WITH_RAW
 from furrow.queries.workspace import new_warehouse, raw_folder
 from furrow.schema import BATCH
-from furrow.sinks.stages import read_stored_batches
 from furrow.sources.listing import list_batches
+from furrow.sources.stores import read_stored_batches
 from furrow.sources.tables import read_mark, read_readings, read_table
 
 

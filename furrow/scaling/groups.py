@@ -12,7 +12,6 @@ Both routes give the same rows. Where no group is large, the plan holds nothing
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -22,21 +21,26 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import named
 from furrow.scaling.joins import broadcast_if_small, join_on_keys, look_up
-from furrow.scaling.scratch import as_scratch_table, cut_lineage
+from furrow.scaling.scratch import cut_lineage
+from furrow.session import wide_partitions
 
 GROUP_ROWS_SETTING = "spark.furrow.maxGroupRows"
-DEFAULT_GROUP_ROWS = 1_000_000
+DEFAULT_GROUP_ROWS = 500_000
 
 _SLICE = "_slice"
+_SLICES_PER_PARTITION = 4
+
+# A quantile sketch is off by at most 1 / accuracy in rank, so these two quantiles always enclose the median.
+_BRACKET = [0.495, 0.505]
+_BRACKET_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
 class GroupCensus:
-    """Which groups of a table have more rows than one task should take, and how many slices they need in all."""
+    """Which groups of a table have more rows than one task should take."""
 
     keys: tuple[str, ...]
     large_keys: DataFrame | None = None
-    slice_count: int = 0
 
     @classmethod
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> GroupCensus:
@@ -45,21 +49,25 @@ class GroupCensus:
         large = cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
         if large.isEmpty():
             return cls(tuple(keys))
-        large_rows = large.agg(F.sum("_rows")).first()[0]
-        return cls(tuple(keys), broadcast_if_small(large.drop("_rows")), math.ceil(large_rows / limit))
+        return cls(tuple(keys), broadcast_if_small(large.drop("_rows")))
 
     @property
     def has_large_groups(self) -> bool:
         """Whether any group takes the route for large ones, which reads its input more than once."""
         return self.large_keys is not None
 
-    def split(self, rows: DataFrame) -> Groups:
-        """Route `rows`, whose groups must be no larger than those that were counted."""
-        if not self.has_large_groups:
-            return Groups(self.keys, rows.repartition(*self.keys))
-        small = join_on_keys(rows, self.large_keys, self.keys, "left_anti")
-        large = join_on_keys(rows, self.large_keys, self.keys, "left_semi")
-        return Groups(self.keys, small.repartition(*self.keys), large, self.slice_count)
+    def split(self, rows: DataFrame, in_key_order: bool = False) -> Groups:
+        """Route `rows`, whose groups must be no larger than those that were counted.
+
+        With `in_key_order`, the small groups go to partitions by ranges of keys, which costs a sampling pass.
+        """
+        small, large = rows, None
+        if self.has_large_groups:
+            small = join_on_keys(rows, self.large_keys, self.keys, "left_anti")
+            large = join_on_keys(rows, self.large_keys, self.keys, "left_semi")
+        if in_key_order:
+            return Groups(self.keys, small.repartitionByRange(wide_partitions(rows.sparkSession), *self.keys), large)
+        return Groups(self.keys, small.repartition(*self.keys), large)
 
 
 def split_groups(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
@@ -74,19 +82,27 @@ class Groups:
     keys: tuple[str, ...]
     small: DataFrame
     large: DataFrame | None = None
-    slice_count: int = 0
 
     def rows(self) -> DataFrame:
         """The whole table again."""
         return self.small if self.large is None else self.small.unionByName(self.large)
 
     def shrink(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Apply a `distinct` or an aggregation that keeps the keys. Small groups need no further shuffle for it."""
-        large = None if self.large is None else as_scratch_table(step(self.large))
+        """Apply an aggregation that keeps the keys. Small groups need no further shuffle for it."""
+        large = None if self.large is None else cut_lineage(step(self.large))
         return replace(self, small=step(self.small), large=large)
 
-    def subdivide(self, step: Callable[[DataFrame], DataFrame], key: str) -> Groups:
-        """Apply a row-wise `step` that adds the column `key`, and group by that column too."""
+    def distinct(self) -> Groups:
+        """Keep one of each set of equal rows. Small groups do so in the sort that their windows need anyway."""
+        others = [(type_name == "string", name) for name, type_name in self.small.dtypes if name not in self.keys]
+        text_last = [named(name) for _, name in sorted(others, key=lambda column: column[0])]
+        window = Window.partitionBy(*self.keys).orderBy(*text_last)
+        is_first = F.rank().over(window) == F.row_number().over(window)
+        small = self.small.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return replace(self, small=small, large=None if self.large is None else cut_lineage(self.large.distinct()))
+
+    def subdivide(self, key: str, step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Groups:
+        """Group by the column `key` too, after a row-wise `step` that adds it if need be."""
         large = None if self.large is None else step(self.large)
         return replace(self, keys=(*self.keys, key), small=step(self.small), large=large)
 
@@ -105,10 +121,11 @@ class Groups:
         small = self.small.withColumn(name, F.median(number).over(Window.partitionBy(*self.keys)))
         if self.large is None:
             return replace(self, small=small)
-        return replace(self, small=small, large=look_up(self.large, self._large_medians(name, number), self.keys))
+        medians = self._large_medians(name, number).drop("count")
+        return replace(self, small=small, large=look_up(self.large, medians, self.keys))
 
     def medians(self, name: str, number: Column) -> DataFrame:
-        """The keys and the exact median of each group that holds a number."""
+        """The keys, the exact median and the `count` of numbers of each group that holds any."""
         ordered = F.sort_array(F.collect_list(number))
         last = F.size("_ordered") - 1
         lower, upper = (F.get("_ordered", F.shiftright(position, 1)) for position in (last, last + 1))
@@ -116,30 +133,41 @@ class Groups:
             self.small.where(number.isNotNull())
             .groupBy(*self.keys)
             .agg(ordered.alias("_ordered"))
-            .select(*self.keys, _midpoint(lower, upper).alias(name))
+            .select(*self.keys, _midpoint(lower, upper).alias(name), F.size("_ordered").cast("long").alias("count"))
         )
         return medians if self.large is None else medians.unionByName(self._large_medians(name, number))
 
     def _large_medians(self, name: str, number: Column) -> DataFrame:
-        """Count the copies of each number, then find the one or two numbers at which the running count passes half."""
-        tally = self.large.where(number.isNotNull()).groupBy(*self.keys, number.alias("_number")).count()
+        """Count the copies of each number, then find the one or two numbers at which the running count passes half.
+
+        Moving numbers towards the median does not change it, so all that lie outside a narrow bracket are counted as
+        its bounds. That leaves about one percent of them to be shuffled and ranked.
+        """
+        numbers = self.large.select(*self.keys, number.alias("_number")).where("_number IS NOT NULL")
+        brackets = numbers.groupBy(*self.keys).agg(
+            F.percentile_approx("_number", _BRACKET, _BRACKET_ACCURACY).alias("_bracket")
+        )
+        bracketed = F.expr("least(greatest(_number, _bracket[0]), _bracket[1])")
+        tally = look_up(numbers, brackets, self.keys).groupBy(*self.keys, bracketed.alias("_number")).count()
         ranked = (
-            split_groups(as_scratch_table(tally), self.keys)
+            split_groups(cut_lineage(tally), self.keys)
             .with_aggregates({"_total": F.sum("count")})
             .ordered_by("_number")
             .with_running({"_through": running_sum(F.col("count"))})
             .rows()
         )
         middle = ranked.where("2 * _through >= _total AND 2 * (_through - count) <= _total")
-        return middle.groupBy(*self.keys).agg(_midpoint(F.min("_number"), F.max("_number")).alias(name))
+        median = _midpoint(F.min("_number"), F.max("_number"))
+        return middle.groupBy(*self.keys).agg(median.alias(name), F.max("_total").alias("count"))
 
     def ordered_by(self, *order: str) -> OrderedGroups:
         """Order each group, nulls first. Rows that tie on all of `order` stay in one slice."""
         if self.large is None:
             return OrderedGroups(self.keys, order, self.small)
-        ranges = self.large.repartitionByRange(self.slice_count, *self.keys, *map(named, order))
+        slices = _SLICES_PER_PARTITION * wide_partitions(self.large.sparkSession)
+        ranges = self.large.repartitionByRange(slices, *self.keys, *map(named, order))
         # Range bounds come from a sample, so the slice numbers are fixed before anything reads them twice.
-        sliced = as_scratch_table(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = cut_lineage(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return OrderedGroups(self.keys, order, self.small, sliced)
 
 

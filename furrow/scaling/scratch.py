@@ -33,8 +33,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def as_scratch_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a Parquet copy.
 
-    Unlike a checkpoint, the copy can be read column by column and tells the optimizer its true size, which suits
-    large inputs of several passes and the state of loops.
+    The copy costs more to write than a checkpoint, but it can be read column by column, and it tells the optimizer
+    its true size instead of an estimate that grows with every pass of a loop.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)

@@ -1,42 +1,46 @@
 """Parquet datasets that are partitioned by batch or by date."""
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from furrow.functions.columns import named
-from furrow.functions.folder_names import from_folder_value, to_folder_value
+from furrow.functions.folder_names import to_folder_value
 from furrow.schema import BATCH
-from furrow.storage import base_name, list_folder, read_dataset, scan_parquet
+from furrow.session import session_settings
 
-_DATE_PREFIX = "date="
+# On a local or mounted disk Hadoop puts a checksum file beside every file. Parquet pages carry their own checksums.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Creating a folder costs the same however few rows it gets, so even a small write is shared among the tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def snappy_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Snappy Parquet, whatever codec the session prefers."""
-    return rows.write.format("parquet").option("compression", "snappy")
+    return rows.write.format("parquet").options(compression="snappy", **_WITHOUT_CHECKSUM_FILES)
 
 
 def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     """Replace the partitions for which there are rows, and leave all others alone."""
-    snappy_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).save(path)
+    with session_settings(rows.sparkSession, _SMALL_TASKS):
+        snappy_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).save(path)
 
 
 def _with_batch_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BATCH, to_folder_value(F.col(BATCH)))
 
 
-def write_batches(rows: DataFrame, path: str, *subfolders: str) -> None:
-    """Store each batch in a folder of its own, replacing any earlier output of that batch. Nothing is shuffled."""
-    replace_partitions(_with_batch_folders(rows), path, BATCH, *subfolders)
-
+def write_batches(rows: DataFrame, path: str, order: Sequence[str] = (), subfolders: Sequence[str] = ()) -> None:
+    """Store each batch in a folder of its own, replacing any earlier output of that batch.
 
-def write_sorted_batches(rows: DataFrame, path: str, *order: str) -> None:
-    """`write_batches` in a total order. A large batch is spread over part files that follow each other by name."""
-    ordered = _with_batch_folders(rows).repartitionByRange(BATCH, *order).sortWithinPartitions(BATCH, *order)
-    replace_partitions(ordered, path, BATCH)
+    Nothing is shuffled: each task writes one part file, sorted by `order`, for each batch that it holds.
+    """
+    folders = [BATCH, *subfolders]
+    replace_partitions(_with_batch_folders(rows).sortWithinPartitions(*folders, *order), path, *folders)
 
 
 def append_batches(rows: DataFrame, path: str) -> None:
@@ -44,27 +48,6 @@ def append_batches(rows: DataFrame, path: str) -> None:
     snappy_writer(_with_batch_folders(rows)).mode("append").partitionBy(BATCH).save(path)
 
 
-def read_stored_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """`batch_id` and the given columns, as DDL, of a dataset that `write_batches` wrote."""
-    stored = read_dataset(spark, path, f"{columns}, {BATCH} string")
-    return stored.select(from_folder_value(F.col(BATCH)).alias(BATCH), *map(named, StructType.fromDDL(columns).names))
-
-
 def append_by_date(rows: DataFrame, path: str) -> None:
     """Add rows to their `date=` folders. Small dates share a task and large ones are split."""
     snappy_writer(rows.hint("rebalance", "date")).mode("append").partitionBy("date").save(path)
-
-
-def read_latest_dates(spark: SparkSession, path: str, columns: str, days: int) -> tuple[date | None, DataFrame]:
-    """A dated dataset's greatest date, and its rows of the `days` calendar days up to it.
-
-    Older folders are neither listed nor opened.
-    """
-    folders = {
-        date.fromisoformat(name.removeprefix(_DATE_PREFIX)): folder
-        for folder in list_folder(spark, path)
-        if (name := base_name(folder)).startswith(_DATE_PREFIX) and name[-1].isdigit()
-    }
-    latest = max(folders, default=None)
-    recent = [folder for day, folder in folders.items() if (latest - day).days < days]
-    return latest, scan_parquet(spark, recent, columns, basePath=path)

@@ -129,7 +129,9 @@ def _without_zone(source: _Source) -> _Source:
 def _reading_sources(column: StoredColumn, slot: str) -> Iterator[_Source]:
     source = _decoded(column, slot)
     if column.name not in READING_COLUMNS:
-        yield source
+        # Cleaning has to compare whole rows, and Spark cannot compare maps.
+        holds_map = "map<" in source.data_type.simpleString()
+        yield _Source(source.target, F.to_json(source.values), T.StringType()) if holds_map else source
         return
     values = _without_zone(source).values
     if column.name in MEASURE_COLUMNS and column.family in NUMERIC_FAMILIES:

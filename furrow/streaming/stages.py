@@ -12,7 +12,8 @@ from furrow.plans.ingest import ACCEPTED, EMPTY
 from furrow.plans.transform import transform_rows
 from furrow.plans.warehouse import Warehouse
 from furrow.schema import BATCH
-from furrow.sinks.stages import read_stored_batches, replace_partitions, write_batches
+from furrow.sinks.stages import replace_partitions, write_batches
+from furrow.sources.stores import read_stored_batches
 from furrow.storage import read_dataset
 from furrow.streaming.job import StreamJob
 
@@ -30,7 +31,8 @@ class IngestStream(StreamJob):
         return {"ingest": readings.writeStream.foreachBatch(self._store)}
 
     def _store(self, rows: DataFrame, epoch: int) -> None:
-        write_batches(drop_incomplete(rows).withColumn("epoch", F.lit(epoch)), f"{self.folder}/ingested", "epoch")
+        complete = drop_incomplete(rows).withColumn("epoch", F.lit(epoch))
+        write_batches(complete, f"{self.folder}/ingested", subfolders=["epoch"])
         counts = rows.groupBy(BATCH).agg(
             F.count("*").alias("raw_rows"), F.count_if(is_complete(rows)).alias("total_records")
         )

@@ -1,5 +1,7 @@
-"""Comparing a Spark result with what DuckDB computes over the same archive."""
+"""Looking at Spark results: their rows against DuckDB's over the same archive, and their plans."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,10 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             found, wanted = next((found, wanted) for found, wanted in pairs if found[name] != wanted[name])
             raise AssertionError(f"{name} differs: found {found}, expected {wanted}")
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
