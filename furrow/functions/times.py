@@ -53,7 +53,7 @@ def parse_time(rows: DataFrame, column: str = "timestamp", zone: str = "UTC") ->
     parsed = _parse_text(time.cast("string"), zone)
     if column == "timestamp" and NATIVE_TIME in rows.columns:
         native = F.col(NATIVE_TIME)
-        instant = F.coalesce(_clock_to_instant(native, zone), parsed.instant)
+        instant = F.coalesce(F.when(time.endswith("Z"), native), _clock_to_instant(native, zone), parsed.instant)
         return ParsedTime(native.isNotNull() | parsed.is_valid, instant, parsed.written_date)
     return parsed
 

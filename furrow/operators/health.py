@@ -100,3 +100,29 @@ def delivery_delays(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reading_count"), F.count_distinct("sensor_id").alias("sensor_count"))
         .withColumn("pct_of_batch", percent(F.col("reading_count"), batch_total))
     )
+
+
+def find_clock_faults(
+    rows: DataFrame,
+    arrivals: DataFrame,
+    max_delay: timedelta = timedelta(days=30),
+    max_lead: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Per sensor and batch, the readings whose time cannot be right given when their file arrived.
+
+    A clock is `behind` if a reading is more than `max_delay` old on arrival, as after a reset, and `ahead` if it is
+    dated more than `max_lead` after it. One such reading stretches a series' span and floods the gap reports.
+    """
+    age = F.col("arrived_at") - F.col("timestamp")
+    direction = F.when(age > F.lit(max_delay), "behind").when(age < F.lit(-max_lead), "ahead")
+    return (
+        look_up(reported_readings(rows), arrival_times(arrivals), [BATCH], "inner")
+        .withColumn("direction", direction)
+        .where("direction IS NOT NULL")
+        .groupBy("sensor_id", BATCH, "direction")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+        )
+    )

@@ -53,7 +53,6 @@ def battery_cycles(rows: DataFrame, change_jump: float = 20.0) -> DataFrame:
     """Each battery's life and daily drain. A rise of more than `change_jump` points means a new battery."""
     powered = with_valid_time(rows.where(F.col("sensor_id").isNotNull() & is_finite("battery_level")))
     points = powered.select("sensor_id", "timestamp", F.col("battery_level").alias("level"))
-    days = (epoch_microsecond(F.col("ended_at")) - epoch_microsecond(F.col("started_at"))) / _MICROSECONDS_PER_DAY
     return (
         _number_runs(points, ["sensor_id"], lambda previous, level: level - previous > change_jump, sized_by=rows)
         .groupBy("sensor_id", F.col("run").cast("int").alias("cycle_number"))
@@ -63,10 +62,33 @@ def battery_cycles(rows: DataFrame, change_jump: float = 20.0) -> DataFrame:
             F.min_by("level", "timestamp").alias("start_level"),
             F.max_by("level", "timestamp").alias("end_level"),
         )
-        .withColumn("drain_per_day", F.try_divide(F.col("start_level") - F.col("end_level"), days))
+        .withColumn("drain_per_day", F.try_divide(F.col("start_level") - F.col("end_level"), _cycle_days()))
     )
 
 
+def battery_outlook(cycles: DataFrame, empty_level: float = 10.0) -> DataFrame:
+    """From `battery_cycles`, the days until each sensor's present battery is down to `empty_level`.
+
+    The drain is pooled over all of the sensor's batteries, so one that was changed an hour ago is judged fairly.
+    `days_left` is null for a sensor that shows no drain.
+    """
+    drain = F.try_divide(F.sum(F.col("start_level") - F.col("end_level")), F.sum(_cycle_days()))
+    reserve = F.greatest(F.col("last_level") - empty_level, F.lit(0.0))
+    return (
+        cycles.groupBy("sensor_id")
+        .agg(
+            F.max("ended_at").alias("last_seen"),
+            F.max_by("end_level", "cycle_number").alias("last_level"),
+            drain.alias("drain_per_day"),
+        )
+        .withColumn("days_left", F.when(F.col("drain_per_day") > 0, reserve / F.col("drain_per_day")))
+    )
+
+
+def _cycle_days() -> Column:
+    return (epoch_microsecond(F.col("ended_at")) - epoch_microsecond(F.col("started_at"))) / _MICROSECONDS_PER_DAY
+
+
 def session_pieces(rows: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """Reduce readings to one row per series and time slot of `max_gap`. No session can end inside such a slot."""
     slot = floor_div(epoch_second(F.col("timestamp")), max_gap // timedelta(seconds=1))

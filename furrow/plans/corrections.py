@@ -19,7 +19,7 @@ from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import cut_lineage
 from furrow.schema import BATCH, SERIES
 from furrow.sinks.keyed import KeyedTable
-from furrow.sinks.stages import append_by_date, snappy_writer
+from furrow.sinks.stages import append_by_date, replace_dataset
 from furrow.storage import read_dataset
 
 HISTORY_COLUMNS = (
@@ -46,8 +46,8 @@ def quarantine(rows: DataFrame, folder: str) -> DataFrame:
     Returns the quarantined rows as stored.
     """
     judged = with_fault_reason(rows)
-    snappy_writer(judged.where("reason IS NOT NULL")).mode("overwrite").save(f"{folder}/quarantined")
-    snappy_writer(judged.where("reason IS NULL").drop("reason")).mode("overwrite").save(f"{folder}/passed")
+    replace_dataset(judged.where("reason IS NOT NULL"), f"{folder}/quarantined")
+    replace_dataset(judged.where("reason IS NULL").drop("reason"), f"{folder}/passed")
     return read_dataset(rows.sparkSession, f"{folder}/quarantined", judged.schema)
 
 
@@ -60,13 +60,13 @@ def readings_table(path: str) -> KeyedTable:
     return KeyedTable(path, columns, keys=(*SERIES, "timestamp"), shard_by="date(timestamp)")
 
 
-def upsert_readings(table: KeyedTable, rows: DataFrame, change_id: str) -> DataFrame:
+def upsert_readings(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Merge the latest version of each reading in `rows`. Returns their keys and `action`: updated or inserted."""
     winners = cut_lineage(latest_versions(rows))
     known = table.read_matching(winners).select(*table.keys, F.lit("updated").alias("action"))
     actions = winners.select(*table.keys).join(known, list(table.keys), "left")
     actions = cut_lineage(actions.fillna({"action": "inserted"}))
-    table.merge(change_id, winners)
+    table.merge(winners)
     return actions
 
 
@@ -107,7 +107,7 @@ def daily_means(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*_DAY).agg(F.count("*").alias("reading_count"), F.avg("value").alias("avg_value"))
 
 
-def refresh_days(table: KeyedTable, history: DataFrame, resent: DataFrame, change_id: str) -> DataFrame:
+def refresh_days(table: KeyedTable, history: DataFrame, resent: DataFrame) -> DataFrame:
     """Update a `daily_table` of `history` for resent batches. Returns each affected day's figures before and after.
 
     Affected days are added up afresh. Subtracting the old batch instead would let rounding errors pile up.
@@ -120,5 +120,5 @@ def refresh_days(table: KeyedTable, history: DataFrame, resent: DataFrame, chang
     after = daily_means(revised).toDF(*_DAY, "new_count", "new_avg")
     days = cut_lineage(before.join(after, list(_DAY), "full").fillna(0, ["old_count", "new_count"]))
     current = days.withColumnsRenamed({"new_count": "reading_count", "new_avg": "avg_value"})
-    table.merge(change_id, current.where("reading_count > 0"), deletes=current.where("reading_count = 0"))
+    table.merge(current.where("reading_count > 0"), deletes=current.where("reading_count = 0"))
     return days

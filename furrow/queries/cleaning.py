@@ -6,7 +6,7 @@ from furrow.operators import cleaning, repeats
 from furrow.operators.calibration import outliers_against_ranges
 from furrow.operators.clipping import sigma_clip
 from furrow.plans.corrections import quarantine
-from furrow.queries.shared_sql import OUT_OF_RANGE, VALUE_OUT_OF_RANGE, WITH_RAW, stages
+from furrow.queries.shared_sql import OUT_OF_RANGE, VALUE_OUT_OF_RANGE, WITH_ONE_BATCH, WITH_RAW
 from furrow.scaling.scratch import scratch_path
 from furrow.schema import BATCH
 from furrow.sources.tables import read_readings
@@ -27,8 +27,7 @@ def clean_whole_history(spark: SparkSession, archive: str) -> DataFrame:
     return cleaning.clean(read_readings(spark, archive).drop(BATCH))
 
 
-CLEAN_WHOLE_HISTORY_SQL = f"""
-WITH history AS (SELECT * REPLACE ('' AS batch_id) FROM raw_readings), {stages("history")}
+CLEAN_WHOLE_HISTORY_SQL = f"""{WITH_ONE_BATCH}
 SELECT sensor_id, timestamp, reading_type, value, battery_level, is_outlier FROM cleaned
 """
 

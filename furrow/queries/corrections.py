@@ -81,8 +81,8 @@ FROM (SELECT date, sensor_id, count(*) AS first_load FROM valid GROUP BY ALL)
 def upsert_corrected_readings(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the resent readings into a table of one reading per series and instant. Gives it, with each row's fate."""
     table = corrections.readings_table(scratch_path(spark, "readings"))
-    table.merge("raw", latest_versions(read_readings(spark, archive)))
-    actions = corrections.upsert_readings(table, read_readings(spark, archive, "resent_readings"), "resent")
+    table.merge(latest_versions(read_readings(spark, archive)))
+    actions = corrections.upsert_readings(table, read_readings(spark, archive, "resent_readings"))
     return table.read(spark).join(actions, list(table.keys), "left").fillna({"action": "kept"})
 
 
@@ -121,8 +121,8 @@ def refresh_daily_averages(spark: SparkSession, archive: str) -> DataFrame:
     """Bring a stored table of daily averages up to date with the resent files. Gives the days affected."""
     history = read_readings(spark, archive)
     table = corrections.daily_table(scratch_path(spark, "daily"))
-    table.merge("raw", corrections.daily_means(usable_readings(history)))
-    return corrections.refresh_days(table, history, read_readings(spark, archive, "resent_readings"), "resent")
+    table.merge(corrections.daily_means(usable_readings(history)))
+    return corrections.refresh_days(table, history, read_readings(spark, archive, "resent_readings"))
 
 
 REFRESH_DAILY_AVERAGES_SQL = f"""{WITH_RAW_AND_RESENT},

@@ -9,11 +9,20 @@ from furrow.functions.columns import is_finite
 from furrow.functions.times import iso_text
 from furrow.operators.calibration import calibrate, compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches
-from furrow.operators.enrichment import daily_average, with_date, with_utc_time, with_whole_day_average
+from furrow.operators.enrichment import (
+    Enrichment,
+    daily_average,
+    enrich,
+    with_date,
+    with_utc_time,
+    with_whole_day_average,
+)
 from furrow.operators.resampling import fill_gaps, pivot_hourly, smooth_hourly
 from furrow.operators.rolling import rolling_average
 from furrow.operators.selection import drop_incomplete
-from furrow.queries.shared_sql import CALIBRATED, WITH_RAW
+from furrow.profiles import EXTENDED_PROFILE
+from furrow.queries.shared_sql import CALIBRATED, WITH_ONE_BATCH, WITH_RAW
+from furrow.scaling.scratch import cut_lineage
 from furrow.schema import BATCH, SERIES
 from furrow.sources.tables import read_readings, read_table
 
@@ -102,6 +111,7 @@ FROM valid WINDOW whole_day AS (PARTITION BY date, sensor_id, reading_type)
 """
 
 _WITH_POINTS = f"{WITH_RAW}, points AS (SELECT DISTINCT sensor_id, reading_type, instant, value FROM usable)"
+_LAST_WEEK = "PARTITION BY sensor_id, reading_type ORDER BY epoch_us(instant) RANGE 168 * 3600000000 - 1 PRECEDING"
 
 
 def rolling_seven_readings(spark: SparkSession, archive: str) -> DataFrame:
@@ -124,9 +134,28 @@ def rolling_seven_days(spark: SparkSession, archive: str) -> DataFrame:
 ROLLING_SEVEN_DAYS_SQL = f"""{_WITH_POINTS}
 SELECT sensor_id, reading_type, instant AS timestamp, value,
     avg(value) OVER frame AS rolling_avg, count(*) OVER frame AS frame_rows
-FROM points WINDOW frame AS (
-    PARTITION BY sensor_id, reading_type ORDER BY epoch_us(instant) RANGE 168 * 3600000000 - 1 PRECEDING
-)
+FROM points WINDOW frame AS ({_LAST_WEEK})
+"""
+
+
+def transform_whole_history(spark: SparkSession, archive: str) -> DataFrame:
+    """All files cleaned and enriched as one table, with a true seven-day average, the extended profile and local time.
+
+    An invalid time costs only its own row here, not its whole file.
+    """
+    rows = read_readings(spark, archive).drop(BATCH)
+    options = Enrichment(EXTENDED_PROFILE, rolling_frame=timedelta(days=7), iso_offset=LOCAL_OFFSET)
+    return enrich(cut_lineage(clean(rows)), options)
+
+
+TRANSFORM_WHOLE_HISTORY_SQL = f"""{WITH_ONE_BATCH}
+SELECT sensor_id, instant AS timestamp, reading_type, value, battery_level, is_outlier, date,
+    avg(value) OVER (PARTITION BY sensor_id, reading_type, date) AS daily_avg_value,
+    avg(value) OVER ({_LAST_WEEK}) AS "7d_rolling_avg",
+    CASE reading_type WHEN 'temperature' THEN value * 1.02 + 0.5 WHEN 'humidity' THEN value * 0.98 + 1
+        WHEN 'light_intensity' THEN value * 1.1 ELSE value END AS normalized_value,
+    strftime(instant + INTERVAL 330 MINUTE, '%Y-%m-%dT%H:%M:%S+0530') AS timestamp_iso
+FROM cleaned WHERE instant IS NOT NULL
 """
 
 _WITH_HOURS = f"""{WITH_RAW},

@@ -69,6 +69,19 @@ FROM reported LEFT JOIN batch_arrivals USING (batch_id) GROUP BY batch_id, delay
 """
 
 
+def sensor_clock_faults(spark: SparkSession, archive: str) -> DataFrame:
+    """The sensors whose clock was reset or runs ahead, and the files that hold their misdated readings."""
+    return health.find_clock_faults(read_readings(spark, archive), read_table(spark, archive, "batch_arrivals"))
+
+
+SENSOR_CLOCK_FAULTS_SQL = f"""{WITH_RAW}
+SELECT sensor_id, batch_id, if(instant < arrived_at, 'behind', 'ahead') AS direction, count(*) AS reading_count,
+    min(instant) AS first_time, max(instant) AS last_time
+FROM reported JOIN batch_arrivals USING (batch_id)
+WHERE instant NOT BETWEEN arrived_at - INTERVAL 30 DAY AND arrived_at + INTERVAL 1 HOUR GROUP BY ALL
+"""
+
+
 def silent_sensors(spark: SparkSession, archive: str) -> DataFrame:
     """The sensors that stopped reporting more than a day before the newest reading."""
     return health.find_silent_sensors(read_readings(spark, archive))
@@ -172,6 +185,21 @@ FROM numbered GROUP BY sensor_id, battery
 """
 
 
+def battery_days_left(spark: SparkSession, archive: str) -> DataFrame:
+    """The days until each sensor's battery is down to ten percent, to change it before readings are lost."""
+    return runs.battery_outlook(runs.battery_cycles(read_readings(spark, archive)))
+
+
+BATTERY_DAYS_LEFT_SQL = f"""
+SELECT *, CASE WHEN drain_per_day > 0 THEN greatest(last_level - 10, 0) / drain_per_day END AS days_left
+FROM (
+    SELECT sensor_id, max(ended_at) AS last_seen, arg_max(end_level, ended_at) AS last_level,
+        sum(start_level - end_level) * 86400 / nullif(sum(epoch(ended_at - started_at)), 0) AS drain_per_day
+    FROM ({BATTERY_DISCHARGE_CYCLES_SQL}) GROUP BY sensor_id
+)
+"""
+
+
 def approx_value_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     """Estimated daily percentiles of each type's values, to review the expected ranges."""
     return sketches.daily_percentiles(read_readings(spark, archive))

@@ -72,3 +72,4 @@ def stages(table: str, prefix: str = "") -> str:
 
 WITH_RAW = f"WITH RECURSIVE {stages('raw_readings')}"
 WITH_RAW_AND_RESENT = f"{WITH_RAW}, {stages('resent_readings', 'resent_')}"
+WITH_ONE_BATCH = f"WITH history AS (SELECT * REPLACE ('' AS batch_id) FROM raw_readings), {stages('history')}"

@@ -46,10 +46,8 @@ class GroupCensus:
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> GroupCensus:
         """Count the groups of `rows` now."""
         limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        large = cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
-        if large.isEmpty():
-            return cls(tuple(keys))
-        return cls(tuple(keys), broadcast_if_small(large.drop("_rows")))
+        large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+        return cls(tuple(keys), None if large.isEmpty() else broadcast_if_small(large))
 
     @property
     def has_large_groups(self) -> bool:

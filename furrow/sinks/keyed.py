@@ -1,6 +1,5 @@
 """Upserts and deletes on plain Parquet, by rewriting only the partitions that hold a changed key."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 from furrow.scaling.joins import join_on_keys
 from furrow.scaling.scratch import cached
 from furrow.sinks.stages import replace_partitions
-from furrow.storage import base_name, exists, list_folder, read_dataset, scan_parquet, staged
+from furrow.storage import exists, finish_staged, read_dataset, staged
 
 _SHARD = "shard"
 _DELETED = "is_deleted"
@@ -31,55 +30,42 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        return self._live(read_dataset(spark, self.path, self._stored_columns))
+        return self._live(self._stored(spark))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`. Only the partitions of those keys are read."""
         keys = wanted.select(*self.keys).distinct()
         return join_on_keys(self._read_shards_of(wanted), keys, self.keys, "left_semi")
 
-    def merge(self, change_id: str, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Replace or insert `upserts` by key, and remove the keys in `deletes`.
 
-        Replacing a folder is not atomic, so the new partitions are first staged under `change_id`. If a merge was
-        interrupted, repeat it under the same id before any other, and it finishes from the staged rows.
+        Replacing a folder is not atomic, so the new partitions are staged first. If a merge is interrupted, the next
+        one finishes it before it reads anything.
         """
-        spark = upserts.sparkSession
         changes = upserts.select(*self._names).withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             # A marker stands in until the next rewrite, so that a partition which loses its last row is replaced too.
             markers = deletes.select(*self.keys).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-
-        if interrupted := self._staged_folders(spark, change_id):
-            # A stateful stream saves its state only while its output is read.
-            changes.write.format("noop").mode("append").save()
-            self._replace_shards(scan_parquet(spark, interrupted[:1], changes.schema))
-        elif not exists(spark, self.path):
+        if not exists(changes.sparkSession, self.path):
             self._replace_shards(changes)
-        else:
-            with cached(changes):
-                kept = join_on_keys(self._read_shards_of(changes), changes.select(*self.keys), self.keys, "left_anti")
-                merged = kept.withColumn(_DELETED, F.lit(False)).unionByName(changes)
-                with staged(merged, f"{self._staging}/{change_id}.{uuid.uuid4().hex}") as rows:
-                    self._replace_shards(rows)
+            return
+        with cached(changes):
+            kept = join_on_keys(self._read_shards_of(changes), changes.select(*self.keys), self.keys, "left_anti")
+            with staged(kept.withColumn(_DELETED, F.lit(False)).unionByName(changes), self._staging) as merged:
+                self._replace_shards(merged)
 
     @property
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names
 
-    @property
-    def _stored_columns(self) -> str:
-        return f"{self.columns}, {_DELETED} boolean, {_SHARD} string"
-
     @property
     def _staging(self) -> str:
         return f"{self.path}.staging"
 
-    def _staged_folders(self, spark: SparkSession, change_id: str) -> list[str]:
-        folders = list_folder(spark, self._staging) if exists(spark, self._staging) else []
-        attempts = (folder for folder in folders if base_name(folder).rpartition(".")[0] == change_id)
-        return [folder for folder in attempts if exists(spark, f"{folder}/_SUCCESS")]
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return read_dataset(spark, self.path, f"{self.columns}, {_DELETED} boolean, {_SHARD} string")
 
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(_DELETED)).select(*self._names)
@@ -88,9 +74,9 @@ class KeyedTable:
         return rows.withColumn(_SHARD, F.expr(f"coalesce(string({self.shard_by}), 'none')"))
 
     def _read_shards_of(self, rows: DataFrame) -> DataFrame:
+        finish_staged(rows.sparkSession, self._staging, self._replace_shards)
         shards = [row[_SHARD] for row in self._with_shard(rows).select(_SHARD).distinct().collect()]
-        stored = read_dataset(rows.sparkSession, self.path, self._stored_columns)
-        return self._live(stored.where(F.col(_SHARD).isin(shards)))
+        return self._live(self._stored(rows.sparkSession).where(F.col(_SHARD).isin(shards)))
 
     def _replace_shards(self, rows: DataFrame) -> None:
         replace_partitions(self._with_shard(rows).hint("rebalance", _SHARD), self.path, _SHARD)

@@ -1,13 +1,17 @@
-"""Parquet datasets that are partitioned by batch or by date."""
+"""Parquet datasets: unpartitioned, by batch or by date."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.folder_names import to_folder_value
 from furrow.schema import BATCH
 from furrow.session import session_settings
+from furrow.storage import base_name, exists, list_folder
+
+# A finished output may carry a mark of what it was made from. Spark's readers skip names that start like this.
+DONE_MARK_PREFIX = "_made-from-"
 
 # On a local or mounted disk Hadoop puts a checksum file beside every file. Parquet pages carry their own checksums.
 _WITHOUT_CHECKSUM_FILES = {
@@ -24,6 +28,19 @@ def snappy_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(compression="snappy", **_WITHOUT_CHECKSUM_FILES)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the part files of an earlier write, as overwriting would destroy it."""
+    for child in list_folder(spark, path) if exists(spark, path) else []:
+        if not base_name(child).lstrip(".").startswith(("part-", "_SUCCESS", "_temporary", DONE_MARK_PREFIX)):
+            raise FileExistsError(f"Will not replace {path}: {base_name(child)} is not part of an earlier output")
+
+
+def replace_dataset(rows: DataFrame, path: str) -> None:
+    """Write an unpartitioned dataset in place of its earlier version."""
+    require_replaceable(rows.sparkSession, path)
+    snappy_writer(rows).mode("overwrite").save(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     """Replace the partitions for which there are rows, and leave all others alone."""
     with session_settings(rows.sparkSession, _SMALL_TASKS):

@@ -42,13 +42,20 @@ class StoredColumn(NamedTuple):
         """The field to read. Spark has no nanosecond timestamps, so those are read as integers."""
         return T.StructField.fromJson(json.loads(self.field_json))
 
+    @property
+    def has_zone(self) -> bool:
+        """Whether the column holds timestamps that are already fixed to UTC."""
+        return bool(self.field.metadata.get("has_zone"))
+
 
 def stored_columns(schema: pa.Schema) -> list[StoredColumn]:
     """Describe the columns of a file."""
     columns = []
     for field in schema:
         stored = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
-        columns.append(StoredColumn(field.name, _family(stored), T.StructField(field.name, _spark_type(stored)).json()))
+        metadata = {"has_zone": True} if pa.types.is_timestamp(stored) and stored.tz else None
+        read_as = T.StructField(field.name, _spark_type(stored), metadata=metadata)
+        columns.append(StoredColumn(field.name, _family(stored), read_as.json()))
     return columns
 
 
@@ -140,7 +147,8 @@ def _reading_sources(column: StoredColumn, slot: str) -> Iterator[_Source]:
         text = values.cast("string")
         if _is_nanoseconds(column):
             text = F.concat(F.substring(text, 1, 19), F.format_string(".%09d", F.pmod(slot, F.lit(10**9))))
-        yield _Source(column.name, text, T.StringType())
+        zone = "Z" if column.has_zone else ""
+        yield _Source(column.name, F.concat(text, F.lit(zone)), T.StringType())
         yield _Source(NATIVE_TIME, values, T.TimestampNTZType())
     else:
         values = nan_to_null(values) if column.family == "real" else values

@@ -1,7 +1,8 @@
 """File system access beside Spark's readers and writers. Paths may be local or name any Hadoop file system."""
 
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 from furrow.session import session_settings, task_slots
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READY, _FINISHED = "_READY", "_FINISHED"
+
+_arrow_clients: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
@@ -55,7 +59,10 @@ def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     authority, _, path = rest.removeprefix("//").partition("/")
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if uri not in _arrow_clients:
+        _arrow_clients[uri] = arrow_fs.FileSystem.from_uri(uri)
+    filesystem, root = _arrow_clients[uri]
     return filesystem, f"{root.rstrip('/')}/{path}"
 
 
@@ -82,10 +89,22 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 @contextmanager
-def staged(rows: DataFrame, path: str) -> Iterator[DataFrame]:
-    """Write `rows` to a new folder and remove it once the block has succeeded. After a failure it stays."""
+def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Keep a durable copy of `rows`, in a new folder under `parent`, for as long as a block has not succeeded."""
     spark = rows.sparkSession
-    rows.write.mode("errorifexists").parquet(path)
-    yield scan_parquet(spark, [path], rows.schema)
-    filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.delete(hadoop_path, True)
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    ready = make_folder(spark, f"{folder}/{_READY}")
+    yield scan_parquet(spark, [folder], rows.schema)
+    # The mark goes first, so that a half-removed copy is never taken for a whole one.
+    for own_path in (ready, folder):
+        filesystem, hadoop_path = _resolve(spark, own_path)
+        filesystem.delete(hadoop_path, True)
+
+
+def finish_staged(spark: SparkSession, parent: str, finish: Callable[[DataFrame], None]) -> None:
+    """Call `finish` on each copy that an interrupted `staged` block left under `parent`, and mark the copy as done."""
+    for folder in list_folder(spark, parent) if exists(spark, parent) else []:
+        if exists(spark, f"{folder}/{_READY}") and not exists(spark, f"{folder}/{_FINISHED}"):
+            finish(spark.read.parquet(folder))
+            make_folder(spark, f"{folder}/{_FINISHED}")

@@ -10,25 +10,47 @@ from furrow.functions.calibration import is_out_of_range, profile_setting
 from furrow.operators.cleaning import deduplicate
 from furrow.operators.selection import reported_readings, usable_readings
 from furrow.profiles import DEFAULT_PROFILE, Profile
+from furrow.scaling.joins import join_on_keys
+from furrow.scaling.scratch import cached
 from furrow.schema import BATCH, MEASURE_COLUMNS, SERIES
+from furrow.sinks.stages import replace_partitions
 from furrow.storage import read_dataset
 from furrow.streaming.job import StreamJob, append_writer
 
+_READING_KEY = (*SERIES, "timestamp", *MEASURE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class DistinctReadings(StreamJob):
-    """Pass each reading on once, however often, however late, and in whichever file or time spelling it is sent."""
+    """Pass each reading on once, however often, however late, and in whichever file or time spelling it is sent.
+
+    Spark's own `dropDuplicates` would keep every reading in its state for ever and send all copies of one to a single
+    task. Here the output is the state: a micro-batch is reduced first, and then compared with the stored dates it has.
+    """
 
     def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
-        # The state store compares keys by their bytes, and adding zero turns -0.0 into 0.0.
-        measures = ((F.col(name) + 0.0).alias(name) for name in MEASURE_COLUMNS)
-        distinct = deduplicate(usable_readings(readings).select(*SERIES, "timestamp", *measures))
-        return {"distinct": append_writer(distinct, f"{self.folder}/readings")}
+        points = usable_readings(readings).select(*_READING_KEY)
+        return {"distinct": points.writeStream.foreachBatch(self._append_new)}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        columns = "sensor_id string, reading_type string, timestamp timestamp_ntz, value double, battery_level double"
+    def _append_new(self, points: DataFrame, epoch: int) -> None:
+        with cached(deduplicate(points).withColumn("date", F.col("timestamp").cast("date"))) as arrived:
+            dates = [row["date"] for row in arrived.select("date").distinct().collect()]
+            # A replayed micro-batch ignores its own earlier output, and replaces it.
+            seen = self._stored(points.sparkSession).where(F.col("date").isin(dates) & (F.col("epoch") < epoch))
+            new = join_on_keys(arrived, seen.select(*_READING_KEY), _READING_KEY, "left_anti")
+            new = new.hint("rebalance", "date").withColumn("epoch", F.lit(epoch))
+            replace_partitions(new, f"{self.folder}/readings", "date", "epoch")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        columns = (
+            "sensor_id string, reading_type string, timestamp timestamp_ntz, value double, battery_level double, "
+            "date date, epoch long"
+        )
         return read_dataset(spark, f"{self.folder}/readings", columns)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._stored(spark).select(*_READING_KEY)
+
 
 @dataclass(frozen=True)
 class RangeAlerts(StreamJob):

@@ -87,13 +87,9 @@ class TableJob(StreamJob, ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)
 
-    def upsert(self, rows: DataFrame, epoch: int) -> None:
-        """Merge the rows that one micro-batch changed."""
-        self.table.merge(f"epoch-{epoch}", rows)
-
     def upsert_writer(self, aggregated: DataFrame) -> DataStreamWriter:
-        """A sink for the groups that a streaming aggregation updates."""
-        return aggregated.writeStream.outputMode("update").foreachBatch(self.upsert)
+        """A sink for the groups that a streaming aggregation updates. A replayed micro-batch merges the same rows."""
+        return aggregated.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.merge(rows))
 
 
 def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:

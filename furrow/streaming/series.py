@@ -49,7 +49,7 @@ class ReportingSessions(TableJob):
                 .withColumn("is_done", last_epoch.eqNullSafe(epoch))
                 .where("NOT is_done")
             )
-            self.upsert(join_sessions(pending, self.max_gap).withColumn("epoch", F.lit(epoch).cast("long")), epoch)
+            self.table.merge(join_sessions(pending, self.max_gap).withColumn("epoch", F.lit(epoch).cast("long")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).drop("epoch")
@@ -76,7 +76,7 @@ class LatestReadings(TableJob):
     def _newest(self, points: DataFrame) -> DataFrame:
         return last_readings(points.distinct(), SERIES, self.frame)
 
-    def _advance(self, points: DataFrame, epoch: int) -> None:
+    def _advance(self, points: DataFrame, _epoch: int) -> None:
         with cached(self._newest(points)) as arrived:
             stored = self.table.read_matching(arrived).select(*SERIES, F.inline("recent"))
             point = F.struct("timestamp", "value")
@@ -91,7 +91,7 @@ class LatestReadings(TableJob):
                     F.collect_list(point).alias("recent"),
                 )
             )
-            self.upsert(latest, epoch)
+            self.table.merge(latest)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).drop("recent")

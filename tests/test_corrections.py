@@ -21,16 +21,16 @@ def amounts(spark, entries):
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
-    table.merge("first", amounts(spark, {"a1": 1, "a2": 1, "b1": 1, "c1": 1, None: 1}))
+    table.merge(amounts(spark, {"a1": 1, "a2": 1, "b1": 1, "c1": 1, None: 1}))
     untouched = data_files(f"{table.path}/shard=c")
-    table.merge("second", amounts(spark, {"a1": 2, "d1": 2, None: 2}), deletes=amounts(spark, {"b1": 0}))
+    table.merge(amounts(spark, {"a1": 2, "d1": 2, None: 2}), deletes=amounts(spark, {"b1": 0}))
     assert rows_of(table.read(spark)) == [(None, 2), ("a1", 2), ("a2", 1), ("c1", 1), ("d1", 2)]
     assert data_files(f"{table.path}/shard=c") == untouched
     assert not data_files(f"{table.path}.staging")
 
 
-def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
-    table.merge("first", amounts(spark, {"a1": 1, "a2": 1}))
+def test_a_merge_that_stops_while_replacing_a_partition_is_finished_by_the_next(spark, table, monkeypatch):
+    table.merge(amounts(spark, {"a1": 1, "a2": 1}))
 
     def stop_after_clearing(rows, path, *keys):
         for file in Path(path).glob("shard=a/*.parquet"):
@@ -39,17 +39,18 @@ def test_a_merge_that_stops_while_replacing_a_partition_loses_nothing(spark, tab
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(keyed, "replace_partitions", stop_after_clearing)
-        table.merge("second", amounts(spark, {"a1": 2}))
-    table.merge("second", amounts(spark, {"a1": 2}))
-    assert rows_of(table.read(spark)) == [("a1", 2), ("a2", 1)]
+        table.merge(amounts(spark, {"a1": 2}))
+    table.merge(amounts(spark, {"a3": 3}))
+    table.merge(amounts(spark, {"a4": 4}))
+    assert rows_of(table.read(spark)) == [("a1", 2), ("a2", 1), ("a3", 3), ("a4", 4)]
 
 
 def test_merging_corrections_twice_leaves_the_same_readings(spark, tmp_path):
     readings = corrections.readings_table(str(tmp_path / "readings"))
-    corrections.upsert_readings(readings, frame(spark, [reading(0, 9, batch_id="z"), reading(1, 9)]), "raw")
+    corrections.upsert_readings(readings, frame(spark, [reading(0, 9, batch_id="z"), reading(1, 9)]))
     resent = frame(spark, [reading(value=1, timestamp="2025-06-05T15:30:00+0530"), reading(48, 1)])
-    assert column_of(corrections.upsert_readings(readings, resent, "1"), "action", "timestamp") == ["updated", "inserted"]
-    corrections.upsert_readings(readings, resent, "2")
+    assert column_of(corrections.upsert_readings(readings, resent), "action", "timestamp") == ["updated", "inserted"]
+    corrections.upsert_readings(readings, resent)
     assert rows_of(readings.read(spark), "timestamp", "value") == [(at(0), 1), (at(1), 9), (at(48), 1)]
 
 
@@ -65,8 +66,8 @@ def test_a_backfill_fills_each_lost_hour_of_a_known_series_once(spark, tmp_path)
 def test_a_refreshed_daily_table_equals_a_rebuild(spark, awkward_archive, tmp_path):
     history, resent = (read_readings(spark, awkward_archive, name) for name in ("raw_readings", "resent_readings"))
     days = corrections.daily_table(str(tmp_path / "days"))
-    days.merge("raw", corrections.daily_means(usable_readings(history)))
-    affected = corrections.refresh_days(days, history, resent, "resent")
+    days.merge(corrections.daily_means(usable_readings(history)))
+    affected = corrections.refresh_days(days, history, resent)
     assert not affected.where("new_count = 0").isEmpty()
     rebuilt = corrections.daily_means(usable_readings(corrections.replace_batches(history, resent)))
     assert_same_table(days.read(spark), rebuilt)

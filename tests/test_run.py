@@ -26,11 +26,15 @@ def test_a_run_that_fails_within_a_step_is_finished_by_the_next(spark, raw, ware
     counts = [("1", 4, 3, 2, 2, 2, 2), ("2", 1, 1, 1, 0, 0, 0)]
     assert rows_of(reconcile(spark, str(raw), warehouse)) == counts
 
-    stores = (warehouse.ingested, warehouse.cleaned, warehouse.transformed, warehouse.partitioned)
+    stages = (warehouse.ingested, warehouse.cleaned, warehouse.transformed)
+    stores = (*stages, warehouse.findings, warehouse.consolidated, warehouse.partitioned)
     before = [data_files(store) for store in stores]
     run(spark, str(raw), warehouse)
     assert [data_files(store) for store in stores] == before
-    assert rows_of(reconcile(spark, str(raw), warehouse)) == counts
+
+    deliver(raw, "3", [reading(sensor_id="s2")])
+    assert "s2" in column_of(run(spark, str(raw), warehouse).findings, "sensor_id")
+    assert rows_of(reconcile(spark, str(raw), warehouse)) == [*counts, ("3", 1, 1, 1, 1, 1, 1)]
 
 
 def test_a_late_file_is_transformed_only_on_request(spark, raw, warehouse):
