@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 _AMBIGUOUS_KEYS = ("", "__HIVE_DEFAULT_PARTITION__")
 _PAD = "~"
 
+# File systems allow 255 bytes in a name, of which the column name takes a few.
+_MAX_VALUE_BYTES = 240
+_DIGEST_PREFIX = "sha256-"
+
 
 def _is_ambiguous(text: Column) -> Column:
     return F.rtrim(text, F.lit(_PAD)).isin(*_AMBIGUOUS_KEYS)
@@ -29,3 +33,17 @@ def from_folder_value(value: Column) -> Column:
 def key_of_folder_value(value: str) -> str:
     """`from_folder_value` for a name taken from a folder listing."""
     return value.removesuffix(_PAD) if value.rstrip(_PAD) in _AMBIGUOUS_KEYS else value
+
+
+def is_digest(value: Column) -> Column:
+    """Whether a partition value stands for a key that cannot be read from it."""
+    return value.startswith(_DIGEST_PREFIX)
+
+
+def to_short_folder_value(key: Column) -> Column:
+    """`to_folder_value`, but a digest for a key that is too long for a folder name or looks like a digest itself."""
+    size = F.octet_length(key)
+    # An escaped character takes three bytes, so short keys need no counting.
+    too_long = (size > _MAX_VALUE_BYTES // 3) & (size + 2 * F.regexp_count(key, F.lit(r"\W")) > _MAX_VALUE_BYTES)
+    digest = F.concat(F.lit(_DIGEST_PREFIX), F.sha2(key, 256))
+    return F.when(too_long | is_digest(key), digest).otherwise(to_folder_value(key))

@@ -43,21 +43,16 @@ def hourly_medians(rows: DataFrame) -> DataFrame:
     return medians_by_hour(split_groups(readings, SERIES, sized_by=rows))
 
 
-def hour_of_day() -> Column:
-    """The UTC hour of day of an `hour`, 0 to 23."""
-    return F.pmod("hour", F.lit(HOURS_PER_DAY))
-
-
 def with_usual_day(hours: DataFrame) -> DataFrame:
     """Add `usual`, the series' typical value at that hour of day, and the `deviation` from it.
 
     The daily curve is measured against each day's own median, so slow weather and level shifts do not blur it.
     """
-    value = F.col("value")
+    value, hour_of_day = F.col("value"), F.pmod("hour", F.lit(HOURS_PER_DAY))
     return (
         hours.repartition(*SERIES)
         .withColumn("curve", value - series_median(value, "day"))
-        .withColumn("curve", F.coalesce(series_median("curve", hour_of_day()), F.lit(0.0)))
+        .withColumn("curve", F.coalesce(series_median("curve", hour_of_day), F.lit(0.0)))
         .withColumn("usual", series_median(value - F.col("curve")) + F.col("curve"))
         .withColumn("deviation", value - F.col("usual"))
         .drop("curve")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import clamp, finite_or
 from furrow.functions.times import from_epoch
-from furrow.models.decomposition import hour_of_day, hourly_medians, robust_sigma, series_median, with_usual_day
+from furrow.models.decomposition import hourly_medians, robust_sigma, series_median, with_usual_day
 from furrow.models.ridge import fit_ridge, ridge_prediction
 from furrow.scaling.groups import split_groups
 from furrow.scaling.joins import look_up

@@ -15,7 +15,7 @@ from furrow.scaling.scratch import cut_lineage
 
 
 def daily_profiles(rows: DataFrame, reading_type: str) -> DataFrame:
-    """Each sensor's `profile`: its exact median value for each UTC hour of day. Sensors that lack an hour are left out."""
+    """Each sensor's `profile`: its exact median for each UTC hour of day. Sensors that lack an hour are left out."""
     of_type = rows.where(F.col("reading_type") == reading_type)
     readings = usable_readings(of_type).select("sensor_id", "timestamp", "value")
     medians = (

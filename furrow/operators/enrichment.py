@@ -58,16 +58,25 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.when(time.is_valid, time.written_date))
 
 
-def enrich(cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT, in_sensor_order: bool = False) -> DataFrame:
+def enrich(cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT) -> DataFrame:
     """Parse `timestamp` and add `date`, `daily_avg_value`, `7d_rolling_avg`, `normalized_value` and `timestamp_iso`.
 
     Both averages use the uncalibrated values of one series within one batch, and share one shuffle. Rows with an
-    invalid time are left out. With `in_sensor_order`, that shuffle gives each task a range of batches and sensors, so
-    the result can be stored in order without another.
+    invalid time are left out.
+    """
+    return enrich_parsed(with_valid_time(cleaned, zone=options.source_zone), options, sized_by=cleaned)
+
+
+def enrich_parsed(
+    readings: DataFrame, options: Enrichment, sized_by: DataFrame, in_sensor_order: bool = False
+) -> DataFrame:
+    """`enrich` for readings that have their instant and date. See `split_groups` for `sized_by`.
+
+    With `in_sensor_order`, each task gets a range of batches and sensors, so the result can be stored in order
+    without another shuffle.
     """
-    readings = with_valid_time(cleaned, zone=options.source_zone)
     series = (
-        GroupCensus.take(cleaned, [*batch_keys(cleaned), "sensor_id"])
+        GroupCensus.take(sized_by, [*batch_keys(readings), "sensor_id"])
         .split(readings, in_key_order=in_sensor_order)
         .subdivide("reading_type")
         .with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])

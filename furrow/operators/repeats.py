@@ -57,5 +57,6 @@ def find_conflicts(rows: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One reading per series and instant: that of the greatest batch, then the greatest value and battery level."""
     winner = F.max(F.struct(BATCH, "value", "battery_level"))
-    winners = without_nan(usable_readings(rows)).groupBy(*SERIES, "timestamp").agg(winner.alias("winner"))
+    # This aggregate sorts by its keys, which is quickest if they start with the most varied one.
+    winners = without_nan(usable_readings(rows)).groupBy("timestamp", *SERIES).agg(winner.alias("winner"))
     return winners.select(*SERIES, "timestamp", "winner.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.times import epoch_microsecond, floor_div
 from furrow.operators.selection import usable_readings
-from furrow.scaling.groups import Groups, running_sum, split_groups
+from furrow.scaling.groups import Groups, Running, running_min, running_sum, split_groups
 from furrow.schema import SERIES
 
 ROLLING_READINGS = 7
@@ -43,19 +43,26 @@ def average_last_period(series: Groups, period: timedelta) -> DataFrame:
             .withColumns({"_micros": position, "_span": floor_div(position, length)})
         )
 
-    def sums(part: str, belongs: Column) -> dict:
+    def sums(part: str, belongs: Column) -> dict[str, Running]:
         return {
             f"_{part}_sum": running_sum(F.when(belongs, F.col("value")).otherwise(0.0)),
             f"_{part}_rows": running_sum(belongs.cast("long")),
         }
 
     head, tail = sums("head", is_own), sums("tail", ~is_own)
-    spans = series.subdivide("_span", with_echoes).ordered_by("_micros", "_is_own")
-    frames = spans.with_running(head).with_running(tail, backward=True).rows().where(is_own)
-    frame_rows = F.col("_head_rows") + F.col("_tail_rows")
-    return frames.withColumns(
-        {"rolling_avg": (F.col("_head_sum") + F.col("_tail_sum")) / frame_rows, "frame_rows": frame_rows}
-    ).drop("_micros", "_is_own", "_span", *head, *tail)
+    # Ordering by value too lets even the readings of a stopped clock be sliced. They share the head of their last one.
+    last_at_instant = running_min(F.struct("_micros", -F.col("_head_rows"), *head))
+    frames = (
+        series.subdivide("_span", with_echoes)
+        .ordered_by("_micros", "_is_own", "value")
+        .with_running(head)
+        .with_running({**tail, "_last": last_at_instant}, backward=True)
+        .rows()
+        .where(is_own)
+    )
+    frame_sum, frame_rows = (F.col(f"_last._head_{part}") + F.col(f"_tail_{part}") for part in ("sum", "rows"))
+    averaged = frames.withColumns({"rolling_avg": frame_sum / frame_rows, "frame_rows": frame_rows})
+    return averaged.drop("_micros", "_is_own", "_span", "_last", *head, *tail)
 
 
 def last_readings(readings: DataFrame, keys: Sequence[str], count: int = ROLLING_READINGS) -> DataFrame:

@@ -50,9 +50,9 @@ def with_valid_time(rows: DataFrame, column: str = "timestamp", zone: str = "UTC
     return _apply_time(rows.where(time.is_valid), time)
 
 
-def with_parsed_time(rows: DataFrame) -> DataFrame:
+def with_parsed_time(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """`with_valid_time` without the cost of the test, for rows whose times are known to be valid."""
-    return _apply_time(rows, parse_time(rows))
+    return _apply_time(rows, parse_time(rows, zone=zone))
 
 
 def reported_readings(rows: DataFrame) -> DataFrame:

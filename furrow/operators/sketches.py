@@ -23,22 +23,23 @@ def daily_percentiles(
 
 
 def active_sensors(rows: DataFrame, precision: int = 14) -> DataFrame:
-    """Distinct sensors on each date, in the week up to it and so far, from one HyperLogLog sketch per date.
+    """Distinct sensors on each date, in the week up to it and so far, from one theta sketch per date.
 
-    The default `precision` gives a standard error below one percent.
+    A sketch keeps the least `2 ** precision` hashes, whatever the order of the rows. Counts up to that number are
+    exact, and by default larger ones have a standard error below one percent.
     """
     # The sketch skips empty text, which is a valid sensor id, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), precision)
+    sketch = F.theta_sketch_agg(F.xxhash64("sensor_id"), precision)
     days = usable_readings(rows).groupBy("date").agg(F.count("*").alias("reading_count"), sketch.alias("sketch"))
 
     def sensors_since(first_day: int) -> Column:
         frame = Window.orderBy(F.unix_date("date")).rangeBetween(first_day, 0)
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(frame))
+        return F.theta_sketch_estimate(F.theta_union_agg("sketch", precision).over(frame))
 
     return days.select(
         "date",
         "reading_count",
-        F.hll_sketch_estimate("sketch").alias("sensors_day"),
+        F.theta_sketch_estimate("sketch").alias("sensors_day"),
         sensors_since(-6).alias("sensors_week"),
         sensors_since(Window.unboundedPreceding).alias("sensors_to_date"),
     )

@@ -74,8 +74,8 @@ def store_new_files(
         .when(F.col("total_records") == 0, EMPTY)
         .otherwise(ACCEPTED)
     )
-    summaries = with_summaries(delivery.files, complete).withColumn("status", status)
-    outcomes = cut_lineage(summaries.drop("columns", "row_count", "is_intact"))
+    files = delivery.files.select(BATCH, "is_intact", "missing_columns")
+    outcomes = cut_lineage(with_summaries(files, complete).withColumn("status", status).drop("is_intact"))
 
     is_accepted = F.col("status") == ACCEPTED
     processed, records, skipped, greatest = outcomes.agg(

@@ -27,4 +27,7 @@ MEASURE_COLUMNS = ("value", "battery_level")
 NATIVE_TIME = "timestamp_native"
 TEXT_MEASURES = {"value": "value_text", "battery_level": "battery_level_text"}
 
+# The side column in which the published copy keeps a sensor id that is too long to be a folder name.
+LONG_SENSOR_ID = "sensor_id_in_full"
+
 MAIN_TYPES = ("temperature", "humidity", "soil_moisture", "light_intensity")

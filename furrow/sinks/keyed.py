@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from furrow.scaling.joins import join_on_keys
 from furrow.scaling.scratch import cached
-from furrow.sinks.stages import replace_partitions
+from furrow.sinks.stages import rebalanced, replace_partitions
 from furrow.storage import exists, finish_staged, read_dataset, staged
 
 _SHARD = "shard"
@@ -79,4 +79,5 @@ class KeyedTable:
         return self._live(self._stored(rows.sparkSession).where(F.col(_SHARD).isin(shards)))
 
     def _replace_shards(self, rows: DataFrame) -> None:
-        replace_partitions(self._with_shard(rows).hint("rebalance", _SHARD), self.path, _SHARD)
+        with rebalanced(self._with_shard(rows), _SHARD) as by_shard:
+            replace_partitions(by_shard, self.path, _SHARD)

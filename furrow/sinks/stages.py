@@ -1,13 +1,14 @@
 """Parquet datasets: unpartitioned, by batch or by date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.folder_names import to_folder_value
 from furrow.schema import BATCH
-from furrow.session import session_settings
+from furrow.session import session_settings, task_slots
 from furrow.storage import base_name, exists, list_folder
 
 # A finished output may carry a mark of what it was made from. Spark's readers skip names that start like this.
@@ -19,9 +20,6 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Creating a folder costs the same however few rows it gets, so even a small write is shared among the tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 
 def snappy_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Snappy Parquet, whatever codec the session prefers."""
@@ -41,10 +39,26 @@ def replace_dataset(rows: DataFrame, path: str) -> None:
     snappy_writer(rows).mode("overwrite").save(path)
 
 
+@contextmanager
+def rebalanced(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """`rows`, shuffled for a write by `key` within the block: small folders share a task and large ones are split.
+
+    Creating a folder costs the same however few rows it gets, so even a small write is shared out. Unless the session
+    says otherwise, a task's share grows with the cluster: a small one needs even tasks, and a large one large files.
+    """
+    spark, share = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        share: spark.conf.get(share, None) or f"{min(2 * task_slots(spark), 256)}m",
+    }
+    with session_settings(spark, settings):
+        yield rows.hint("rebalance", key)
+
+
 def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     """Replace the partitions for which there are rows, and leave all others alone."""
-    with session_settings(rows.sparkSession, _SMALL_TASKS):
-        snappy_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).save(path)
+    snappy_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).save(path)
 
 
 def _with_batch_folders(rows: DataFrame) -> DataFrame:
@@ -66,5 +80,6 @@ def append_batches(rows: DataFrame, path: str) -> None:
 
 
 def append_by_date(rows: DataFrame, path: str) -> None:
-    """Add rows to their `date=` folders. Small dates share a task and large ones are split."""
-    snappy_writer(rows.hint("rebalance", "date")).mode("append").partitionBy("date").save(path)
+    """Add rows to their `date=` folders."""
+    with rebalanced(rows, "date") as by_date:
+        snappy_writer(by_date).mode("append").partitionBy("date").save(path)

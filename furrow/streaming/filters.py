@@ -13,7 +13,7 @@ from furrow.profiles import DEFAULT_PROFILE, Profile
 from furrow.scaling.joins import join_on_keys
 from furrow.scaling.scratch import cached
 from furrow.schema import BATCH, MEASURE_COLUMNS, SERIES
-from furrow.sinks.stages import replace_partitions
+from furrow.sinks.stages import rebalanced, replace_partitions
 from furrow.storage import read_dataset
 from furrow.streaming.job import StreamJob, append_writer
 
@@ -38,8 +38,8 @@ class DistinctReadings(StreamJob):
             # A replayed micro-batch ignores its own earlier output, and replaces it.
             seen = self._stored(points.sparkSession).where(F.col("date").isin(dates) & (F.col("epoch") < epoch))
             new = join_on_keys(arrived, seen.select(*_READING_KEY), _READING_KEY, "left_anti")
-            new = new.hint("rebalance", "date").withColumn("epoch", F.lit(epoch))
-            replace_partitions(new, f"{self.folder}/readings", "date", "epoch")
+            with rebalanced(new.withColumn("epoch", F.lit(epoch)), "date") as by_date:
+                replace_partitions(by_date, f"{self.folder}/readings", "date", "epoch")
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         columns = (

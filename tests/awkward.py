@@ -17,12 +17,13 @@ HOURS = 230
 SENSORS = ["", "~", "007", "7", "s1", "S1", "s1 ", "a/b=c:d%20", "é", "é", "__HIVE_DEFAULT_PARTITION__"]
 TYPES = ["temperature"] * 6 + ["humidity"] * 4 + ["soil_moisture", "light_intensity", "Temperature", "", None]
 BATCHES = ["007", "20260308", "20260308_2", "20260311", "7", "a b+c%41", "x/y=z"]
+OFFSETS = [("", 0), ("Z", 0), ("+0530", 330), ("-03:00", -180), ("-0030", -30), ("+18:00", 1080)]
 ODD_VALUES = [None, math.nan, -999.0, 6553.5, 0.0, -0.0, 15.0, 40.0, 10.0, 90.0]
 INVALID_TIMES = ["", "soon", "2026-02-30 10:00:00", "2026-03-08 24:00:00", "2026-03-08 10:00:00+19:00", "2026-03-08"]
 
 
 def _spelling(choose: random.Random, instant: datetime) -> str:
-    suffix, minutes = choose.choice([("", 0), ("Z", 0), ("+0530", 330), ("-03:00", -180), ("-0030", -30), ("+18:00", 1080)])
+    suffix, minutes = choose.choice(OFFSETS)
     text = (instant + timedelta(minutes=minutes)).isoformat(choose.choice(" T"))
     return text + ("789" if instant.microsecond else "") + suffix
 
@@ -62,13 +63,15 @@ def _raw_readings(choose: random.Random) -> list[dict]:
 
 def _resent_readings(choose: random.Random, raw: list[dict]) -> list[dict]:
     rows = [_reading(choose, ["20260308", "20260311", "new"]) for _ in range(200)]
-    rows += [{**row, "batch_id": "20260308"} for row in choose.choices(raw, k=60) if row["timestamp"] not in INVALID_TIMES]
+    sent_again = choose.choices(raw, k=60)
+    rows += [{**row, "batch_id": "20260308"} for row in sent_again if row["timestamp"] not in INVALID_TIMES]
     return [*rows, reading(value=None, batch_id="007"), reading(batch_id="7"), reading(batch_id="7", timestamp="soon")]
 
 
 def _event(choose: random.Random) -> tuple[str | None, str | None, datetime | None]:
     instant = FIRST_HOUR + timedelta(minutes=15 * choose.randrange(-20, 4 * HOURS + 20))
-    return choose.choice([*SENSORS, "mast", "unknown", None]), choose.choice(TYPES), choose.choice([instant] * 20 + [None])
+    sensor = choose.choice([*SENSORS, "mast", "unknown", None])
+    return sensor, choose.choice(TYPES), choose.choice([instant] * 20 + [None])
 
 
 def _logger_readings(choose: random.Random) -> pa.Table:
@@ -103,14 +106,13 @@ def write_awkward_archive(folder: Path) -> str:
     choose = random.Random(7)
     raw = _raw_readings(choose)
     arrival_days = {"1": 0, "20260308": 1, "zz": 1, "007": 2, "20260309": 2, "only listed": 4, "7": 9, "20260311": 12}
+    arrival_times = [FIRST_HOUR + timedelta(days=day) for day in arrival_days.values()]
     tables = {
         "raw_readings": pa.Table.from_pylist(raw, TABLE_SCHEMA),
         "resent_readings": pa.Table.from_pylist(_resent_readings(choose, raw), TABLE_SCHEMA),
         "logger_readings": _logger_readings(choose),
         "reference_checks": _reference_checks(choose),
-        "batch_arrivals": pa.table(
-            {"batch_id": list(arrival_days), "arrived_at": [FIRST_HOUR + timedelta(day) for day in arrival_days.values()]}
-        ),
+        "batch_arrivals": pa.table({"batch_id": list(arrival_days), "arrived_at": arrival_times}),
         "ingest_marks": pa.table({"feed": ["raw_readings"], "last_batch_id": ["1"]}),
         "type_profiles": pa.table(
             {

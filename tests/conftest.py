@@ -18,8 +18,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, so their time goes to compiling rather than to running code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests run thousands of tiny jobs, so their time goes to planning, compiling and creating files.
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
     }

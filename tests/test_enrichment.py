@@ -51,6 +51,11 @@ def test_a_huge_value_leaves_no_trace_once_it_is_a_full_period_old(spark, either
     assert column_of(averaged, "rolling_avg", "timestamp") == [1e300, 5e299, 3, 3, 5]
 
 
+def test_the_readings_of_a_stopped_clock_share_one_frame(spark, either_route):
+    averaged = rolling_average(frame(spark, [reading(0, value) for value in range(101)]), timedelta(days=7))
+    assert rows_of(averaged, "rolling_avg", "frame_rows") == [(50, 101)] * 101
+
+
 def test_only_short_gaps_are_bridged(spark):
     filled = fill_gaps(frame(spark, [reading(0, 0), reading(7, 70), reading(15, 0)]))
     assert column_of(filled.where("is_filled"), "value", "hour_start") == pytest.approx([10, 20, 30, 40, 50, 60])

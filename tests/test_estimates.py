@@ -45,21 +45,23 @@ def test_active_sensors_of_a_small_fleet_are_exact(spark, folder, usable):
     assert sorted(approx_active_sensors(spark, folder).collect()) == expected
 
 
-def test_active_sensors_of_a_large_fleet_are_close(spark):
-    rows = spark.range(200_000).selectExpr(
-        "string(id) AS sensor_id", "timestamp_seconds(id DIV 20000 * 86400) AS timestamp", "'t' reading_type", "1d value"
-    )
-    assert max(active_sensors(rows).collect())[2:] == pytest.approx((20_000, 140_000, 200_000), rel=0.03)
+def test_active_sensors_of_a_large_fleet_are_close_and_unmoved_by_repeats(spark):
+    day = "timestamp_seconds(id DIV 20000 * 86400)"
+    rows = spark.range(200_000).selectExpr("string(id) sensor_id", f"{day} timestamp", "'t' reading_type", "1d value")
+    estimates = sorted(active_sensors(rows).collect())
+    assert estimates[-1][2:] == pytest.approx((20_000, 140_000, 200_000), rel=0.03)
+    repeated = sorted(active_sensors(rows.union(rows).repartition(5)).collect())
+    assert [day[2:] for day in repeated] == [day[2:] for day in estimates]
 
 
 def test_approximate_cleaning_has_exact_flags_and_one_near_median_per_type(spark, folder):
     cleaned = approx_median_cleaning(spark, folder).toArrow()
     flagged_sql = f"""{WITH_RAW},
-        once AS (SELECT DISTINCT sensor_id, timestamp, reading_type, battery_level, value FROM kept WHERE isfinite(value))
+        once AS (SELECT DISTINCT sensor_id, timestamp, reading_type, battery_level, value FROM kept)
         SELECT * RENAME (value AS original_value),
             count(*) OVER peers > 10 AND abs(value - avg(value) OVER peers) > 3 * stddev_pop(value) OVER peers
                 AS is_outlier
-        FROM once WINDOW peers AS (PARTITION BY reading_type)"""
+        FROM once WHERE isfinite(value) WINDOW peers AS (PARTITION BY reading_type)"""
     assert_same_table(cleaned.drop_columns("value"), run_sql(flagged_sql, folder))
 
     rows = cleaned.to_pandas()

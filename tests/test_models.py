@@ -52,8 +52,9 @@ def fleet(spark, fault=lambda hour: 0.0, weather=lambda hour: 3 * math.sin(hour
         for hour in range(FLEET_HOURS):
             warmth = 6 * math.sin(hour * math.tau / 24) + weather(hour)
             temperature = 22 + sensor + warmth + noise.gauss(0, 0.2) + (fault(hour) if sensor == 0 else 0)
+            humidity = 60 - 2 * warmth + noise.gauss(0, 0.4)
             rows.append(reading(hour, temperature, sensor_id=f"s{sensor}"))
-            rows.append(reading(hour, 60 - 2 * warmth + noise.gauss(0, 0.4), sensor_id=f"s{sensor}", reading_type="humidity"))
+            rows.append(reading(hour, humidity, sensor_id=f"s{sensor}", reading_type="humidity"))
     return frame(spark, rows)
 
 
@@ -140,7 +141,8 @@ def test_clusters_are_as_tight_as_the_best_of_many_restarts(spark, archive):
         WHERE reading_type = 'temperature' GROUP BY ALL"""
     medians = run_sql(medians_sql, archive).to_pandas()
     profiles = medians.pivot(index="sensor_id", columns="of_day", values="value").dropna()
-    found = models.cluster_temperature_profiles(spark, archive).toArrow().to_pandas().set_index("sensor_id").sort_index()
+    found = models.cluster_temperature_profiles(spark, archive).toArrow().to_pandas()
+    found = found.set_index("sensor_id").sort_index()
     assert list(found.index) == list(profiles.index)
     assert set(found.cluster) == {0, 1, 2}
     np.testing.assert_allclose(found.profile_mean, profiles.mean(axis=1))
@@ -179,7 +181,8 @@ def test_level_shifts_are_found_to_the_hour_and_spikes_and_weather_are_not(spark
 
 def test_a_reading_that_ignores_the_weather_is_odd_only_in_context(spark):
     """At hour 80 it is three degrees colder than usual, and s0 reads as if it were two degrees warmer."""
-    scores = score_in_context(fleet(spark, lambda hour: 5.0 * (hour == 80) + 500.0 * (hour == 200))).toArrow().to_pandas()
+    rows = fleet(spark, lambda hour: 5.0 * (hour == 80) + 500.0 * (hour == 200))
+    scores = score_in_context(rows).toArrow().to_pandas()
     assert len(scores) == 10 * FLEET_HOURS
     anomalies = scores[scores.is_contextual_anomaly & (scores.reading_type == "temperature")]
     assert list(zip(anomalies.sensor_id, anomalies.timestamp, strict=True)) == [("s0", at(80))]

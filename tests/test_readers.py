@@ -1,5 +1,5 @@
 import math
-from datetime import UTC, datetime
+from datetime import UTC
 from decimal import Decimal
 
 import pyarrow as pa

@@ -18,7 +18,7 @@ def test_a_run_that_fails_within_a_step_is_finished_by_the_next(spark, raw, ware
         raise InterruptedError("stopped between the two stages")
 
     with monkeypatch.context() as patch, pytest.raises(RunFailedError, match="transform step failed: stopped"):
-        patch.setattr(transform, "enrich", lose_the_cluster)
+        patch.setattr(transform, "enrich_parsed", lose_the_cluster)
         run(spark, str(raw), warehouse)
     assert not Path(warehouse.report).exists()
 

@@ -41,7 +41,8 @@ def test_medians_are_exact(spark, either_route):
 
 def test_ordered_steps_see_across_slices(spark, either_route):
     choose = random.Random(2)
-    groups = {key: [float(choose.randrange(100)) for _ in range(size)] for key, size in {"a": 50, "b": 2, "c": 9}.items()}
+    sizes = {"a": 50, "b": 2, "c": 9}
+    groups = {key: [float(choose.randrange(100)) for _ in range(size)] for key, size in sizes.items()}
     value = F.col("value")
     result = (
         split_groups(numbers(spark, groups), ["key"])
