@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from furrow.operators.enrichment import Enrichment
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.handler(build_session(), args)
-    except (RunFailedError, TypeMismatchError, FileNotFoundError) as error:
+    except (RunFailedError, TypeMismatchError, AnalysisException, OSError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -96,7 +97,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _STREAM_JOBS[args.job](args.output)
-    for query in job.start(read_reading_stream(spark, args.folder), args.every):
+    readings = read_reading_stream(spark, args.folder, skip_unreadable=args.skip_unreadable)
+    for query in job.start(readings, args.every):
         query.awaitTermination()
 
 
@@ -131,7 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--profile", choices=PROFILES, default="default", help="calibration factors and valid ranges")
     enriching.add_argument("--rolling-days", type=int, help="average over this many days instead of seven readings")
     enriching.add_argument("--source-zone", default="UTC", help="the time zone of times that carry no offset")
-    enriching.add_argument("--iso-offset", type=_utc_offset, default="+00:00", help="the offset of timestamp_iso")
+    enriching.add_argument(
+        "--iso-offset", type=_utc_offset, default="+00:00", help="the offset of timestamp_iso, like --iso-offset=-03:00"
+    )
     gaps.add_argument(
         "--anchor",
         choices=[anchor.value for anchor in Anchor],
@@ -164,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("folder", help="the folder in which files land")
     streaming.add_argument("output", help="the job's own folder for output and checkpoints")
     streaming.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    streaming.add_argument("--skip-unreadable", action="store_true", help="go on past damaged or wrongly typed files")
 
     querying = command("query", _query, "run a ready-made query on an archive")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")

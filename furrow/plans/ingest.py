@@ -50,7 +50,7 @@ def ingest(
     result = store_new_files(spark, folder, warehouse, reader, max_files)
     warehouse.ingest_ledger.record_run(result.outcomes.withColumn("mark", F.lit(result.mark).cast("string")), run)
     logger.info(
-        "Ingest processed %d files with %d records and skipped %d files; the mark is %s",
+        "Ingest processed %d file(s) with %d records and skipped %d; the mark is %s",
         result.files_processed,
         result.records_processed,
         result.files_skipped,
@@ -76,15 +76,16 @@ def store_new_files(
     )
     files = delivery.files.select(BATCH, "is_intact", "missing_columns")
     outcomes = cut_lineage(with_summaries(files, complete).withColumn("status", status).drop("is_intact"))
+    return _add_up(outcomes, mark)
 
-    is_accepted = F.col("status") == ACCEPTED
-    processed, records, skipped, greatest = outcomes.agg(
-        F.count_if(is_accepted),
-        F.sum("total_records"),
-        F.count_if(~is_accepted),
-        F.max(F.when(is_accepted, F.col(BATCH))),
-    ).first()
-    return IngestResult(outcomes, processed, records or 0, skipped, greatest if processed else mark)
+
+def _add_up(outcomes: DataFrame, old_mark: str | None) -> IngestResult:
+    totals = outcomes.groupBy("status").agg(F.count("*"), F.sum("total_records"), F.max(BATCH)).collect()
+    by_status = {status: figures for status, *figures in totals}
+    processed, records, mark = by_status.pop(ACCEPTED, (0, 0, old_mark))
+    for status, (files, _, last) in by_status.items():
+        logger.warning("Ingest skipped %d file(s) as %s, the last being %s", files, status, last)
+    return IngestResult(outcomes, processed, records, sum(files for files, *_ in by_status.values()), mark)
 
 
 def with_summaries(files: DataFrame, rows: DataFrame) -> DataFrame:

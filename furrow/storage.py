@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from furrow.session import session_settings, task_slots
 
+# A regular expression for the characters that make Spark's readers take a path for a pattern.
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READY, _FINISHED = "_READY", "_FINISHED"
 
@@ -76,7 +79,7 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     """Read exactly these files and folders, with a declared schema that also types their partition columns."""
     if not paths:
         return no_rows(spark, schema)
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [re.sub(GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
     # Left alone, Spark starts one listing task per folder, which for small folders costs far more than the listing.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
     with session_settings(spark, listing_tasks):

@@ -48,8 +48,8 @@ def either_route(request, spark):
 
 @pytest.fixture
 def raw(tmp_path):
-    """An empty folder for delivered files."""
-    folder = tmp_path / "raw"
+    """An empty folder for delivered files, with a name that breaks any code which takes paths for patterns or URLs."""
+    folder = tmp_path / "raw [100%]"
     folder.mkdir()
     return folder
 

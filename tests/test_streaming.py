@@ -3,6 +3,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from furrow.operators.enrichment import TRANSFORMED_COLUMNS
 from furrow.plans.transform import transform_folder
@@ -17,6 +18,14 @@ from tests.builders import at, column_of, deliver, frame, hourly, reading, rows_
 from tests.comparison import assert_same_table
 
 
+@pytest.fixture
+def raw(tmp_path):
+    """A folder with a name that streams accept."""
+    folder = tmp_path / "raw 100%"
+    folder.mkdir()
+    return folder
+
+
 @pytest.fixture
 def catch_up(spark, raw):
     return lambda job: job.catch_up(read_reading_stream(spark, str(raw)))
@@ -79,6 +88,25 @@ def test_a_batch_may_be_ingested_in_parts(spark, raw, tmp_path, catch_up):
     assert rows_of(job.read(spark)) == [("b1", "accepted", 4, 3, 2)]
 
 
+def test_a_damaged_file_stops_the_stream_until_it_is_told_to_skip(spark, raw, tmp_path, catch_up):
+    job = RangeAlerts(str(tmp_path / "job"))
+    deliver(raw, "1", [reading(value=99)])
+    # This file is damaged on purpose.
+    (raw / "2.parquet").write_bytes(b"junk")
+    with pytest.raises(StreamingQueryException, match="2.parquet"):
+        catch_up(job)
+    job.catch_up(read_reading_stream(spark, str(raw), skip_unreadable=True))
+    assert column_of(job.read(spark), "value") == [99]
+
+
+def test_paths_that_would_double_rows_are_refused(spark, raw, tmp_path, catch_up):
+    with pytest.raises(ValueError, match="brackets"):
+        read_reading_stream(spark, str(tmp_path / "raw [1]"))
+    deliver(raw, "copy[1]", [reading()])
+    with pytest.raises(StreamingQueryException, match=r"brackets.*copy\[1\]"):
+        catch_up(DailyAverages(str(tmp_path / "job")))
+
+
 def test_a_late_row_joins_two_sessions(spark, raw, tmp_path, catch_up):
     job = ReportingSessions(str(tmp_path / "job"))
     deliver(raw, "2", [reading(0), reading(3)])
