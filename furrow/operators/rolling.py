@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.times import epoch_microsecond, floor_div
 from furrow.operators.selection import usable_readings
-from furrow.scaling.groups import Groups, Running, running_min, running_sum, split_groups
+from furrow.scaling.groups import GroupCensus, Groups, Running, running_min, running_sum, split_groups
 from furrow.schema import SERIES
 
 ROLLING_READINGS = 7
@@ -32,37 +32,43 @@ def average_last_period(series: Groups, period: timedelta) -> DataFrame:
     reading is echoed one period later, and two running sums give every frame. Nothing is subtracted, so a huge
     value cannot spoil frames that it has left.
     """
-    length = period // timedelta(microseconds=1)
     is_own = F.col("_is_own")
-
-    def with_echoes(rows: DataFrame) -> DataFrame:
-        position = F.col("_micros") + F.when(is_own, 0).otherwise(length)
-        return (
-            rows.withColumn("_micros", epoch_microsecond(F.col("timestamp")))
-            .withColumn("_is_own", F.explode(F.lit([True, False])))
-            .withColumns({"_micros": position, "_span": floor_div(position, length)})
-        )
-
-    def sums(part: str, belongs: Column) -> dict[str, Running]:
-        return {
-            f"_{part}_sum": running_sum(F.when(belongs, F.col("value")).otherwise(0.0)),
-            f"_{part}_rows": running_sum(belongs.cast("long")),
-        }
-
-    head, tail = sums("head", is_own), sums("tail", ~is_own)
-    # Ordering by value too lets even the readings of a stopped clock be sliced. They share the head of their last one.
-    last_at_instant = running_min(F.struct("_micros", -F.col("_head_rows"), *head))
-    frames = (
-        series.subdivide("_span", with_echoes)
-        .ordered_by("_micros", "_is_own", "value")
-        .with_running(head)
-        .with_running({**tail, "_last": last_at_instant}, backward=True)
-        .rows()
-        .where(is_own)
+    head, tail = _running_totals("_head", is_own), _running_totals("_tail", ~is_own)
+    spans = series.subdivide("_span", lambda rows: _with_echoes(rows, period))
+    if _has_stopped_clock(series):
+        # Ordering by value too lets one instant's readings be sliced. All then take the head of the last of them.
+        last_at_instant = running_min(F.struct("_micros", -F.col("_head_rows"), *head))
+        ordered = spans.ordered_by("_micros", "_is_own", "value").with_running(head)
+        frames = ordered.with_running({**tail, "_last": last_at_instant}, backward=True).rows()
+        frames = frames.withColumns({name: F.col("_last")[name] for name in head}).drop("_last")
+    else:
+        frames = spans.ordered_by("_micros", "_is_own").with_running(head).with_running(tail, backward=True).rows()
+
+    frame_sum, frame_rows = F.col("_head_sum") + F.col("_tail_sum"), F.col("_head_rows") + F.col("_tail_rows")
+    averaged = frames.where(is_own).withColumns({"rolling_avg": frame_sum / frame_rows, "frame_rows": frame_rows})
+    return averaged.drop("_micros", "_is_own", "_span", *head, *tail)
+
+
+def _with_echoes(rows: DataFrame, period: timedelta) -> DataFrame:
+    length = period // timedelta(microseconds=1)
+    position = F.col("_micros") + F.when(F.col("_is_own"), 0).otherwise(length)
+    return (
+        rows.withColumn("_micros", epoch_microsecond(F.col("timestamp")))
+        .withColumn("_is_own", F.explode(F.lit([True, False])))
+        .withColumns({"_micros": position, "_span": floor_div(position, length)})
     )
-    frame_sum, frame_rows = (F.col(f"_last._head_{part}") + F.col(f"_tail_{part}") for part in ("sum", "rows"))
-    averaged = frames.withColumns({"rolling_avg": frame_sum / frame_rows, "frame_rows": frame_rows})
-    return averaged.drop("_micros", "_is_own", "_span", "_last", *head, *tail)
+
+
+def _running_totals(prefix: str, counts: Column) -> dict[str, Running]:
+    return {
+        f"{prefix}_sum": running_sum(F.when(counts, F.col("value")).otherwise(0.0)),
+        f"{prefix}_rows": running_sum(counts.cast("long")),
+    }
+
+
+def _has_stopped_clock(series: Groups) -> bool:
+    """Whether some series has more readings at a single instant than one task should take."""
+    return series.large is not None and GroupCensus.take(series.large, [*series.keys, "timestamp"]).has_large_groups
 
 
 def last_readings(readings: DataFrame, keys: Sequence[str], count: int = ROLLING_READINGS) -> DataFrame:

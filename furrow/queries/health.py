@@ -176,7 +176,7 @@ points AS (
 ),
 rises AS (SELECT *, level - lag(level) OVER (PARTITION BY sensor_id ORDER BY instant) AS rise FROM points),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (rise > 20) OVER (PARTITION BY sensor_id ORDER BY instant) AS battery FROM rises
+    SELECT *, 1 + sum(if(rise > 20, 1, 0)) OVER (PARTITION BY sensor_id ORDER BY instant) AS battery FROM rises
 )
 SELECT sensor_id, battery::INT AS cycle_number, min(instant) AS started_at, max(instant) AS ended_at,
     arg_min(level, instant) AS start_level, arg_max(level, instant) AS end_level,

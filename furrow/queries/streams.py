@@ -137,7 +137,7 @@ marked AS (
     FROM usable
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY sensor_id, reading_type ORDER BY instant) AS stretch
+    SELECT *, sum(if(is_break, 1, 0)) OVER (PARTITION BY sensor_id, reading_type ORDER BY instant) AS stretch
     FROM marked
 )
 SELECT sensor_id, reading_type, min(instant) AS session_start, max(instant) AS session_end, count(*) AS reading_count

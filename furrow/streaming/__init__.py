@@ -1 +1 @@
-"""Structured Streaming jobs. None drops a late row, and each resumes from its checkpoint exactly once."""
+"""Structured Streaming jobs. None drops a late row, and a restart from the checkpoint loses or doubles none."""
