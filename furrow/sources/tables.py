@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.schema import BATCH, READING_COLUMNS
+from furrow.session import task_slots
+from furrow.storage import file_size
+
+_BYTES_WORTH_A_TASK = 512 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -11,6 +16,15 @@ def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{archive}/{name}.parquet")
 
 
+def read_table_spread(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """A table whose rows are costly to process. If it is one file too small to be split, its rows are dealt out."""
+    table = read_table(spark, archive, name)
+    files = table.inputFiles()
+    size = file_size(spark, files[0]) if len(files) == 1 else 0
+    tasks = min(task_slots(spark), size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else table
+
+
 def read_readings(spark: SparkSession, archive: str, name: str = "raw_readings") -> DataFrame:
     """A table of delivered rows: `batch_id` and the five reading columns."""
     return read_table(spark, archive, name).select(BATCH, *READING_COLUMNS)

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -40,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one file, named as `DataFrame.inputFiles` names it."""
+    filesystem, hadoop_path = _resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(hadoop_path).getLen()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The qualified paths directly inside a folder. A file lists as itself."""
     filesystem, hadoop_path = _resolve(spark, path)
