@@ -4,9 +4,11 @@ import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
 
 def named(name: str) -> Column:
@@ -14,6 +16,13 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name`, or the first of `name_2`, `name_3` and so on that is not taken. Like Spark, this ignores case."""
+    lowered = {other.lower() for other in taken}
+    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
+    return next(candidate for candidate in candidates if candidate.lower() not in lowered)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(operator.and_, conditions)
@@ -29,6 +38,13 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def as_text(values: Column, data_type: DataType) -> Column:
+    """Values of any type as text: nested ones as JSON, and NaN as null."""
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.to_json(values)
+    return (nan_to_null(values) if isinstance(data_type, (FloatType, DoubleType)) else values).cast("string")
+
+
 def is_finite(number: Column | str) -> Column:
     """False for infinity and for NaN, which Spark orders above infinity; null for null."""
     return F.abs(number) < math.inf

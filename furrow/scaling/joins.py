@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import all_of
+from furrow.functions.columns import all_of, unused_name
 from furrow.scaling.scratch import cut_lineage
 
 BROADCAST_BYTES_SETTING = "spark.furrow.maxBroadcastBytes"
@@ -26,7 +26,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other and the columns of `rows` keep their order."""
-    aliases = {key: f"_joined_{key}" for key in keys}
+    aliases = {key: unused_name(f"_joined_{key}", rows.columns) for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 

@@ -1,5 +1,6 @@
 """Small readings and files for tests. All of them are made up."""
 
+import os
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -57,6 +58,23 @@ def with_broken_data(content: bytes) -> bytes:
     return content[:4] + b"\xff" * 40 + content[44:]
 
 
+def with_broken_second_half(rows: list[dict]) -> bytes:
+    """A file corrupted on purpose: its first row group can be read and its second cannot."""
+    output = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(rows, FILE_SCHEMA), output, row_group_size=len(rows) // 2)
+    content = output.getvalue().to_pybytes()
+    start = pq.read_metadata(pa.BufferReader(content)).row_group(1).column(0).dictionary_page_offset
+    return content[:start] + b"\xff" * 20 + content[start + 20 :]
+
+
+def break_unnoticeably(file: Path) -> None:
+    """Corrupt all data of a Parquet file on purpose, keeping its footer, its size and its modification time."""
+    content, stat = file.read_bytes(), file.stat()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+    os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+
+
 def deliver(folder: Path, batch_id: str, rows: list[dict], **columns: pa.Array | None) -> None:
     """Put readings into a folder as `<batch_id>.parquet`."""
     (folder / f"{batch_id}.parquet").write_bytes(file_bytes(rows, **columns))

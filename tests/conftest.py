@@ -20,6 +20,7 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, so their time goes to planning, compiling and creating files.
         "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
     }
@@ -29,9 +30,20 @@ def spark():
     session.stop()
 
 
+def sample_archive(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample archive {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_archive("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_archive():
+    return sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
