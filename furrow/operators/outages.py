@@ -60,6 +60,40 @@ def outage_groups(rows: DataFrame, min_hours: int = 3) -> DataFrame:
 def _links(outages: DataFrame) -> DataFrame:
     """Enough sensor pairs to connect all sensors that share two outages.
 
+    Sensors that go down together mostly share outages that follow each other, which one pass finds. An outage whose
+    sensors are connected after that has nothing to add, and sensors with the same remaining outages act as one. Only
+    what is left goes into the exhaustive search.
+    """
+    shared = _shared_between(outages.withColumn("party", F.col("sensor_id")))
+    following = F.lead("outage").over(Window.partitionBy("sensor_id").orderBy("outage"))
+    in_a_row = shared.withColumn("following", following).dropna()
+    parties = connected_components(_to_hubs(in_a_row, ["outage", "following"]).select("sensor_id", "hub"))
+
+    known = shared.join(parties.toDF("sensor_id", "party"), "sensor_id", "left")
+    open_outages = _shared_between(known.withColumn("party", F.coalesce("party", "sensor_id")))
+    lists = open_outages.groupBy("sensor_id").agg(F.sort_array(F.collect_list("outage")).alias("outages"))
+    alike = cut_lineage(_to_hubs(lists.where(F.size("outages") > 1), ["outages"]))
+    if alike.isEmpty():
+        return parties
+    distinct = alike.where("sensor_id = hub").select("sensor_id", F.explode("outages").alias("outage"))
+    return parties.union(alike.select("sensor_id", "hub")).union(_all_links(distinct))
+
+
+def _shared_between(outages: DataFrame) -> DataFrame:
+    """The outages that more than one `party` has."""
+    outages = cut_lineage(outages)
+    between = outages.groupBy("outage").agg((F.min("party") < F.max("party")).alias("is_shared")).where("is_shared")
+    return look_up(outages, between.select("outage"), ["outage"], "left_semi").drop("party")
+
+
+def _to_hubs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `hub`, the least sensor with the same keys. Linking sensors to it connects them without pairing them all."""
+    return split_groups(cut_lineage(rows), keys).with_aggregates({"hub": F.min("sensor_id")}).rows()
+
+
+def _all_links(outages: DataFrame) -> DataFrame:
+    """The exhaustive search.
+
     Two sensors and two outages that they share form a cycle of four. Each cycle is found from its busiest corner, by
     walking two steps over less busy ones (Chiba and Nishizeki, 1985). An outage of the whole fleet is thus never
     expanded into pairs of sensors, nor a flapping sensor into pairs of outages.

@@ -39,6 +39,31 @@ def test_outages_of_a_whole_fleet_link_it_without_pairing_its_sensors(spark):
     assert rows_of(groups) == [(1, 20_000, "20000"), (20_000, 20_000, "00000")]
 
 
+def outage_rows(spark, outages):
+    """Sensors that report every second hour but for their numbered outages."""
+    return frame(
+        spark,
+        [
+            reading(hour, sensor_id=f"{sensor:04d}")
+            for sensor, numbers in enumerate(outages)
+            for hour in range(0, 162, 2)
+            if hour % 4 == 0 or hour // 4 not in numbers
+        ],
+    )
+
+
+def test_sensors_that_always_fail_together_are_grouped_without_pairing_their_outages(spark, monkeypatch):
+    monkeypatch.delattr("furrow.operators.outages._all_links")
+    rows = outage_rows(spark, [set(range(40)) - {sensor % 50} for sensor in range(1_000)])
+    assert set(rows_of(outage_groups(rows), "group_id", "group_size")) == {("0000", 1_000)}
+
+
+def test_any_two_shared_outages_link_sensors_but_two_shared_with_a_group_do_not(spark):
+    outages = [{1, 2, 3}, {1, 3}, {1, 3}, {2, 9}, {10, 11, 12}, {10, 11, 13}, {12, 13}]
+    groups = column_of(outage_groups(outage_rows(spark, outages)), "group_id", "sensor_id")
+    assert groups == ["0000", "0000", "0000", "0003", "0004", "0004", "0006"]
+
+
 def test_a_stuck_run_needs_enough_points_and_enough_time(spark, either_route):
     too_brief = [reading(hour / 2, sensor_id="s2") for hour in range(9)]
     runs = stuck_runs(frame(spark, hourly([1] * 6 + [2] * 7 + [1] * 6) + too_brief))
