@@ -1,47 +1,45 @@
 """Contextual anomalies: readings that are ordinary for their series, but not for that moment.
 
 25 degrees is no outlier, unless it comes at three in the morning while the same sensor's humidity says that the night
-is cold. Each series gets its own regression of its hourly deviation on those of its sensor's other types.
+is cold. Each series gets its own regression of its hourly deviation on those of its sensor's other types. A series
+with too little history for that is judged as a member of its type, by a level, spread and weights pooled over the type.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.times import epoch_hour
+from furrow.functions.times import HOURS_PER_DAY, epoch_hour
 from furrow.models.decomposition import medians_by_hour, robust_sigma, series_median, with_usual_day
 from furrow.models.ridge import fit_ridge, ridge_prediction
 from furrow.operators.cleaning import OUTLIER_THRESHOLD
 from furrow.operators.selection import usable_readings
-from furrow.scaling.groups import GroupCensus
+from furrow.scaling.groups import GroupCensus, split_groups
 from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import cut_lineage
-from furrow.schema import MAIN_TYPES, SERIES
+from furrow.schema import SERIES
 
 # An hour further than this many typical deviations from usual is a spike, which says nothing about the other probes.
 _SPIKE_LIMIT = 4.0
 
 
-def score_in_context(
-    rows: DataFrame, context_types: Sequence[str] = MAIN_TYPES, threshold: float = 5.0, min_hours: int = 72
-) -> DataFrame:
+def score_in_context(rows: DataFrame, threshold: float = 5.0, min_hours: int = 72, features: int = 8) -> DataFrame:
     """Each distinct reading with its `expected_value` and two distances in robust standard deviations.
 
     `solo_score` is the distance from the series' median and `context_score` that from the expected value. A
     contextual anomaly exceeds `threshold` in context while being no outlier alone. A series with fewer than
-    `min_hours` hours has too little history to be judged, and its context scores are zero.
+    `min_hours` hours is judged by its type. Every type in the data serves as context: the commonest each get one of the
+    regression's `features`, and if there are more types than that, the rarest share the last.
     """
     readings = cut_lineage(usable_readings(rows).select(*SERIES, "timestamp", "value").distinct())
     census = GroupCensus.take(readings, SERIES)
-    expected = _expected_hours(medians_by_hour(census.split(readings)), context_types)
+    expected = _expected_hours(_with_baselines(medians_by_hour(census.split(readings)), min_hours), features)
 
     value, context_score = F.col("value"), F.col("context_score")
     surprise = F.abs(value - F.col("expected_value"))
     judged = look_up(readings.withColumn("hour", epoch_hour(F.col("timestamp"))), expected, [*SERIES, "hour"])
     scores = {
         "solo_score": F.abs(value - F.col("centre")) / F.col("solo_spread"),
-        "context_score": F.when(F.col("hours") >= min_hours, surprise / robust_sigma(F.col("typical"))).otherwise(0.0),
+        "context_score": surprise / robust_sigma(F.coalesce("pooled_typical", "typical")),
     }
     return (
         census.split(judged)
@@ -60,29 +58,68 @@ def _score_without_spikes() -> Column:
     return F.coalesce(F.last(sound, ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy("hour")), F.lit(0.0))
 
 
-def _expected_hours(hours: DataFrame, context_types: Sequence[str]) -> DataFrame:
-    hours = cut_lineage(
+def _with_baselines(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Add `is_short`, `usual`, `centre`, both spreads and `score`: a series' own, or its type's if it is short."""
+    value, hour_of_day = F.col("value"), ["reading_type", "hour_of_day"]
+    own = cut_lineage(
         with_usual_day(hours)
         .withColumns(
             {
                 "centre": series_median("value"),
                 "spread": robust_sigma(series_median(F.abs("deviation"))),
-                "hours": F.count("*").over(Window.partitionBy(*SERIES)),
+                "is_short": F.count("*").over(Window.partitionBy(*SERIES)) < min_hours,
+                "hour_of_day": F.pmod("hour", F.lit(HOURS_PER_DAY)),
             }
         )
-        .withColumn("solo_spread", robust_sigma(series_median(F.abs(F.col("value") - F.col("centre")))))
-        .withColumn("score", _score_without_spikes())
+        .withColumn("solo_spread", robust_sigma(series_median(F.abs(value - F.col("centre")))))
     )
 
-    features = {f"context_{position}": F.col("reading_type") == name for position, name in enumerate(context_types)}
-    by_sensor = hours.groupBy("sensor_id", "hour").agg(
-        *(F.sum(F.when(is_type, F.col("score")).otherwise(0.0)).alias(name) for name, is_type in features.items())
+    pool = _of_types_with_short_series(own)
+    curves = split_groups(pool.where("NOT is_short"), hour_of_day).medians("curve", F.col("usual") - F.col("centre"))
+    usual = F.col("type_centre") + F.col("curve")
+    types = (
+        split_groups(look_up(pool, curves.drop("count"), hour_of_day).fillna({"curve": 0.0}), ["reading_type"], pool)
+        .with_median("type_centre", value - F.col("curve"))
+        .with_median("type_spread", F.abs(value - usual))
+        .with_median("type_solo_spread", F.abs(value - F.col("type_centre")))
+        .rows()
     )
-    without_own_type = {name: F.when(is_type, 0.0).otherwise(F.col(name)) for name, is_type in features.items()}
-    hours = hours.join(by_sensor, ["sensor_id", "hour"]).withColumns(without_own_type)
+    pooled = {"usual": usual, "deviation": value - usual, "centre": F.col("type_centre")}
+    pooled |= {name: robust_sigma(F.col(f"type_{name}")) for name in ("spread", "solo_spread")}
+    short = types.where("is_short").withColumns(pooled).select(*own.columns)
+    return cut_lineage(own.where("NOT is_short").unionByName(short).withColumn("score", _score_without_spikes()))
+
+
+def _of_types_with_short_series(hours: DataFrame) -> DataFrame:
+    return look_up(hours, hours.where("is_short").select("reading_type").distinct(), ["reading_type"], "left_semi")
+
 
-    weights = fit_ridge(hours, SERIES, list(features), target="score")
-    expected_value = F.col("usual") + F.col("spread") * ridge_prediction(list(features))
-    return look_up(hours, weights, SERIES).select(
-        *SERIES, "hour", "hours", "centre", "solo_spread", expected_value.alias("expected_value")
+def _with_context(hours: DataFrame, features: int) -> tuple[DataFrame, list[str]]:
+    """Add the scores of the sensor's other types in the same hour, and give the names of those columns."""
+    commonest = hours.groupBy("reading_type").count().orderBy(F.desc("count"), "reading_type").limit(features - 1)
+    types = F.lit([reading_type for reading_type, _ in commonest.collect()]).cast("array<string>")
+    slot = F.array_position(types, F.col("reading_type"))
+    own = {f"context_{number}": F.when(slot == number, F.col("score")).otherwise(0.0) for number in range(features)}
+    by_sensor = hours.groupBy("sensor_id", "hour").agg(*(F.sum(score).alias(name) for name, score in own.items()))
+    others = {name: F.col(name) - score for name, score in own.items()}
+    return cut_lineage(hours.join(by_sensor, ["sensor_id", "hour"]).withColumns(others)), list(own)
+
+
+def _expected_hours(hours: DataFrame, features: int) -> DataFrame:
+    hours, names = _with_context(hours, features)
+
+    def predicted(rows: DataFrame, keys: list[str]) -> DataFrame:
+        fitted = look_up(rows, fit_ridge(rows, keys, names, target="score"), keys)
+        return fitted.withColumn("prediction", ridge_prediction(names))
+
+    pool = _of_types_with_short_series(hours)
+    short = (
+        split_groups(predicted(pool, ["reading_type"]), ["reading_type"], sized_by=pool)
+        .with_median("residual", F.abs(F.col("score") - F.col("prediction")))
+        .rows()
+        .where("is_short")
+        .withColumn("pooled_typical", F.col("spread") * F.col("residual"))
     )
+    judged = predicted(hours.where("NOT is_short"), list(SERIES)).unionByName(short, allowMissingColumns=True)
+    judged = judged.withColumn("expected_value", F.col("usual") + F.col("spread") * F.col("prediction"))
+    return judged.select(*SERIES, "hour", "centre", "solo_spread", "pooled_typical", "expected_value")

@@ -189,6 +189,16 @@ def test_a_reading_that_ignores_the_weather_is_odd_only_in_context(spark):
     assert not scores.is_contextual_anomaly[scores.timestamp == at(200)].any()
 
 
+def test_a_short_series_is_judged_by_its_type_whatever_the_types_are_called(spark):
+    rows = fleet(spark, lambda hour: 0.0).replace({"temperature": "leaf_heat", "humidity": "leaf_wetness"})
+    is_brief = (F.col("sensor_id") == "s0") & F.col("timestamp").between(str(at(80)), str(at(83)))
+    error = F.when((F.col("timestamp") == str(at(81))) & (F.col("reading_type") == "leaf_heat"), 30).otherwise(0)
+    newcomer = rows.where(is_brief).withColumns({"sensor_id": F.lit("new"), "value": F.col("value") + error})
+    scored = score_in_context(rows.union(newcomer)).where("sensor_id = 'new' AND reading_type = 'leaf_heat'")
+    first, faulty, *later = column_of(scored, "context_score", "timestamp")
+    assert 0 < min(first, *later) and faulty > 5 * max(first, *later)
+
+
 def test_unsupervised_findings_fall_on_days_that_technicians_judged_faulty(spark, archive):
     verdicts = pd.read_parquet(f"{archive}/sensor_inspections.parquet").dropna(subset="faulty")
     anomalies = models.contextual_anomaly_scores(spark, archive).where("is_contextual_anomaly")
