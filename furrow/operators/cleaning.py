@@ -1,20 +1,21 @@
 """Cleaning: drop repeated and incomplete rows, then replace outliers by the median.
 
 Statistics pool all sensors of one reading type within one batch. A table without a `batch_id` column is a single
-batch, so dropping that column cleans the whole history at once.
+batch, so dropping that column cleans the whole history at once. Extra columns are kept as `carrying_extras` describes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import is_finite
+from furrow.operators.extras import carrying_extras
 from furrow.operators.selection import (
     drop_batches_with_invalid_times,
     drop_incomplete,
     with_parsed_time,
     without_nan,
 )
-from furrow.scaling.groups import Groups, split_groups
+from furrow.scaling.groups import GroupCensus, bracketed_medians, median_bracket, split_groups
 from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import as_scratch_table, cut_lineage
 from furrow.schema import BATCH
@@ -33,12 +34,20 @@ def deduplicate(rows: DataFrame) -> DataFrame:
 
 
 def _moments() -> dict[str, Column]:
-    return {"_count": F.count("*"), "_mean": F.avg("value"), "_stddev": F.stddev_pop("value")}
+    figures = {"_count": F.count, "_mean": F.avg, "_stddev": F.stddev_pop, "_least": F.min, "_greatest": F.max}
+    return {name: aggregate("value") for name, aggregate in figures.items()}
 
 
-def _zscore() -> Column:
+def _settled(moments: DataFrame) -> DataFrame:
+    """Give equal values their exact mean and a deviation of 0. Merging partial aggregates leaves rounding errors."""
+    is_constant = F.col("_least") == F.col("_greatest")
+    mean = F.when(is_constant, F.col("_least")).otherwise(F.col("_mean"))
+    return moments.withColumns({"_mean": mean, "_stddev": F.when(is_constant, 0.0).otherwise(F.col("_stddev"))})
+
+
+def _zscore(value: str = "value") -> Column:
     stddev = F.col("_stddev")
-    return F.when((stddev > 0) & is_finite(stddev), F.abs(F.col("value") - F.col("_mean")) / stddev).otherwise(0.0)
+    return F.when((stddev > 0) & is_finite(stddev), F.abs(F.col(value) - F.col("_mean")) / stddev).otherwise(0.0)
 
 
 def can_hold_outliers(count: Column | float, threshold: float) -> Column | bool:
@@ -46,14 +55,34 @@ def can_hold_outliers(count: Column | float, threshold: float) -> Column | bool:
     return count - 1 > threshold**2
 
 
-def _is_outlier(threshold: float) -> Column:
-    return can_hold_outliers(F.col("_count"), threshold) & (_zscore() > threshold)
+def _is_outlier(threshold: float, value: str = "value") -> Column:
+    return can_hold_outliers(F.col("_count"), threshold) & (_zscore(value) > threshold)
+
 
+def _group_keys(rows: DataFrame) -> list[str]:
+    return [*batch_keys(rows), "reading_type"]
 
-def _groups_with_moments(rows: DataFrame) -> Groups:
-    keys = [*batch_keys(rows), "reading_type"]
-    groups = split_groups(without_nan(drop_incomplete(rows)), keys, sized_by=rows)
-    return groups.distinct().with_aggregates(_moments())
+
+def _with_statistics(rows: DataFrame, needs_median: Column | None = None) -> DataFrame:
+    """The distinct, complete rows with their group's `_moments`, and its `_median` wherever it `needs_median`.
+
+    The input is read twice: its keys for the census, then its rows. If every group fits a task, one shuffle serves all
+    windows. Otherwise the rows are stored once, and the statistics are partial aggregates of their `value` column.
+    """
+    keys, readings = _group_keys(rows), without_nan(drop_incomplete(rows))
+    census = GroupCensus.take(rows, keys)
+    if not census.has_large_groups:
+        groups = census.split(readings).distinct().with_aggregates(_moments())
+        return _settled((groups if needs_median is None else groups.with_median("_median", F.col("value"))).rows())
+
+    readings = as_scratch_table(readings.distinct())
+    aggregates = _moments() | ({} if needs_median is None else {"_bracket": median_bracket(F.col("value"))})
+    figures = _settled(readings.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items())))
+    if needs_median is not None:
+        figures = cut_lineage(figures)
+        medians = bracketed_medians(readings, figures.where(needs_median), keys, "_median", F.col("value"))
+        figures = figures.drop("_bracket").join(medians.drop("count"), keys, "left")
+    return look_up(readings, figures, keys)
 
 
 def score_readings(rows: DataFrame) -> DataFrame:
@@ -61,7 +90,11 @@ def score_readings(rows: DataFrame) -> DataFrame:
 
     The score is 0 where the deviation is zero or not finite.
     """
-    return _groups_with_moments(rows).rows().withColumn("zscore", _zscore()).drop(*_moments())
+
+    def scored(plain: DataFrame) -> DataFrame:
+        return _with_statistics(plain).withColumn("zscore", _zscore()).drop(*_moments())
+
+    return carrying_extras(rows, scored)
 
 
 def flag_outliers(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
@@ -69,9 +102,14 @@ def flag_outliers(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> Data
 
     An outlier scores strictly above `threshold`. It is corrected to the exact median, outliers included.
     """
-    flagged = _groups_with_moments(rows).with_median("_median", F.col("value")).rows()
+    return carrying_extras(rows, lambda plain: _flagged(plain, threshold))
+
+
+def _flagged(rows: DataFrame, threshold: float) -> DataFrame:
+    has_outliers = _is_outlier(threshold, "_least") | _is_outlier(threshold, "_greatest")
     return (
-        flagged.withColumn("is_outlier", _is_outlier(threshold))
+        _with_statistics(rows, needs_median=has_outliers)
+        .withColumn("is_outlier", _is_outlier(threshold))
         .withColumn("corrected_value", F.when(F.col("is_outlier"), F.col("_median")).otherwise(F.col("value")))
         .drop("_median", *_moments())
     )
@@ -82,7 +120,11 @@ def clean(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
 
     There is one pass and no rescoring. Times are not parsed, so two spellings of one instant both stay.
     """
-    return flag_outliers(rows, threshold).withColumn("value", F.col("corrected_value")).drop("corrected_value")
+
+    def corrected(plain: DataFrame) -> DataFrame:
+        return _flagged(plain, threshold).withColumn("value", F.col("corrected_value")).drop("corrected_value")
+
+    return carrying_extras(rows, corrected)
 
 
 def clean_valid_batches(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
@@ -97,27 +139,29 @@ def clean_with_approximate_median(
 
     The flags are exact, and the median's rank is off by about 1 / `accuracy` at most. Adds `original_value`.
     """
-    keys = [*batch_keys(rows), "reading_type"]
-    readings = as_scratch_table(deduplicate(drop_incomplete(rows).where(is_finite("value"))))
-    statistics = {**_moments(), "_median": F.percentile_approx("value", 0.5, accuracy)}
-    per_type = readings.groupBy(*keys).agg(*(column.alias(name) for name, column in statistics.items()))
-    return (
-        look_up(readings, per_type, keys)
-        .withColumns({"original_value": F.col("value"), "is_outlier": _is_outlier(threshold)})
-        .drop("value")
-        .withColumn("value", F.when(F.col("is_outlier"), F.col("_median")).otherwise(F.col("original_value")))
-        .drop(*statistics)
-    )
+    keys, statistics = _group_keys(rows), {**_moments(), "_median": F.percentile_approx("value", 0.5, accuracy)}
+
+    def corrected(plain: DataFrame) -> DataFrame:
+        readings = as_scratch_table(deduplicate(drop_incomplete(plain).where(is_finite("value"))))
+        per_type = readings.groupBy(*keys).agg(*(column.alias(name) for name, column in statistics.items()))
+        return (
+            look_up(readings, _settled(per_type), keys)
+            .withColumns({"original_value": F.col("value"), "is_outlier": _is_outlier(threshold)})
+            .drop("value")
+            .withColumn("value", F.when(F.col("is_outlier"), F.col("_median")).otherwise(F.col("original_value")))
+            .drop(*statistics)
+        )
+
+    return carrying_extras(rows, corrected)
 
 
 def cleaning_statistics(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Per batch and type, the figures that `clean` acts on. They are null for a group with an infinite value."""
-    groups = _groups_with_moments(rows).with_median("_median", F.col("value"))
     all_finite = F.bool_and(is_finite("value"))
     figures = {"mean_value": "_mean", "stddev_value": "_stddev", "median_value": "_median"}
     return (
-        groups.rows()
-        .groupBy(*groups.keys)
+        carrying_extras(rows, lambda plain: _with_statistics(plain, needs_median=F.lit(True)))
+        .groupBy(*_group_keys(rows))
         .agg(
             F.count("*").alias("reading_count"),
             *(F.when(all_finite, F.max(column)).alias(name) for name, column in figures.items()),
@@ -131,11 +175,9 @@ def mean_drift(rows: DataFrame) -> DataFrame:
 
     Outlier scores look inside one file, so they cannot see a file that is shifted as a whole.
     """
-    means = (
-        deduplicate(drop_incomplete(rows).where(is_finite("value")))
-        .groupBy(BATCH, "reading_type")
-        .agg(F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("stddev_value"))
-    )
+    groups = deduplicate(drop_incomplete(rows).where(is_finite("value"))).groupBy(BATCH, "reading_type")
+    moments = _settled(groups.agg(*(column.alias(name) for name, column in _moments().items())))
+    means = moments.withColumnsRenamed({"_mean": "mean_value", "_stddev": "stddev_value"})
     figures = F.struct(BATCH, "mean_value", "stddev_value")
     paired = (
         split_groups(cut_lineage(means), ["reading_type"])

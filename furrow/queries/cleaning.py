@@ -136,7 +136,8 @@ def batch_mean_drift(spark: SparkSession, archive: str) -> DataFrame:
 
 BATCH_MEAN_DRIFT_SQL = f"""{WITH_RAW},
 means AS (
-    SELECT batch_id, reading_type, avg(value) AS mean_value, stddev_pop(value) AS sigma
+    SELECT batch_id, reading_type, avg(value) AS mean_value,
+        if(count(DISTINCT value) = 1, 0, stddev_pop(value)) AS sigma
     FROM kept WHERE isfinite(value) GROUP BY ALL
 )
 SELECT batch_id, reading_type, mean_value, lag(batch_id) OVER earlier AS previous_batch_id,

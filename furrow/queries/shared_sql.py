@@ -47,7 +47,7 @@ def stages(table: str, prefix: str = "") -> str:
 {prefix}kept AS (SELECT DISTINCT * FROM {prefix}parsed WHERE is_complete),
 {prefix}figures AS (
     SELECT batch_id, reading_type, count(*) AS n, bool_and(isfinite(value)) AS all_finite, avg(value) AS mean,
-        stddev_pop(value) FILTER (isfinite(value)) AS sigma, median(value) AS middle
+        if(count(DISTINCT value) = 1, 0, stddev_pop(value) FILTER (isfinite(value))) AS sigma, median(value) AS middle
     FROM {prefix}kept GROUP BY batch_id, reading_type
 ),
 {prefix}scored AS (

@@ -46,7 +46,7 @@ class GroupCensus:
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> GroupCensus:
         """Count the groups of `rows` now."""
         limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+        large = cut_lineage(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
         return cls(tuple(keys), None if large.isEmpty() else broadcast_if_small(large))
 
     @property
@@ -136,27 +136,8 @@ class Groups:
         return medians if self.large is None else medians.unionByName(self._large_medians(name, number))
 
     def _large_medians(self, name: str, number: Column) -> DataFrame:
-        """Count the copies of each number, then find the one or two numbers at which the running count passes half.
-
-        Moving numbers towards the median does not change it, so all that lie outside a narrow bracket are counted as
-        its bounds. That leaves about one percent of them to be shuffled and ranked.
-        """
-        numbers = self.large.select(*self.keys, number.alias("_number")).where("_number IS NOT NULL")
-        brackets = numbers.groupBy(*self.keys).agg(
-            F.percentile_approx("_number", _BRACKET, _BRACKET_ACCURACY).alias("_bracket")
-        )
-        bracketed = F.expr("least(greatest(_number, _bracket[0]), _bracket[1])")
-        tally = look_up(numbers, brackets, self.keys).groupBy(*self.keys, bracketed.alias("_number")).count()
-        ranked = (
-            split_groups(cut_lineage(tally), self.keys)
-            .with_aggregates({"_total": F.sum("count")})
-            .ordered_by("_number")
-            .with_running({"_through": running_sum(F.col("count"))})
-            .rows()
-        )
-        middle = ranked.where("2 * _through >= _total AND 2 * (_through - count) <= _total")
-        median = _midpoint(F.min("_number"), F.max("_number"))
-        return middle.groupBy(*self.keys).agg(median.alias(name), F.max("_total").alias("count"))
+        brackets = self.large.groupBy(*self.keys).agg(median_bracket(number).alias("_bracket"))
+        return bracketed_medians(self.large, brackets, self.keys, name, number)
 
     def ordered_by(self, *order: str) -> OrderedGroups:
         """Order each group, nulls first. Rows that tie on all of `order` stay in one slice."""
@@ -169,6 +150,36 @@ class Groups:
         return OrderedGroups(self.keys, order, self.small, sliced)
 
 
+def median_bracket(number: Column) -> Column:
+    """An aggregate that gives two numbers close together which enclose the median."""
+    return F.percentile_approx(number, _BRACKET, _BRACKET_ACCURACY)
+
+
+def bracketed_medians(
+    rows: DataFrame, brackets: DataFrame, keys: Sequence[str], name: str, number: Column
+) -> DataFrame:
+    """The exact median and the `count` of numbers of each group that has its `median_bracket` in `_bracket`.
+
+    Counts the copies of each number, and finds the one or two at which the running count passes half. Moving numbers
+    towards the median does not change it, so all outside the bracket are counted as its bounds. That leaves about one
+    percent of them to be shuffled and ranked.
+    """
+    numbers = rows.select(*keys, number.alias("_number")).where("_number IS NOT NULL")
+    bracketed = F.expr("least(greatest(_number, _bracket[0]), _bracket[1])")
+    numbers = look_up(numbers, brackets.select(*keys, "_bracket"), keys, "inner")
+    tally = numbers.groupBy(*keys, bracketed.alias("_number")).count()
+    ranked = (
+        split_groups(cut_lineage(tally), keys)
+        .with_aggregates({"_total": F.sum("count")})
+        .ordered_by("_number")
+        .with_running({"_through": running_sum(F.col("count"))})
+        .rows()
+    )
+    middle = ranked.where("2 * _through >= _total AND 2 * (_through - count) <= _total")
+    median = _midpoint(F.min("_number"), F.max("_number"))
+    return middle.groupBy(*keys).agg(median.alias(name), F.max("_total").alias("count"))
+
+
 def _midpoint(lower: Column, upper: Column) -> Column:
     return lower / 2 + upper / 2
 

@@ -24,10 +24,13 @@ CRITICAL_COLUMNS = ("sensor_id", "timestamp", "reading_type", "value")
 MEASURE_COLUMNS = ("value", "battery_level")
 
 # Side columns that keep what a file delivered in a type other than that of READING_SCHEMA.
-NATIVE_TIME = "timestamp_native"
-TEXT_MEASURES = {"value": "value_text", "battery_level": "battery_level_text"}
+NATIVE_TIME = "_timestamp_as_delivered"
+TEXT_MEASURES = {"value": "_value_as_delivered", "battery_level": "_battery_level_as_delivered"}
 
 # The side column in which the published copy keeps a sensor id that is too long to be a folder name.
 LONG_SENSOR_ID = "sensor_id_in_full"
 
+# The readers rename a delivered column that has one of these names, so that it is never taken for a side column.
+SIDE_COLUMNS = (NATIVE_TIME, *TEXT_MEASURES.values(), LONG_SENSOR_ID)
+
 MAIN_TYPES = ("temperature", "humidity", "soil_moisture", "light_intensity")

@@ -1,10 +1,21 @@
 import math
 
 import pytest
-
-from furrow.operators.cleaning import clean, clean_valid_batches, deduplicate, score_readings
+from pyspark.sql import functions as F
+
+from furrow.operators.cleaning import (
+    clean,
+    clean_valid_batches,
+    clean_with_approximate_median,
+    cleaning_statistics,
+    deduplicate,
+    mean_drift,
+    score_readings,
+)
 from furrow.operators.clipping import sigma_clip
 from furrow.operators.selection import drop_incomplete
+from furrow.scaling.groups import GROUP_ROWS_SETTING
+from furrow.session import session_settings
 from tests.builders import column_of, frame, hourly, reading, rows_of
 
 
@@ -32,6 +43,36 @@ def test_groups_without_a_finite_spread_score_zero(spark, either_route):
     assert set(column_of(score_readings(frame(spark, rows)), "zscore")) == {0.0}
 
 
+def test_equal_values_have_no_spread_however_many_tasks_add_them_up(spark):
+    group = F.floor(F.col("id") / 1_000)
+    rows = spark.range(80_000, numPartitions=7).select(
+        (group % 2).cast("string").alias("batch_id"),
+        F.col("id").cast("string").alias("sensor_id"),
+        F.lit("2025-06-05 10:00:00").alias("timestamp"),
+        F.floor(group / 2).cast("string").alias("reading_type"),
+        F.round(20.1 + 0.3 * F.floor(group / 2), 1).alias("value"),
+    )
+    with session_settings(spark, {GROUP_ROWS_SETTING: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(cleaning_statistics(rows), "stddev_value", "outlier_count") == [(0, 0)] * 80
+        assert score_readings(rows).where("zscore <> 0").isEmpty()
+        assert clean(rows).where("is_outlier").isEmpty()
+        assert clean_with_approximate_median(rows).where("is_outlier").isEmpty()
+        assert column_of(mean_drift(rows), "shift") == [None] * 80
+
+
+def test_cleaning_reads_its_input_twice_whatever_the_size_of_its_groups(spark, either_route):
+    rows = frame(spark, hourly([*range(1, 12), 1000]) + [reading(reading_type="rare")])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert len(clean(rows.mapInArrow(counted, rows.schema)).collect()) == 13
+    assert reads.value == 2 * 13
+
+
 def test_outliers_use_the_population_deviation_and_the_median_of_all_values(spark, either_route):
     groups = {
         "only the population deviation catches it": [*range(1, 12), 35],
