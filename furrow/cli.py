@@ -23,13 +23,12 @@ from furrow.profiles import PROFILES
 from furrow.queries.catalog import all_queries
 from furrow.session import build_session
 from furrow.sinks.stages import snappy_writer
-from furrow.sources.batches import read_batches, read_stage
-from furrow.sources.delivery import Delivery
+from furrow.sources.batches import Stage, read_batches, read_stage
 from furrow.sources.uploads import read_uploads
 from furrow.streaming.aggregates import DailyAverages, QualityCounters, SlidingAverages
 from furrow.streaming.filters import DistinctReadings, RangeAlerts
-from furrow.streaming.job import read_reading_stream
 from furrow.streaming.series import LatestReadings, ReportingSessions
+from furrow.streaming.source import read_reading_stream
 from furrow.streaming.stages import IngestStream, TransformStream
 
 _STREAM_JOBS = {
@@ -69,18 +68,18 @@ def _enrichment(args: argparse.Namespace) -> Enrichment:
     return Enrichment(PROFILES[args.profile], frame, args.source_zone, args.iso_offset)
 
 
-def _stage(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+def _stage(spark: SparkSession, args: argparse.Namespace) -> Stage:
     return read_stage(spark, args.stage or args.warehouse.transformed)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = RunOptions(args.reader, _enrichment(args), Anchor(args.anchor), args.transform_all)
+    options = RunOptions(args.reader, _enrichment(args), Anchor(args.anchor), args.transform_all, args.thorough)
     run(spark, args.folder, args.warehouse, options, args.stop_after)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     import_mark(spark, args.warehouse, args.import_mark)
-    ingest(spark, args.folder, args.warehouse, args.reader, args.max_files)
+    ingest(spark, args.folder, args.warehouse, args.reader, args.through)
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +96,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _STREAM_JOBS[args.job](args.output)
-    readings = read_reading_stream(spark, args.folder, skip_unreadable=args.skip_unreadable)
+    rejects_folder = f"{args.output}/rejects" if args.skip_unreadable else None
+    readings = read_reading_stream(spark, args.folder, rejects_folder=rejects_folder)
     for query in job.start(readings, args.every):
         query.awaitTermination()
 
@@ -154,9 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("run", _run, "ingest, transform, validate and publish", source, store, profile, enriching, gaps)
     whole.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step to run")
     whole.add_argument("--transform-all", action="store_true", help="also redo the files at or below the mark")
+    whole.add_argument("--thorough", action="store_true", help="decode every stored file to find silent damage")
 
     ingesting = command("ingest", _ingest, "store the complete rows of the files above the mark", source, store)
-    ingesting.add_argument("--max-files", type=int, help="leave any further files to later runs")
+    ingesting.add_argument("--through", help="leave the files above this batch id to later runs")
     ingesting.add_argument("--import-mark", help="the last batch id that an earlier system accepted")
 
     command("transform", _transform, "clean and enrich every file of a folder", source, store, profile, enriching)

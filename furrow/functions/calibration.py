@@ -9,10 +9,10 @@ from furrow.profiles import Profile, TypeProfile
 
 def profile_setting(profile: Profile, field: str) -> Column:
     """One field of `TypeProfile` for each row's reading type."""
-    setting = F.lit(getattr(TypeProfile(), field))
+    setting = F.when(F.lit(False), None)
     for reading_type, entry in profile.items():
-        setting = F.when(F.col("reading_type") == reading_type, getattr(entry, field)).otherwise(setting)
-    return setting.cast("double")
+        setting = setting.when(F.col("reading_type") == reading_type, getattr(entry, field))
+    return setting.otherwise(getattr(TypeProfile(), field)).cast("double")
 
 
 def calibrated(profile: Profile, value: str = "value") -> Column:

@@ -1,5 +1,6 @@
 """Enrichment: UTC times, daily and rolling averages and calibrated values for cleaned readings."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -11,11 +12,14 @@ from pyspark.sql.types import AtomicType
 from furrow.functions.calibration import calibrated
 from furrow.functions.times import iso_text, parse_time
 from furrow.operators.cleaning import batch_keys
+from furrow.operators.extras import carrying_extras
 from furrow.operators.rolling import ROLLING_READINGS, average_last_period, average_last_readings
-from furrow.operators.selection import with_valid_time
+from furrow.operators.selection import with_parsed_time, with_valid_time
 from furrow.profiles import DEFAULT_PROFILE, Profile
-from furrow.scaling.groups import GroupCensus, split_groups
+from furrow.scaling.groups import GroupCensus, Groups, split_groups
+from furrow.scaling.scratch import cut_lineage
 from furrow.schema import NATIVE_TIME, SERIES
+from furrow.session import wide_partitions
 
 # Consumers know the column by this name, although its default frame is seven readings, not seven days.
 ROLLING_AVERAGE = "7d_rolling_avg"
@@ -42,6 +46,13 @@ class Enrichment:
     source_zone: str = "UTC"
     iso_offset: timedelta = timedelta(0)
 
+    @property
+    def digest(self) -> str:
+        """A short text that differs whenever the options would enrich a reading differently."""
+        factors = sorted((name, float(entry.multiplier), float(entry.offset)) for name, entry in self.profile.items())
+        settings = (factors, self.rolling_frame, self.source_zone, self.iso_offset)
+        return hashlib.blake2b(repr(settings).encode(), digest_size=8).hexdigest()
+
 
 DEFAULT_ENRICHMENT = Enrichment()
 
@@ -58,33 +69,49 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.when(time.is_valid, time.written_date))
 
 
-def enrich(cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT) -> DataFrame:
+def enrich(
+    cleaned: DataFrame, options: Enrichment = DEFAULT_ENRICHMENT, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Parse `timestamp` and add `date`, `daily_avg_value`, `7d_rolling_avg`, `normalized_value` and `timestamp_iso`.
 
     Both averages use the uncalibrated values of one series within one batch, and share one shuffle. Rows with an
-    invalid time are left out.
+    invalid time are left out. Extra columns are kept as `carrying_extras` describes. See `split_groups` for `sized_by`.
     """
-    return enrich_parsed(with_valid_time(cleaned, zone=options.source_zone), options, sized_by=cleaned)
+    census = _sensor_census(cleaned if sized_by is None else sized_by)
 
+    def step(rows: DataFrame) -> DataFrame:
+        return _enriched(census.split(with_valid_time(rows, zone=options.source_zone)), options)
 
-def enrich_parsed(
-    readings: DataFrame, options: Enrichment, sized_by: DataFrame, in_sensor_order: bool = False
-) -> DataFrame:
-    """`enrich` for readings that have their instant and date. See `split_groups` for `sized_by`.
+    return carrying_extras(cleaned, step, uses=["is_outlier"])
 
-    With `in_sensor_order`, each task gets a range of batches and sensors, so the result can be stored in order
-    without another shuffle.
+
+def enrich_in_order(cleaned: DataFrame, options: Enrichment) -> DataFrame:
+    """`enrich` for rows whose times are all valid, with each partition holding a range of batch, sensor and time.
+
+    Ordinarily the windows' own shuffle does that. A sensor too large for one task calls for another one at the end.
     """
-    series = (
-        GroupCensus.take(sized_by, [*batch_keys(readings), "sensor_id"])
-        .split(readings, in_key_order=in_sensor_order)
-        .subdivide("reading_type")
-        .with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
-    )
+    census = _sensor_census(cleaned)
+
+    def step(rows: DataFrame) -> DataFrame:
+        readings = with_parsed_time(rows, options.source_zone)
+        if not census.has_large_groups:
+            return _enriched(census.split(readings, in_key_order=True), options)
+        enriched = cut_lineage(_enriched(census.split(readings), options))
+        return enriched.repartitionByRange(wide_partitions(rows.sparkSession), *census.keys, "timestamp", "value")
+
+    return carrying_extras(cleaned, step, uses=["is_outlier"])
+
+
+def _sensor_census(cleaned: DataFrame) -> GroupCensus:
+    return GroupCensus.take(cleaned, [*batch_keys(cleaned), "sensor_id"])
+
+
+def _enriched(sensors: Groups, options: Enrichment) -> DataFrame:
+    series = sensors.subdivide("reading_type").with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
     if isinstance(options.rolling_frame, timedelta):
         averaged = average_last_period(series, options.rolling_frame)
     else:
-        averaged = average_last_readings(series, _row_order(readings, series.keys), options.rolling_frame)
+        averaged = average_last_readings(series, _row_order(sensors.small, series.keys), options.rolling_frame)
     return (
         averaged.withColumn(ROLLING_AVERAGE, F.col("rolling_avg"))
         .drop("rolling_avg", "frame_rows")

@@ -43,11 +43,11 @@ def ingest(
     folder: str,
     warehouse: Warehouse,
     reader: Reader = read_batches,
-    max_files: int | None = None,
+    through: str | None = None,
     run: int | None = None,
 ) -> IngestResult:
-    """Store the files above the mark and advance it. `max_files` leaves the rest of a backlog to later runs."""
-    result = store_new_files(spark, folder, warehouse, reader, max_files)
+    """Store the files above the mark and advance it. Any above the batch id `through` are left to later runs."""
+    result = store_new_files(spark, folder, warehouse, reader, through)
     warehouse.ingest_ledger.record_run(result.outcomes.withColumn("mark", F.lit(result.mark).cast("string")), run)
     logger.info(
         "Ingest processed %d file(s) with %d records and skipped %d; the mark is %s",
@@ -60,11 +60,12 @@ def ingest(
 
 
 def store_new_files(
-    spark: SparkSession, folder: str, warehouse: Warehouse, reader: Reader = read_batches, max_files: int | None = None
+    spark: SparkSession, folder: str, warehouse: Warehouse, reader: Reader = read_batches, through: str | None = None
 ) -> IngestResult:
     """The first half of `ingest`: write the files above the mark, but record nothing."""
     mark = current_mark(spark, warehouse)
-    delivery = reader(spark, list_batches(spark, folder, above=mark)[:max_files], READING_COLUMNS)
+    batches = list_batches(spark, folder, above=mark)
+    delivery = reader(batches if through is None else batches.where(F.col(BATCH) <= through), READING_COLUMNS)
     complete = drop_incomplete(delivery.rows)
     write_batches(complete, warehouse.ingested)
 

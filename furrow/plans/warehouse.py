@@ -31,6 +31,11 @@ class Warehouse:
         """The findings of the quality report as a Parquet table."""
         return f"{self.root}/quality_findings"
 
+    @property
+    def summaries(self) -> str:
+        """Quality counts per series and day, from which the report is made without reading any reading twice."""
+        return f"{self.root}/quality_summaries"
+
     @property
     def report(self) -> str:
         """The folder of the quality report's CSV."""
@@ -57,5 +62,10 @@ class Warehouse:
 
     @property
     def transform_ledger(self) -> Ledger:
-        """What the transform job did with each batch."""
-        return Ledger(f"{self.root}/transform_ledger", "raw_rows long, cleaned_rows long")
+        """What the transform job did with each batch, and a digest of the settings that it used."""
+        return Ledger(f"{self.root}/transform_ledger", "raw_rows long, cleaned_rows long, settings string")
+
+    @property
+    def load_ledger(self) -> Ledger:
+        """Which batches the publish job loaded or skipped when it ran on its own."""
+        return Ledger(f"{self.root}/load_ledger", "records long")

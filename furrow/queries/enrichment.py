@@ -12,14 +12,14 @@ from furrow.operators.cleaning import clean, clean_valid_batches
 from furrow.operators.enrichment import (
     Enrichment,
     daily_average,
-    enrich_parsed,
+    enrich,
     with_date,
     with_utc_time,
     with_whole_day_average,
 )
 from furrow.operators.resampling import fill_gaps, pivot_hourly, smooth_hourly
 from furrow.operators.rolling import rolling_average
-from furrow.operators.selection import drop_incomplete, with_valid_time
+from furrow.operators.selection import drop_incomplete
 from furrow.profiles import EXTENDED_PROFILE
 from furrow.queries.shared_sql import CALIBRATED, WITH_ONE_BATCH, WITH_RAW
 from furrow.schema import BATCH, SERIES
@@ -144,7 +144,7 @@ def transform_whole_history(spark: SparkSession, archive: str) -> DataFrame:
     """
     rows = read_readings(spark, archive).drop(BATCH)
     options = Enrichment(EXTENDED_PROFILE, rolling_frame=timedelta(days=7), iso_offset=LOCAL_OFFSET)
-    return enrich_parsed(with_valid_time(clean(rows)), options, sized_by=rows)
+    return enrich(clean(rows), options, sized_by=rows)
 
 
 TRANSFORM_WHOLE_HISTORY_SQL = f"""{WITH_ONE_BATCH}

@@ -48,8 +48,13 @@ def ingest_resume_after_stop(spark: SparkSession, archive: str) -> DataFrame:
     Gives, per file, the run that accepted it, how often it was skipped, and its rows in the store.
     """
     folder, warehouse = raw_folder(spark, archive), new_warehouse(spark)
-    ingest(spark, folder, warehouse, max_files=len(list_batches(spark, folder)) // 2, run=1)
-    store_new_files(spark, folder, warehouse, max_files=1)
+    batch_ids = list_batches(spark, folder).select(BATCH).orderBy(BATCH)
+    half = batch_ids.count() // 2
+    around_the_stop = [row[BATCH] for row in batch_ids.offset(max(half - 1, 0)).limit(2).collect()]
+    if half:
+        ingest(spark, folder, warehouse, through=around_the_stop[0], run=1)
+    if around_the_stop:
+        store_new_files(spark, folder, warehouse, through=around_the_stop[-1])
     ingest(spark, folder, warehouse, run=2)
     ingest(spark, folder, warehouse, run=3)
 

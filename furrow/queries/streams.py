@@ -12,11 +12,12 @@ from furrow.queries.shared_sql import VALUE_OUT_OF_RANGE, WITH_RAW
 from furrow.scaling.scratch import scratch_path
 from furrow.schema import BATCH, SERIES
 from furrow.sources.replay import restore_batches, two_waves
-from furrow.sources.tables import read_readings, read_table
+from furrow.sources.tables import read_readings, table_path
 from furrow.streaming.aggregates import DailyAverages, OnTimeHourlyMeans, QualityCounters, SlidingAverages
 from furrow.streaming.filters import DistinctReadings, RangeAlerts
-from furrow.streaming.job import StreamJob, read_reading_stream
+from furrow.streaming.job import StreamJob
 from furrow.streaming.series import LatestReadings, ReportingSessions
+from furrow.streaming.source import read_reading_stream
 from furrow.streaming.stages import IngestStream, TransformStream
 
 
@@ -98,7 +99,7 @@ FROM windows GROUP BY ALL
 
 def stream_on_time_hourly_means(spark: SparkSession, archive: str) -> DataFrame:
     """Fleet-wide hourly means of the readings that arrived within two days, and how many came later."""
-    return _replay(spark, archive, OnTimeHourlyMeans, arrivals=read_table(spark, archive, "batch_arrivals"))
+    return _replay(spark, archive, OnTimeHourlyMeans, arrivals=table_path(archive, "batch_arrivals"))
 
 
 STREAM_ON_TIME_HOURLY_MEANS_SQL = f"""{WITH_RAW},

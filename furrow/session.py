@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Creating a folder costs the same however few rows it gets, so even a small write is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
@@ -18,7 +20,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. Without `master`, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("furrow").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left alone, Spark starts one listing task per folder, which for small folders costs far more than the listing.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(listing_tasks, spark.conf.get(listing_tasks, None) or str(wide_partitions(spark)))
+    return spark
 
 
 @contextmanager

@@ -79,5 +79,4 @@ class KeyedTable:
         return self._live(self._stored(rows.sparkSession).where(F.col(_SHARD).isin(shards)))
 
     def _replace_shards(self, rows: DataFrame) -> None:
-        with rebalanced(self._with_shard(rows), _SHARD) as by_shard:
-            replace_partitions(by_shard, self.path, _SHARD)
+        replace_partitions(rebalanced(self._with_shard(rows), _SHARD), self.path, _SHARD)

@@ -1,29 +1,21 @@
 """Parquet datasets: unpartitioned, by batch or by date."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.folder_names import to_folder_value
 from furrow.schema import BATCH
-from furrow.session import session_settings, task_slots
 from furrow.storage import base_name, exists, list_folder
 
 # A finished output may carry a mark of what it was made from. Spark's readers skip names that start like this.
 DONE_MARK_PREFIX = "_made-from-"
 
-# On a local or mounted disk Hadoop puts a checksum file beside every file. Parquet pages carry their own checksums.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def snappy_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Snappy Parquet, whatever codec the session prefers."""
-    return rows.write.format("parquet").options(compression="snappy", **_WITHOUT_CHECKSUM_FILES)
+    return rows.write.format("parquet").option("compression", "snappy")
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -39,21 +31,14 @@ def replace_dataset(rows: DataFrame, path: str) -> None:
     snappy_writer(rows).mode("overwrite").save(path)
 
 
-@contextmanager
-def rebalanced(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """`rows`, shuffled for a write by `key` within the block: small folders share a task and large ones are split.
+def append_dataset(rows: DataFrame, path: str) -> None:
+    """Add rows to an unpartitioned dataset."""
+    snappy_writer(rows).mode("append").save(path)
 
-    Creating a folder costs the same however few rows it gets, so even a small write is shared out. Unless the session
-    says otherwise, a task's share grows with the cluster: a small one needs even tasks, and a large one large files.
-    """
-    spark, share = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        share: spark.conf.get(share, None) or f"{min(2 * task_slots(spark), 256)}m",
-    }
-    with session_settings(spark, settings):
-        yield rows.hint("rebalance", key)
+
+def rebalanced(rows: DataFrame, key: str) -> DataFrame:
+    """`rows`, shuffled for a write by `key`: small folders share a task and large ones are split among several."""
+    return rows.hint("rebalance", key)
 
 
 def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
@@ -81,5 +66,4 @@ def append_batches(rows: DataFrame, path: str) -> None:
 
 def append_by_date(rows: DataFrame, path: str) -> None:
     """Add rows to their `date=` folders."""
-    with rebalanced(rows, "date") as by_date:
-        snappy_writer(by_date).mode("append").partitionBy("date").save(path)
+    snappy_writer(rebalanced(rows, "date")).mode("append").partitionBy("date").save(path)

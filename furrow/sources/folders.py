@@ -30,7 +30,7 @@ def read_folder(spark: SparkSession, folder: str, reader: Reader = read_batches)
 
     `timestamp` is the instant, or null for an invalid time. Extra columns follow the five.
     """
-    delivery = reader(spark, list_batches(spark, folder), READING_COLUMNS)
+    delivery = reader(list_batches(spark, folder), READING_COLUMNS)
     is_numeric = all_of(stored_family(name).isin(*NUMERIC_FAMILIES) for name in MEASURE_COLUMNS)
     reason = (
         F.when(~F.col("is_intact"), "unreadable")

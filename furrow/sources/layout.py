@@ -7,7 +7,6 @@ files. A *layout* then folds the slots into the table's columns.
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,9 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from furrow.functions.columns import nan_to_null
+from furrow.functions.columns import as_text, nan_to_null, unused_name
 from furrow.functions.times import floor_div, from_epoch, zoned_to_instant
-from furrow.schema import BATCH, MEASURE_COLUMNS, NATIVE_TIME, READING_COLUMNS, READING_SCHEMA, TEXT_MEASURES
+from furrow.schema import (
+    BATCH,
+    MEASURE_COLUMNS,
+    NATIVE_TIME,
+    READING_COLUMNS,
+    READING_SCHEMA,
+    SIDE_COLUMNS,
+    TEXT_MEASURES,
+)
 
 # "number" covers the numeric types that are neither integers nor 32- or 64-bit floats.
 NUMERIC_FAMILIES = ("real", "integer", "number")
@@ -91,6 +98,11 @@ def assign_slots(columns: Iterable[StoredColumn]) -> dict[StoredColumn, str]:
     return {column: f"slot_{position}" for position, column in enumerate(dict.fromkeys(columns))}
 
 
+def slot_schema(slots: Mapping[StoredColumn, str]) -> T.StructType:
+    """The slots as the fields of a table."""
+    return T.StructType([T.StructField(slot, column.field.dataType) for column, slot in slots.items()])
+
+
 class _Source(NamedTuple):
     """One of the slots that feed the output column `target`."""
 
@@ -103,18 +115,29 @@ Layout = Callable[[Mapping[StoredColumn, str]], list[Column]]
 
 
 def by_name(slots: Mapping[StoredColumn, str]) -> list[Column]:
-    """The layout that keeps the files' own columns. Where files disagree, numbers widen and the rest become text."""
+    """The layout that keeps the files' own columns. Where files disagree, numbers widen and the rest become text.
+
+    A whole or decimal number that widening rounds is also kept as text, in a column named `_exact_` plus its own name.
+    """
     return _fold(_decoded(column, slot) for column, slot in slots.items())
 
 
 def as_readings(slots: Mapping[StoredColumn, str]) -> list[Column]:
     """The layout of `READING_SCHEMA`, followed by any extra columns.
 
-    Nothing is lost on the way: a native timestamp is spelled out and also kept in `timestamp_native`, and a measure
-    that is not numeric goes to `value_text` or `battery_level_text`.
+    Nothing is lost on the way: a native timestamp is spelled out and also kept in a side column, and so is a measure
+    that is not numeric. Extra columns are folded as in `by_name`.
     """
-    blanks = [_Source(field.name, F.lit(None), field.dataType) for field in READING_SCHEMA]
-    return _fold([*blanks, *(source for column, slot in slots.items() for source in _reading_sources(column, slot))])
+    return _fold([*_blanks(), *(source for column, slot in slots.items() for source in _reading_sources(column, slot))])
+
+
+def as_stored_readings(slots: Mapping[StoredColumn, str]) -> list[Column]:
+    """The layout for batches that were stored from `as_readings`, and whose side columns are therefore genuine."""
+    return _fold([*_blanks(), *(_decoded(column, slot) for column, slot in slots.items())])
+
+
+def _blanks() -> list[_Source]:
+    return [_Source(field.name, F.lit(None), field.dataType) for field in READING_SCHEMA]
 
 
 def _is_nanoseconds(column: StoredColumn) -> bool:
@@ -136,6 +159,7 @@ def _without_zone(source: _Source) -> _Source:
 def _reading_sources(column: StoredColumn, slot: str) -> Iterator[_Source]:
     source = _decoded(column, slot)
     if column.name not in READING_COLUMNS:
+        source = source._replace(target=unused_name(column.name, SIDE_COLUMNS))
         # Cleaning has to compare whole rows, and Spark cannot compare maps.
         holds_map = "map<" in source.data_type.simpleString()
         yield _Source(source.target, F.to_json(source.values), T.StringType()) if holds_map else source
@@ -159,18 +183,30 @@ def _fold(sources: Iterable[_Source]) -> list[Column]:
     by_target = defaultdict(list)
     for source in sources:
         by_target[source.target].append(source)
+    for feeds in list(by_target.values()):
+        for exact in _lost_by_widening(feeds):
+            by_target[exact.target].append(exact)
 
-    columns, taken = [], {BATCH}
+    columns, names = [], _column_names(by_target)
     for target, feeds in by_target.items():
         if len({feed.data_type for feed in feeds}) > 1:
             feeds = [_without_zone(feed) for feed in feeds]
         common = _common_type({feed.data_type for feed in feeds})
-        name = _free_name(target, taken)
-        taken.add(name.lower())
-        columns.append(F.coalesce(*(feed.values.cast(common) for feed in feeds)).alias(name))
+        is_text = common == T.StringType()
+        values = (as_text(feed.values, feed.data_type) if is_text else feed.values.cast(common) for feed in feeds)
+        columns.append(F.coalesce(*values).alias(names[target]))
     return columns
 
 
+def _lost_by_widening(feeds: list[_Source]) -> Iterator[_Source]:
+    """The numbers that a double cannot hold. Keeping them also keeps rows apart that differ in nothing else."""
+    if _common_type({feed.data_type for feed in feeds}) == T.DoubleType():
+        for target, values, data_type in feeds:
+            if isinstance(data_type, (T.LongType, T.DecimalType)):
+                survives = values.cast("double").try_cast(data_type).eqNullSafe(values)
+                yield _Source(f"_exact_{target}", F.when(~survives, values.cast("string")), T.StringType())
+
+
 def _common_type(types: set[T.DataType]) -> T.DataType:
     if len(types) == 1:
         return next(iter(types))
@@ -179,7 +215,12 @@ def _common_type(types: set[T.DataType]) -> T.DataType:
     return T.DoubleType() if all(isinstance(data_type, T.NumericType) for data_type in types) else T.StringType()
 
 
-def _free_name(name: str, taken: set[str]) -> str:
+def _column_names(targets: Iterable[str]) -> dict[str, str]:
     """Spark cannot tell names apart by case, so `Firmware` beside `firmware` becomes `Firmware_2`."""
-    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
-    return next(candidate for candidate in candidates if candidate.lower() not in taken)
+    targets = sorted(targets, key=lambda target: target != target.lower())
+    names = {}
+    for target in targets:
+        taken = [BATCH, *names.values()]
+        is_free = unused_name(target, taken) == target
+        names[target] = target if is_free else unused_name(target, [*taken, *targets])
+    return names

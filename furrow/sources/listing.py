@@ -1,59 +1,66 @@
-"""Which batches a folder holds. Listing opens no file, so batches can be chosen before any of them is read."""
+"""Which batches a folder holds. Listing opens no file, so batches can be chosen before any of them is read.
 
-from collections.abc import Sequence
-from typing import NamedTuple
+A batch is a file or folder named `<batch_id>.parquet`, or a partition folder named `batch_id=<batch_id>`.
+"""
+
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from furrow.functions.folder_names import key_of_folder_value
+from furrow.functions.folder_names import from_folder_value, key_of_folder_value
 from furrow.schema import BATCH
-from furrow.session import task_slots
-from furrow.storage import base_name, list_folder
+from furrow.storage import arrow_location, exists, qualified
 
 FILE_SUFFIX = ".parquet"
 PARTITION_PREFIX = f"{BATCH}="
 
-_FILES_PER_TASK = 2_000
+_LISTING = pa.schema({BATCH: pa.string(), "path": pa.string()})
+_NAMES_PER_TRANSFER = 10_000
+
 
+def list_batches(spark: SparkSession, folder: str, above: str | None = None) -> DataFrame:
+    """`batch_id` and `path` of the batches directly in `folder` whose id is strictly above `above`.
 
-class Batch(NamedTuple):
-    """A file or folder named `<batch_id>.parquet`, or a partition folder named `batch_id=<batch_id>`."""
+    A task lists the folder each time the table is computed, so the names never reach the driver.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"No such folder: {folder}")
+    root = qualified(spark, folder)
 
-    batch_id: str
-    path: str
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, location = arrow_location(root)
+        entries = filesystem.get_file_info(FileSelector(location))
+        for start in range(0, len(entries), _NAMES_PER_TRANSFER):
+            names = [entry.base_name for entry in entries[start : start + _NAMES_PER_TRANSFER]]
+            yield pa.record_batch([list(map(_batch_id, names)), [f"{root}/{name}" for name in names]], schema=_LISTING)
 
-    @property
-    def is_partition(self) -> bool:
-        """Whether Spark itself can take the batch id from the path."""
-        return base_name(self.path).startswith(PARTITION_PREFIX)
+    batches = spark.range(1, numPartitions=1).mapInArrow(list_names, from_arrow_schema(_LISTING))
+    return batches.where(F.col(BATCH).isNotNull() if above is None else F.col(BATCH) > above)
 
 
-def list_batches(spark: SparkSession, folder: str, above: str | None = None) -> list[Batch]:
-    """The batches directly in `folder` whose id is strictly above `above`, in code point order."""
-    batches = []
-    for path in list_folder(spark, folder):
-        name = base_name(path)
-        if name.startswith(PARTITION_PREFIX):
-            batches.append(Batch(key_of_folder_value(unquote(name.removeprefix(PARTITION_PREFIX))), path))
-        elif name.endswith(FILE_SUFFIX):
-            batches.append(Batch(name.removesuffix(FILE_SUFFIX), path))
-    return sorted(batch for batch in batches if above is None or batch.batch_id > above)
+def _batch_id(name: str) -> str | None:
+    if name.startswith(PARTITION_PREFIX):
+        return key_of_folder_value(unquote(name.removeprefix(PARTITION_PREFIX)))
+    return name.removesuffix(FILE_SUFFIX) if name.endswith(FILE_SUFFIX) else None
 
 
-def batch_id_of_file(encoded_name: Column) -> Column:
-    """The batch id in a `<batch_id>.parquet` name as Spark's file metadata gives it, which is URL-encoded."""
-    stem = F.left(encoded_name, F.length(encoded_name) - len(FILE_SUFFIX))
-    return F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
+def batch_id_of_path(file_path: Column, qualified_folder: str) -> Column:
+    """The batch of a file in or below a folder, from the URL-encoded path in Spark's file metadata; null for none."""
 
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-def spread_files(spark: SparkSession, files: Sequence[Batch]) -> DataFrame:
-    """`batch_id` and `path` as a table that gives every task a share of the files to open."""
-    table = pa.table(
-        {BATCH: [file.batch_id for file in files], "path": [file.path for file in files]},
-        pa.schema({BATCH: pa.string(), "path": pa.string()}),
+    depth = qualified_folder.rstrip("/").count("/") + 2
+    name = F.substring_index(F.substring_index(file_path, "/", depth), "/", -1)
+    value, stem = F.substr(name, F.lit(len(PARTITION_PREFIX) + 1)), F.left(name, F.length(name) - len(FILE_SUFFIX))
+    is_partition, is_plain = name.startswith(PARTITION_PREFIX), ~file_path.contains("%") & ~file_path.contains("~")
+    return (
+        F.when(is_partition & is_plain, value)
+        .when(is_partition, from_folder_value(unescaped(unescaped(value))))
+        .when(name.endswith(FILE_SUFFIX), F.when(is_plain, stem).otherwise(unescaped(stem)))
     )
-    tasks = max(min(len(files), task_slots(spark)), len(files) // _FILES_PER_TASK, 1)
-    return spark.createDataFrame(table).repartition(tasks)

@@ -11,9 +11,14 @@ _BYTES_WORTH_A_TASK = 512 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+def table_path(archive: str, name: str) -> str:
+    """Where a table of the archive lies."""
+    return f"{archive}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive."""
-    return spark.read.parquet(f"{archive}/{name}.parquet")
+    return spark.read.parquet(table_path(archive, name))
 
 
 def read_table_spread(spark: SparkSession, archive: str, name: str) -> DataFrame:

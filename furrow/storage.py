@@ -1,8 +1,10 @@
 """File system access beside Spark's readers and writers. Paths may be local or name any Hadoop file system."""
 
+import hashlib
 import re
+import shutil
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -12,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from furrow.session import session_settings, task_slots
-
 # A regular expression for the characters that make Spark's readers take a path for a pattern.
-GLOB_CHARACTER = r"[\\*?\[\]{}]"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READY, _FINISHED = "_READY", "_FINISHED"
@@ -28,11 +28,17 @@ def _resolve(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as tasks need it: absolute, and with its scheme."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its qualified path: absolute, and with its scheme."""
+    """Create a folder unless it exists, and return its qualified path."""
     filesystem, hadoop_path = _resolve(spark, path)
     filesystem.mkdirs(hadoop_path)
-    return filesystem.makeQualified(hadoop_path).toString()
+    return qualified(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,7 +54,7 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The qualified paths directly inside a folder. A file lists as itself."""
+    """The qualified paths directly inside a folder of few entries, such as dates. A file lists as itself."""
     filesystem, hadoop_path = _resolve(spark, path)
     if not filesystem.exists(hadoop_path):
         raise FileNotFoundError(f"No such folder: {path}")
@@ -63,6 +69,16 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def is_visible(name: str) -> bool:
+    """Whether Spark's readers take a file of this name for data."""
+    return not name.startswith(("_", "."))
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", path)
+
+
 def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path with which a Python task opens a qualified path."""
     scheme, _, rest = qualified_path.partition(":")
@@ -76,6 +92,48 @@ def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, f"{root.rstrip('/')}/{path}"
 
 
+def signature(files: Iterable[arrow_fs.FileInfo]) -> str:
+    """A digest of the names, sizes and modification times of files."""
+    facts = sorted((file.base_name, file.size or 0, file.mtime_ns or 0) for file in files)
+    return hashlib.blake2b(repr(facts).encode(), digest_size=12).hexdigest()
+
+
+def folder_signature(spark: SparkSession, path: str) -> str:
+    """The `signature` of all data files in and below a folder. A missing folder has that of an empty one."""
+    root = qualified(spark, path)
+
+    def sign() -> str:
+        filesystem, location = arrow_location(root)
+        entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True, recursive=True))
+        return signature(entry for entry in entries if entry.is_file and is_visible(entry.base_name))
+
+    return _in_one_task(spark, sign)
+
+
+def concatenate_parts(spark: SparkSession, parts_folder: str, folder: str, name: str) -> None:
+    """Stream the part files of a write, in their order, into one file. It takes its name only when it is complete."""
+    source, target = qualified(spark, parts_folder), make_folder(spark, folder)
+
+    def copy() -> str:
+        (source_system, source_location), (filesystem, location) = arrow_location(source), arrow_location(target)
+        entries = source_system.get_file_info(arrow_fs.FileSelector(source_location))
+        parts = sorted((len(entry.path), entry.path) for entry in entries if is_visible(entry.base_name))
+        unfinished = f"{location}/.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(unfinished) as output:
+            for _, part in parts:
+                with source_system.open_input_stream(part) as content:
+                    shutil.copyfileobj(content, output)
+        filesystem.move(unfinished, f"{location}/{name}")
+        return name
+
+    _in_one_task(spark, copy)
+
+
+def _in_one_task(spark: SparkSession, work: Callable[[], str]) -> str:
+    result = spark.range(1, numPartitions=1).mapInArrow(lambda _: iter([pa.record_batch({"r": [work()]})]), "r string")
+    return result.collect()[0][0]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -86,11 +144,7 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     """Read exactly these files and folders, with a declared schema that also types their partition columns."""
     if not paths:
         return no_rows(spark, schema)
-    literal_paths = [re.sub(GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
-    # Left alone, Spark starts one listing task per folder, which for small folders costs far more than the listing.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-    with session_settings(spark, listing_tasks):
-        return spark.read.schema(schema).options(**options).parquet(*literal_paths)
+    return spark.read.schema(schema).options(**options).parquet(*map(literal_path, paths))
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -15,11 +15,13 @@ from furrow.functions.times import epoch_hour, from_epoch
 from furrow.operators.health import arrival_times
 from furrow.operators.quality import fault_counts
 from furrow.operators.selection import usable_readings
-from furrow.scaling.joins import broadcast_if_small
+from furrow.scaling.joins import look_up
 from furrow.schema import BATCH, SERIES
+from furrow.sinks.deltas import DeltaTable
 from furrow.sinks.keyed import KeyedTable
-from furrow.storage import read_dataset
-from furrow.streaming.job import TableJob, append_writer
+from furrow.sinks.stages import replace_partitions
+from furrow.storage import literal_path, read_dataset
+from furrow.streaming.job import StreamJob, TableJob
 
 
 @dataclass(frozen=True)
@@ -73,34 +75,48 @@ class SlidingAverages(TableJob):
 
 
 @dataclass(frozen=True)
-class OnTimeHourlyMeans(TableJob):
+class OnTimeHourlyMeans(StreamJob):
     """Fleet-wide hourly means of the readings that arrive within `allowed_delay`. Later ones are set aside.
 
-    Lateness is judged by the batch's time in the `arrivals` listing, not by a watermark, so the result does not
-    depend on the order in which files are read. The listing is read when the job starts; unlisted batches are on time.
+    Lateness is judged by the batch's time in the Parquet listing at `arrivals`, not by a watermark, so the result does
+    not depend on the order in which files are read. Each micro-batch reads the listing anew, and a batch that is not
+    in it by then is on time.
     """
 
-    arrivals: DataFrame
+    arrivals: str
     allowed_delay: timedelta = timedelta(hours=48)
 
     @property
-    def table(self) -> KeyedTable:
-        columns = "reading_type string, hour_start timestamp_ntz, on_time_count long, late_count long, avg_value double"
-        return KeyedTable(f"{self.folder}/hours", columns, ("reading_type", "hour_start"), shard_by="date(hour_start)")
+    def table(self) -> DeltaTable:
+        """Each micro-batch's counts and sums per type and hour."""
+        columns = "reading_type string, hour_start timestamp_ntz, on_time_count long, late_count long, value_sum double"
+        return DeltaTable(f"{self.folder}/hours", columns, self._add_up)
+
+    @staticmethod
+    def _add_up(hours: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("on_time_count", "late_count", "value_sum"))
+        return hours.groupBy("reading_type", "hour_start").agg(*sums)
 
     def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = usable_readings(readings).join(broadcast_if_small(arrival_times(self.arrivals)), BATCH, "left")
+        return {"hours": usable_readings(readings).writeStream.foreachBatch(self._judge)}
+
+    def _judge(self, readings: DataFrame, epoch: int) -> None:
+        listing = arrival_times(readings.sparkSession.read.parquet(literal_path(self.arrivals)))
+        timed = look_up(readings, listing, [BATCH])
         is_late = F.coalesce(F.col("arrived_at") - F.col("timestamp") > F.lit(self.allowed_delay), F.lit(False))
-        hours = (
-            timed.groupBy("reading_type", epoch_hour(F.col("timestamp")).alias("hour"))
-            .agg(
-                F.count_if(~is_late).alias("on_time_count"),
-                F.count_if(is_late).alias("late_count"),
-                F.avg(F.when(~is_late, F.col("value"))).alias("avg_value"),
-            )
-            .withColumn("hour_start", from_epoch("HOUR", "hour"))
+        replace_partitions(timed.where(is_late).withColumn("epoch", F.lit(epoch)), f"{self.folder}/late", "epoch")
+        counted = timed.select(
+            "reading_type",
+            from_epoch("HOUR", epoch_hour(F.col("timestamp"))).alias("hour_start"),
+            (~is_late).cast("long").alias("on_time_count"),
+            is_late.cast("long").alias("late_count"),
+            F.when(~is_late, F.col("value")).alias("value_sum"),
         )
-        return {"hours": self.upsert_writer(hours), "late": append_writer(timed.where(is_late), f"{self.folder}/late")}
+        self.table.append(self._add_up(counted), epoch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        hours = self.table.read(spark)
+        return hours.withColumn("avg_value", F.try_divide("value_sum", "on_time_count")).drop("value_sum")
 
     def late_readings(self, spark: SparkSession) -> DataFrame:
         """The readings that were set aside for a reload."""

@@ -38,8 +38,8 @@ class DistinctReadings(StreamJob):
             # A replayed micro-batch ignores its own earlier output, and replaces it.
             seen = self._stored(points.sparkSession).where(F.col("date").isin(dates) & (F.col("epoch") < epoch))
             new = join_on_keys(arrived, seen.select(*_READING_KEY), _READING_KEY, "left_anti")
-            with rebalanced(new.withColumn("epoch", F.lit(epoch)), "date") as by_date:
-                replace_partitions(by_date, f"{self.folder}/readings", "date", "epoch")
+            by_date = rebalanced(new.withColumn("epoch", F.lit(epoch)), "date")
+            replace_partitions(by_date, f"{self.folder}/readings", "date", "epoch")
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         columns = (

@@ -1,20 +1,13 @@
-"""The stream of delivered readings, and what every streaming job has in common."""
+"""What every streaming job has in common."""
 
-import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from furrow.functions.folder_names import from_folder_value
-from furrow.schema import BATCH, READING_COLUMNS, READING_SCHEMA
 from furrow.session import session_settings
 from furrow.sinks.keyed import KeyedTable
-from furrow.sources.listing import FILE_SUFFIX, batch_id_of_file
-from furrow.storage import GLOB_CHARACTER
 
 # Rows may come any number of days late, so state never expires. It therefore lives on disk, and a checkpoint
 # uploads only what changed.
@@ -26,36 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# If one path of a micro-batch looks like a pattern, Spark 4.1 reads all of its files once more without a word.
-_PATTERN_PATH_ERROR = "A stream cannot read a path with brackets, braces, stars, question marks or backslashes: "
-
-
-def read_reading_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, skip_unreadable: bool = False
-) -> DataFrame:
-    """The rows that land in a folder of either `<batch_id>.parquet` files or `batch_id=<batch_id>` folders.
-
-    The stream tracks paths rather than a mark, so it also takes files that arrive late. A file that is damaged or
-    departs from `READING_SCHEMA` stops it, unless `skip_unreadable` lets Spark log it and skip the rest of it.
-    """
-    if re.search(GLOB_CHARACTER, folder):
-        raise ValueError(_PATTERN_PATH_ERROR + folder)
-    schema = StructType([*READING_SCHEMA, StructField(BATCH, StringType())])
-    reader = spark.readStream.schema(schema).options(
-        pathGlobFilter=f"*{FILE_SUFFIX}",
-        ignoreCorruptFiles=skip_unreadable,
-        # By default Spark ignores a file that was last modified a week before the newest one.
-        maxFileAge="36500d",
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    file_stem = batch_id_of_file(F.col("_metadata.file_name"))
-    batch_id = F.coalesce(from_folder_value(F.col(BATCH)), file_stem)
-    # In the name of a partition folder, Spark escapes all of those characters but the closing brace.
-    is_pattern = F.coalesce(F.col(BATCH).contains("}"), file_stem.rlike(GLOB_CHARACTER))
-    guard = F.assert_true(~is_pattern, F.concat(F.lit(_PATTERN_PATH_ERROR), batch_id))
-    return reader.parquet(folder).where(guard.isNull()).select(batch_id.alias(BATCH), *READING_COLUMNS)
-
 
 @dataclass(frozen=True)
 class StreamJob(ABC):

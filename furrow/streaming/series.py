@@ -1,73 +1,61 @@
 """Streaming jobs whose state depends on the order of a series' readings.
 
-Keyed state would route every row of a busy series through one task. These jobs first reduce each micro-batch to a few
-rows per series, and then fold those into the stored table, which is their only state.
+Keyed state would route every row of a busy series through one task, and rewriting a table would cost more with every
+day of history. These jobs reduce each micro-batch to a few rows per series and append those to a `DeltaTable`.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrow.operators.rolling import ROLLING_READINGS, last_readings
 from furrow.operators.runs import SESSION_GAP, join_sessions, session_pieces
 from furrow.operators.selection import usable_readings
-from furrow.scaling.scratch import cached
 from furrow.schema import SERIES
-from furrow.sinks.keyed import KeyedTable
-from furrow.streaming.job import TableJob
-
-_SENSOR_BUCKET = "pmod(xxhash64(sensor_id), 16)"
+from furrow.sinks.deltas import DeltaTable
+from furrow.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
-class ReportingSessions(TableJob):
+class ReportingSessions(StreamJob):
     """Each series' unbroken stretches of reporting. A late row can extend a session or join two."""
 
     max_gap: timedelta = SESSION_GAP
 
     @property
-    def table(self) -> KeyedTable:
+    def table(self) -> DeltaTable:
+        """The sessions within each micro-batch, which are joined on reading."""
         columns = (
             "sensor_id string, reading_type string, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "reading_count long, epoch long"
+            "reading_count long"
         )
-        return KeyedTable(f"{self.folder}/sessions", columns, keys=SERIES, shard_by=_SENSOR_BUCKET)
+        return DeltaTable(f"{self.folder}/sessions", columns, partial(join_sessions, max_gap=self.max_gap))
 
     def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
         return {"sessions": readings.writeStream.foreachBatch(self._extend)}
 
     def _extend(self, rows: DataFrame, epoch: int) -> None:
-        with cached(session_pieces(rows, self.max_gap)) as pieces:
-            stored = self.table.read_matching(pieces)
-            # Counts add up, so a replayed micro-batch must skip the series that it has already reached.
-            last_epoch = F.max("epoch").over(Window.partitionBy(*SERIES))
-            pending = (
-                stored.unionByName(pieces, allowMissingColumns=True)
-                .withColumn("is_done", last_epoch.eqNullSafe(epoch))
-                .where("NOT is_done")
-            )
-            self.table.merge(join_sessions(pending, self.max_gap).withColumn("epoch", F.lit(epoch).cast("long")))
+        self.table.append(join_sessions(session_pieces(rows, self.max_gap), self.max_gap), epoch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).drop("epoch")
+        return self.table.read(spark)
 
 
 @dataclass(frozen=True)
-class LatestReadings(TableJob):
+class LatestReadings(StreamJob):
     """Each series' latest value and the mean of its last `frame` distinct readings, whatever order they come in."""
 
     frame: int = ROLLING_READINGS
 
     @property
-    def table(self) -> KeyedTable:
-        columns = (
-            "sensor_id string, reading_type string, last_time timestamp_ntz, last_value double, rolling_avg double, "
-            "frame_rows long, recent array<struct<timestamp timestamp_ntz, value double>>"
-        )
-        return KeyedTable(f"{self.folder}/latest", columns, keys=SERIES, shard_by=_SENSOR_BUCKET)
+    def table(self) -> DeltaTable:
+        """The newest readings of the series that each micro-batch changed, of which the newest count on reading."""
+        columns = "sensor_id string, reading_type string, timestamp timestamp_ntz, value double"
+        return DeltaTable(f"{self.folder}/latest", columns, self._newest)
 
     def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
         points = usable_readings(readings).select(*SERIES, "timestamp", "value")
@@ -76,22 +64,17 @@ class LatestReadings(TableJob):
     def _newest(self, points: DataFrame) -> DataFrame:
         return last_readings(points.distinct(), SERIES, self.frame)
 
-    def _advance(self, points: DataFrame, _epoch: int) -> None:
-        with cached(self._newest(points)) as arrived:
-            stored = self.table.read_matching(arrived).select(*SERIES, F.inline("recent"))
-            point = F.struct("timestamp", "value")
-            latest = (
-                self._newest(stored.unionByName(arrived))
-                .groupBy(*SERIES)
-                .agg(
-                    F.max("timestamp").alias("last_time"),
-                    F.max(point)["value"].alias("last_value"),
-                    F.avg("value").alias("rolling_avg"),
-                    F.count("*").alias("frame_rows"),
-                    F.collect_list(point).alias("recent"),
-                )
-            )
-            self.table.merge(latest)
+    def _advance(self, points: DataFrame, epoch: int) -> None:
+        self.table.append(self._newest(points), epoch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).drop("recent")
+        return (
+            self.table.read(spark)
+            .groupBy(*SERIES)
+            .agg(
+                F.max("timestamp").alias("last_time"),
+                F.max(F.struct("timestamp", "value"))["value"].alias("last_value"),
+                F.avg("value").alias("rolling_avg"),
+                F.count("*").alias("frame_rows"),
+            )
+        )

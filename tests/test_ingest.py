@@ -4,6 +4,8 @@ import pytest
 from furrow.plans.ingest import current_mark, import_mark, ingest, store_new_files
 from furrow.plans.schedule import catch_up, daily_totals
 from furrow.plans.warehouse import Warehouse
+from furrow.queries import ingest as drills
+from furrow.schema import TEXT_MEASURES
 from furrow.sources.batches import read_batches, read_stage
 from furrow.sources.uploads import read_uploads
 from tests.builders import START, at, column_of, data_files, deliver, frame, hourly, reading, rows_of
@@ -50,10 +52,30 @@ def test_a_batch_that_was_written_but_not_recorded_is_replaced(spark, raw, wareh
     assert column_of(spark.read.parquet(warehouse.ingested), "value") == [1, 2]
 
 
+def test_a_rejected_file_never_holds_up_the_files_after_it(spark, raw, warehouse):
+    # This file is damaged on purpose.
+    (raw / "1.parquet").write_bytes(b"junk")
+    for batch_id in "23":
+        deliver(raw, batch_id, [reading()])
+    assert totals(ingest(spark, str(raw), warehouse, through="2")) == (1, 1, 1, "2")
+
+
+def test_the_restart_drill_writes_the_next_file_even_after_an_empty_one(spark, tmp_path, monkeypatch):
+    rows = [reading(value=None if batch_id == "2" else 1, batch_id=batch_id) for batch_id in "1234"]
+    frame(spark, rows).write.parquet(str(tmp_path / "raw_readings.parquet"))
+
+    def stop_there(*arguments, **options):
+        raise InterruptedError(f"wrote {store_new_files(*arguments, **options).mark}")
+
+    monkeypatch.setattr(drills, "store_new_files", stop_there)
+    with pytest.raises(InterruptedError, match="wrote 3"):
+        drills.ingest_resume_after_stop(spark, str(tmp_path))
+
+
 def test_values_that_came_as_text_are_stored_as_they_came(spark, raw, warehouse):
     deliver(raw, "1", hourly([1, 2]), value=pa.array(["warm", None]))
     assert totals(ingest(spark, str(raw), warehouse)) == (1, 1, 0, "1")
-    assert rows_of(spark.read.parquet(warehouse.ingested), "value", "value_text") == [(None, "warm")]
+    assert rows_of(spark.read.parquet(warehouse.ingested), "value", TEXT_MEASURES["value"]) == [(None, "warm")]
 
 
 def test_catching_up_equals_running_day_by_day(spark, raw, warehouse, tmp_path):

@@ -19,7 +19,7 @@ either_reader = pytest.mark.parametrize("reader", [read_batches, read_uploads])
 def test_only_parquet_names_above_the_mark_are_listed(spark, raw):
     for name in ("10.parquet", "9.parquet", "90.parquet", "99.PARQUET", "99.parquet.tmp", "99.txt"):
         (raw / name).touch()
-    assert [batch.batch_id for batch in list_batches(spark, str(raw), above="10")] == ["9", "90"]
+    assert column_of(list_batches(spark, str(raw), above="10"), "batch_id") == ["9", "90"]
 
 
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):

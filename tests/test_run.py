@@ -4,21 +4,34 @@ import pyarrow as pa
 import pytest
 
 from furrow.cli import main
+from furrow.operators.enrichment import Enrichment
 from furrow.plans import transform
+from furrow.plans.publish import publish_stage
 from furrow.plans.run import RunFailedError, RunOptions, reconcile, run
+from furrow.plans.warehouse import Warehouse
+from furrow.profiles import EXTENDED_PROFILE
 from furrow.session import session_settings
-from tests.builders import column_of, data_files, deliver, hourly, reading, rows_of
+from furrow.sinks import derived
+from furrow.sources.batches import read_stage
+from tests.builders import break_unnoticeably, column_of, data_files, deliver, hourly, reading, rows_of
+
+
+def contents(spark, warehouse):
+    stores = (warehouse.cleaned, warehouse.transformed, warehouse.consolidated, warehouse.partitioned)
+    tables = [rows_of(spark.read.parquet(store)) for store in (*stores, warehouse.findings)]
+    return tables, Path(warehouse.report, "report.csv").read_text()
+
+
+def lose_the_cluster(*arguments, **settings):
+    raise InterruptedError("stopped")
 
 
 def test_a_run_that_fails_within_a_step_is_finished_by_the_next(spark, raw, warehouse, monkeypatch):
     deliver(raw, "1", hourly([1, 2, None]) + [reading(0, 1)])
     deliver(raw, "2", [reading(timestamp="soon")])
 
-    def lose_the_cluster(*arguments, **settings):
-        raise InterruptedError("stopped between the two stages")
-
     with monkeypatch.context() as patch, pytest.raises(RunFailedError, match="transform step failed: stopped"):
-        patch.setattr(transform, "enrich_parsed", lose_the_cluster)
+        patch.setattr(transform, "enrich_in_order", lose_the_cluster)
         run(spark, str(raw), warehouse)
     assert not Path(warehouse.report).exists()
 
@@ -37,6 +50,52 @@ def test_a_run_that_fails_within_a_step_is_finished_by_the_next(spark, raw, ware
     assert rows_of(reconcile(spark, str(raw), warehouse)) == [*counts, ("3", 1, 1, 1, 1, 1, 1)]
 
 
+def test_a_new_day_reads_only_the_leaves_that_it_touches_and_no_new_day_reads_nothing(spark, raw, warehouse):
+    def break_stored_readings(sparing="no leaf"):
+        stores = (warehouse.ingested, warehouse.cleaned, warehouse.transformed, warehouse.consolidated)
+        for store in (*stores, warehouse.partitioned):
+            for file in Path(store).rglob("*.parquet"):
+                if sparing not in str(file):
+                    break_unnoticeably(file)
+
+    deliver(raw, "1", [reading(-24), reading(0, 1), reading(sensor_id="s2")])
+    run(spark, str(raw), warehouse)
+    leaf = "date=2025-06-05/sensor_id=s1"
+    break_stored_readings(sparing=leaf)
+    deliver(raw, "2", [reading(1, 2), reading(24)])
+    gaps = run(spark, str(raw), warehouse).findings.where("section = 'Hourly Gaps'")
+    assert rows_of(gaps, "sensor_id", "missing_hours") == [("s1", 45)]
+    assert column_of(spark.read.parquet(f"{warehouse.partitioned}/{leaf}"), "value") == [1, 2]
+
+    break_stored_readings()
+    assert run(spark, str(raw), warehouse).loaded.records == 5
+
+    run(spark, str(raw), warehouse, RunOptions(thorough=True))
+    for copy in (warehouse.consolidated, warehouse.partitioned):
+        assert column_of(spark.read.parquet(copy), "value") == [1, 2, 20, 20, 20]
+
+
+def test_stops_new_days_and_new_settings_end_like_one_run_over_all_files(spark, raw, warehouse, tmp_path, monkeypatch):
+    recalibrated, overlong = RunOptions(enrichment=Enrichment(EXTENDED_PROFILE)), "x" * 300
+    deliver(raw, "1", [*hourly([10, 20, 45]), reading(sensor_id=overlong)])
+    run(spark, str(raw), warehouse)
+    run(spark, str(raw), warehouse, recalibrated)
+
+    deliver(raw, "2", [reading(2.5), reading(30, 60), reading(1, sensor_id=overlong), reading(sensor_id="")])
+    run(spark, str(raw), warehouse, recalibrated, stop_after="validate")
+    with monkeypatch.context() as patch, pytest.raises(RunFailedError, match="consolidate step failed: stopped"):
+        patch.setattr(derived, "replace_dataset", lose_the_cluster)
+        run(spark, str(raw), warehouse, recalibrated)
+    run(spark, str(raw), warehouse, recalibrated)
+
+    at_once = Warehouse(str(tmp_path / "at once"))
+    run(spark, str(raw), at_once, recalibrated)
+    assert contents(spark, warehouse) == contents(spark, at_once)
+    leaves = data_files(warehouse.partitioned)
+    publish_stage(read_stage(spark, warehouse.transformed), warehouse)
+    assert data_files(warehouse.partitioned) == leaves
+
+
 def test_a_late_file_is_transformed_only_on_request(spark, raw, warehouse):
     deliver(raw, "2", [reading()])
     run(spark, str(raw), warehouse, stop_after="ingest")

@@ -1,31 +1,26 @@
+import json
 import math
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow.operators.enrichment import TRANSFORMED_COLUMNS
 from furrow.plans.transform import transform_folder
+from furrow.sinks.deltas import DeltaTable
 from furrow.sinks.stages import append_batches
 from furrow.sources.stores import read_stored_batches
 from furrow.streaming.aggregates import DailyAverages, OnTimeHourlyMeans, QualityCounters, SlidingAverages
 from furrow.streaming.filters import DistinctReadings, RangeAlerts
-from furrow.streaming.job import read_reading_stream
 from furrow.streaming.series import LatestReadings, ReportingSessions
+from furrow.streaming.source import read_reading_stream
 from furrow.streaming.stages import IngestStream, TransformStream
-from tests.builders import at, column_of, deliver, frame, hourly, reading, rows_of
+from tests.builders import at, column_of, data_files, deliver, frame, hourly, reading, rows_of, with_broken_second_half
 from tests.comparison import assert_same_table
 
 
-@pytest.fixture
-def raw(tmp_path):
-    """A folder with a name that streams accept."""
-    folder = tmp_path / "raw 100%"
-    folder.mkdir()
-    return folder
-
-
 @pytest.fixture
 def catch_up(spark, raw):
     return lambda job: job.catch_up(read_reading_stream(spark, str(raw)))
@@ -95,16 +90,34 @@ def test_a_damaged_file_stops_the_stream_until_it_is_told_to_skip(spark, raw, tm
     (raw / "2.parquet").write_bytes(b"junk")
     with pytest.raises(StreamingQueryException, match="2.parquet"):
         catch_up(job)
-    job.catch_up(read_reading_stream(spark, str(raw), skip_unreadable=True))
-    assert column_of(job.read(spark), "value") == [99]
+    (raw / "half.parquet").write_bytes(with_broken_second_half(hourly([77] * 100)))
+    deliver(raw, "text", [reading()], value=pa.array(["77"]))
+    deliver(raw, "whole numbers [1]", [reading()], value=pa.array([88]))
 
+    job.catch_up(read_reading_stream(spark, str(raw), rejects_folder=str(tmp_path / "rejects")))
+    assert rows_of(job.read(spark), "batch_id", "value") == [("1", 99), ("whole numbers [1]", 88)]
+    notes = [json.loads(note.read_text()) for note in (tmp_path / "rejects").iterdir()]
+    assert sorted(note["batch_id"] for note in notes if note["reason"]) == ["2", "half", "text"]
 
-def test_paths_that_would_double_rows_are_refused(spark, raw, tmp_path, catch_up):
-    with pytest.raises(ValueError, match="brackets"):
-        read_reading_stream(spark, str(tmp_path / "raw [1]"))
-    deliver(raw, "copy[1]", [reading()])
-    with pytest.raises(StreamingQueryException, match=r"brackets.*copy\[1\]"):
-        catch_up(DailyAverages(str(tmp_path / "job")))
+
+def test_any_batch_name_is_streamed_once(spark, raw, tmp_path, catch_up):
+    in_folders, in_files = ["", "a}b", "50% + é/=~"], ["copy[1]", "plain", "{x} %41+*?"]
+    append_batches(frame(spark, [reading(value=99, batch_id=name) for name in in_folders]), str(raw))
+    for name in in_files:
+        deliver(raw, name, [reading(value=99)])
+    job = RangeAlerts(str(tmp_path / "job"))
+    catch_up(job)
+    assert column_of(job.read(spark), "batch_id") == sorted(in_folders + in_files)
+
+
+def test_deltas_are_merged_without_touching_a_file_or_counting_one_twice(spark, tmp_path):
+    table = DeltaTable(str(tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"), fan_in=2)
+    for epoch in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        before = data_files(tmp_path)
+        table.append(spark.range(2**epoch, 2**epoch + 1, numPartitions=1).toDF("n"), epoch)
+        assert before.items() <= data_files(tmp_path).items()
+    assert rows_of(table.read(spark)) == [(127,)]
+    assert len(table.read(spark).inputFiles()) == 3
 
 
 def test_a_late_row_joins_two_sessions(spark, raw, tmp_path, catch_up):
@@ -114,7 +127,9 @@ def test_a_late_row_joins_two_sessions(spark, raw, tmp_path, catch_up):
     assert job.read(spark).count() == 2
     deliver(raw, "1", [reading(1.5), reading(1.5)])
     os.utime(raw / "1.parquet", (1, 1))
+    before = data_files(job.table.path)
     catch_up(job)
+    assert before.items() < data_files(job.table.path).items()
     assert rows_of(job.read(spark)) == [("s1", "temperature", at(0), at(3), 4)]
 
 
@@ -128,11 +143,21 @@ def test_a_repeat_in_another_spelling_is_held_back(spark, raw, tmp_path, catch_u
 
 
 def test_rows_more_than_two_days_late_are_set_aside(spark, raw, tmp_path, catch_up):
-    arrivals = spark.createDataFrame([("listed", at(48.5))], "batch_id string, arrived_at timestamp_ntz")
-    job = OnTimeHourlyMeans(str(tmp_path / "job"), arrivals)
-    deliver(raw, "listed", [reading(0.25, 100), reading(0.5, 10)])
-    deliver(raw, "unlisted", [reading(0, 20)])
-    catch_up(job)
+    def list_arrival(batch_id):
+        entry = spark.createDataFrame([(batch_id, at(48.5))], "batch_id string, arrived_at timestamp_ntz")
+        entry.write.mode("append").parquet(job.arrivals)
+
+    job = OnTimeHourlyMeans(str(tmp_path / "job"), str(tmp_path / "arrivals"))
+    list_arrival("earlier")
+    (query,) = job.start(read_reading_stream(spark, str(raw)), interval="100 milliseconds")
+    try:
+        list_arrival("listed")
+        for batch_id, rows in {"listed": [reading(0.25, 100), reading(0.5, 10)], "unlisted": [reading(0, 20)]}.items():
+            deliver(tmp_path, batch_id, rows)
+            (tmp_path / f"{batch_id}.parquet").rename(raw / f"{batch_id}.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
     forget_the_last_commit(job)
     catch_up(job)
     assert rows_of(job.read(spark)) == [("temperature", at(0), 2, 1, 15)]
