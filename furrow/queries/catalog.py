@@ -18,9 +18,10 @@ from furrow.queries import (
     models,
     stages,
     streams,
+    upkeep,
 )
 
-_MODULES = (stages, ingest, landing, corrections, datasets, cleaning, enrichment, gaps, health, streams, models)
+_MODULES = (stages, upkeep, ingest, landing, corrections, datasets, cleaning, enrichment, gaps, health, streams, models)
 
 
 class Query(NamedTuple):
