@@ -29,7 +29,7 @@ MAX_LANGUAGES = 256
 _LONGEST_NGRAM = 4
 _SHARDS = 8
 _CALIBRATION_EVERY = 5
-_EXCERPT_WORDS = (2, 5, 12)
+_EXCERPT_WORDS = (1, 2, 4, 12)
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTER = r"\p{L}"
@@ -94,8 +94,7 @@ def fit_language_model(
     languages = tuple(size.lang for size in sizes)
 
     frequencies = count_slots(labelled.select(utf8().alias("text")), _features_of_each, 2**FEATURE_BITS)
-    idf = 1 + np.log((1 + sum(size.rows for size in sizes)) / (1 + frequencies))
-    idf = np.where(frequencies > 0, idf, 0).astype(np.float32)
+    idf = 1 + np.log((1 + sum(size.rows for size in sizes)) / (1 + frequencies)).astype(np.float32)
     if not languages:
         return _sparse_model(languages, idf, np.zeros((len(idf), 0), np.float32))
 
@@ -149,7 +148,7 @@ def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's features and their values, of unit length. Features that no labelled document has weigh nothing."""
+    """A text's features and their values, of unit length. Unseen features take their share, which lowers scores."""
     features, counts = _ngram_counts(text)
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     return features, values / max(np.linalg.norm(values), 1)
@@ -225,5 +224,5 @@ def _best_temperature(examples: DataFrame, model: LanguageModel) -> float:
         return pa.table({"losses": [total]})
 
     by_shard = examples.groupBy("shard").applyInArrow(losses, "losses array<double>").collect()
-    total = sum((np.array(shard.losses) for shard in by_shard), np.log(_TEMPERATURES) ** 2)
+    total = sum((np.array(shard.losses) for shard in by_shard), (np.log(_TEMPERATURES) / 2) ** 2)
     return float(_TEMPERATURES[total.argmin()])
