@@ -10,6 +10,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ _URL += r"(?=[/?#]|\z)([^?#]*)\??([^#]*)"
 
 def url_key(url: Column) -> Column:
     """The sortable form of a URL: `https://www.Example.org/a/?y=2&x=1#top` becomes `org,example)/a?x=1&y=2`."""
-    lowered = F.translate(escape_url(F.coalesce(url, F.lit(""))), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lowered = F.translate(escape_url(F.coalesce(url, F.lit(""))), ascii_uppercase, ascii_lowercase)
     host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in (1, 2, 3, 4))
     arguments = F.nullif(F.array_join(F.sort_array(F.split(query, "&")), "&"), F.lit(""))
     site = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port)
@@ -157,7 +158,7 @@ def _merge_range(batches: Batches) -> Batches:
 
 
 def _carried_counts(merged: DataFrame) -> pa.Table:
-    """For each range: the captures before it, and the key whose history is open at its start, with its length so far."""
+    """Per range: the captures before it, and the key whose history is open at its start, with its length so far."""
     ends = merged.groupBy("range").agg(F.max(F.struct("rank", "url_key", "rank_in_key"))).collect()
     rows, total, open_key, open_captures = [], 0, None, 0
     for number, (captures, last_key, last_key_captures) in sorted(ends):

@@ -125,8 +125,11 @@ def _ordered_calls(rows: DataFrame) -> DataFrame:
     def with_steps(calls: Column) -> Column:
         def placed(call: Column, index: Column, order: Column) -> Column:
             step = F.nullif(F.array_position(order, index), F.lit(0))
-            call = call.withField("step", F.coalesce(step, F.size(calls) + index + 1)).withField("is_cyclic", step.isNull())
-            return call.withField("outside", F.array_except(calls[index]["depends_on"], calls["call_id"]))
+            return (
+                call.withField("step", F.coalesce(step, F.size(calls) + index + 1))
+                .withField("is_cyclic", step.isNull())
+                .withField("outside", F.array_except(call["depends_on"], calls["call_id"]))
+            )
 
         order = _topological_order(calls)
         return bind(order, lambda known: F.transform(calls, lambda call, index: placed(call, index, known)))
@@ -141,16 +144,14 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     def differ(*columns: str) -> Column:
         return F.min(F.xxhash64(*columns)) != F.max(F.xxhash64(*columns))
 
-    identified = as_scratch_table(
-        calls.dropna(subset=["call_id"]).select(*_CALL, *_PLACE, "name", "outside")
-    )
-    issued = identified.groupBy(*_CALL).agg(F.min(F.struct(*_PLACE, "name")).alias("call"), differ(*_PLACE).alias("is_reused"))
-    issued = as_scratch_table(issued)
+    calls = as_scratch_table(calls.dropna(subset=["call_id"]).select(*_CALL, *_PLACE, "name", "outside"))
+    first = F.min(F.struct(*_PLACE, "name"))
+    issued = as_scratch_table(calls.groupBy(*_CALL).agg(first.alias("call"), differ(*_PLACE).alias("is_reused")))
     answered = results.groupBy(*_CALL).agg(differ("turn", "text").alias("is_answered_twice"))
 
-    needs = identified.select("conv_id", "turn", F.col("call_id").alias("waiting_id"), F.explode("outside").alias("call_id"))
+    needs = calls.selectExpr("conv_id", "turn", "call_id AS waiting_id", "explode(outside) AS call_id")
     unmet = join_on_keys(needs, issued.hint("shuffle_hash"), _CALL, "left").where("call IS NULL OR call.turn >= turn")
-    stranded = unmet.select("conv_id", F.col("waiting_id").alias("call_id"), F.lit(True).alias("is_stranded")).distinct()
+    stranded = unmet.selectExpr("conv_id", "waiting_id AS call_id", "true AS is_stranded").distinct()
 
     links = join_on_keys(issued, answered.hint("shuffle_hash"), _CALL, "left")
     return join_on_keys(links, stranded.hint("shuffle_hash"), _CALL, "left")
@@ -203,7 +204,7 @@ def _call_entries(calls: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> D
 def _result_entries(results: DataFrame) -> DataFrame:
     """Results take the place of their call. A JSON object or list in their text is embedded in canonical form."""
     is_linked = F.col("is_reused").eqNullSafe(False)
-    moved = results.withColumns({name: F.when(is_linked, F.col("call")[name]).otherwise(F.col(name)) for name in _PLACE})
+    place = {name: F.when(is_linked, F.col("call")[name]).otherwise(F.col(name)) for name in _PLACE}
     structured = F.when(F.col("text").rlike(r"^\s*[\[{]"), F.try_parse_json("text"))
     members = {
         "content": F.coalesce(structured, F.col("text").cast("variant")),
@@ -211,4 +212,5 @@ def _result_entries(results: DataFrame) -> DataFrame:
         "name": F.when(is_linked, F.col("call.name")),
         "role": F.lit("tool"),
     }
-    return _entries(moved, members, F.array(F.when(F.col("call").isNull(), "orphan_result")), is_result=True)
+    problems = F.array(F.when(F.col("call").isNull(), "orphan_result"))
+    return _entries(results.withColumns(place), members, problems, is_result=True)

@@ -81,7 +81,7 @@ def find_benchmark_leaks(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows without any benchmark window, with all columns unchanged. Takes the options of `find_benchmark_leaks`."""
+    """The rows without any benchmark window, with all columns unchanged. Options are as in `find_benchmark_leaks`."""
     wrapped = documents.select(F.struct("*").alias("row"), "text")
     return find_benchmark_leaks(wrapped, benchmark, **options).where("leaks.n_hit = 0").select("row.*")
 

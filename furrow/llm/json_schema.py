@@ -41,7 +41,8 @@ def violations(value: Column, schema: Mapping[str, Any], path: str = "$") -> Col
         items = _as(value, "array", "array<variant>")
         found.append(F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))))
     if schema.keys() & {"properties", "required", "additionalProperties"}:
-        found.append(bind(_as(value, "object", "map<string, variant>"), lambda members: _of_members(members, schema, path)))
+        as_map = _as(value, "object", "map<string, variant>")
+        found.append(bind(as_map, lambda members: _of_members(members, schema, path)))
     return F.array_distinct(F.flatten(F.array_compact(F.array(*found)))).cast("array<string>")
 
 
@@ -84,15 +85,19 @@ def _broken_keywords(value: Column, schema: Mapping[str, Any]) -> dict[str, Colu
 
 def _of_members(members: Column, schema: Mapping[str, Any], path: str) -> Column:
     """The violations inside an object; null for any other value."""
+
+    def breaking(names: Column, keyword: str) -> Column:
+        return F.transform(names, lambda name: F.concat(F.lit(f"{path}."), name, F.lit(f" {keyword}")))
+
     properties = schema.get("properties", {})
     missing = F.array_except(F.lit(list(schema.get("required", []))).cast("array<string>"), F.map_keys(members))
-    found = [F.transform(missing, lambda name: F.concat(F.lit(f"{path}."), name, F.lit(" required")))]
+    found = [breaking(missing, "required")]
     found += [violations(members[name], rules, f"{path}.{name}") for name, rules in properties.items()]
 
     others = F.array_except(F.map_keys(members), F.lit(list(properties)).cast("array<string>"))
     rules = schema.get("additionalProperties", True)
     if rules is False:
-        found.append(F.transform(others, lambda name: F.concat(F.lit(f"{path}."), name, F.lit(" additionalProperties"))))
+        found.append(breaking(others, "additionalProperties"))
     elif rules is not True:
         found.append(F.flatten(F.transform(others, lambda name: violations(members[name], rules, f"{path}.*"))))
     return F.concat(*found)

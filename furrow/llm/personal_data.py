@@ -20,7 +20,7 @@ _PRIOR_INTERCEPT = -0.5
 
 
 class SpanClassifier(NamedTuple):
-    """Each labeler's estimated reliability, and per kind the weights of the votes, the shape features and a constant."""
+    """The labelers' estimated reliabilities, and per kind the weights of votes, shape features and a constant."""
 
     reliabilities: dict[str, float]
     weights: dict[str, list[float]]

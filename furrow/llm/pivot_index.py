@@ -79,8 +79,8 @@ def build_index(
     keyed = as_scratch_table(rows.mapInArrow(add_keys, "vec_id long, vector array<long>, pivot int, distance double"))
     shards = min(MAX_SHARDS, max(wide_partitions(spark), math.ceil(count * width / shard_components)))
     key = ("pivot", "distance", "vec_id")
-    ordered = keyed.repartitionByRange(shards, *key).sortWithinPartitions(*key).withColumn("shard", F.spark_partition_id())
-    annuli = as_scratch_table(ordered.mapInArrow(_cut_annuli, _ANNULI))
+    ordered = keyed.repartitionByRange(shards, *key).sortWithinPartitions(*key)
+    annuli = as_scratch_table(ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(_cut_annuli, _ANNULI))
     rings = annuli.groupBy("shard", "pivot").agg(F.min("inner"), F.max("outer"), F.max("max_norm"))
     return PivotIndex(pivots, annuli, np.array(sorted(rings.collect()), float))
 

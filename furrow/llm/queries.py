@@ -93,9 +93,8 @@ def benchmark_contamination(spark: SparkSession, archive: str) -> DataFrame:
 def archived_pages(spark: SparkSession, archive: str) -> DataFrame:
     """Write all pages as WARC files, read them back, and give each record with its place in the capture index."""
     files = write_archives(read_table_spread(spark, archive, "pages"), scratch_path(spark, "warc"))
-    return capture_histories(read_records(files)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_number", "position"
-    )
+    of_record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_histories(read_records(files)).select(*of_record, "url_key", "capture_number", "position")
 
 
 def language_predictions(spark: SparkSession, archive: str) -> DataFrame:

@@ -37,8 +37,8 @@ _WORD_START = re.compile(r" (?<=\S )")
 def count_tokens(documents: DataFrame, ranks_file: str, tokenizer_version: str | None = None) -> DataFrame:
     """Each row's `doc_id`, `source`, `lang`, `tokenizer_version`, `n_tokens` and `n_bytes`.
 
-    `ranks_file` holds a byte-level BPE vocabulary in tiktoken's format, and its stem is the default version. Whole texts
-    are counted, special tokens as ordinary text; null and empty texts count zero. Other columns are ignored.
+    `ranks_file` holds a byte-level BPE vocabulary in tiktoken's format, and its stem is the default version. Whole
+    texts are counted, special tokens as ordinary text; null and empty texts count zero. Other columns are ignored.
     """
     word_counts = once_per_worker(documents.sparkSession, _word_counts, read_tokenizer_file(ranks_file))
 
@@ -130,6 +130,7 @@ def _one_per_document(counts: DataFrame) -> DataFrame:
     """Deltas for new counts. Rows without an id are added up per group, and of the others the greatest stands."""
     typed = {"doc_id": "long", "n_tokens": "long", "n_bytes": "long"} | dict.fromkeys(GROUP, "string")
     counts = counts.select(*(F.col(name).cast(data_type) for name, data_type in typed.items()))
+    counts = counts.fillna(0, ["n_tokens", "n_bytes"])
     is_anonymous = F.col("doc_id").isNull()
     grouped = counts.groupBy("doc_id", "tokenizer_version", F.when(is_anonymous, F.struct("source", "lang"))).agg(
         F.max(F.struct("n_tokens", "n_bytes", "source", "lang", F.lit(1).alias("n_documents"))).alias("greatest"),
