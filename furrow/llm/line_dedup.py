@@ -12,17 +12,18 @@ another, so the result does not depend on the order of the work.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from furrow.llm.expressions import bind, utf8
-from furrow.llm.set_join import MAX_SETS_AT_ONCE, SET_COLUMNS, WORD_SLOTS, CandidateSearch, describe_sets, rarity_ranks
-from furrow.llm.tasks import Batches, count_slots, per_row
+from furrow.llm.set_join import SET_COLUMNS, WORD_SLOTS, CandidateSearch, describe_sets, rarity_ranks, slots_of
+from furrow.llm.tasks import Batches, count_slots, in_slices, per_row
+from furrow.llm.words import hash_words, lower_case, word_bounds
 from furrow.scaling.joins import look_up, union_by_name
 from furrow.scaling.scratch import as_scratch_table
 
@@ -32,7 +33,7 @@ THRESHOLD = 0.8
 _LINE = ["doc_id", "line"]
 _MATCH = ["match_doc_id", "match_line"]
 _NUMBER_BITS = 32
-_WORDS_AT_ONCE = MAX_SETS_AT_ONCE // 16
+_LOT_BYTES = 256 * 1024
 
 
 def find_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, cell_postings: int = 10_000) -> DataFrame:
@@ -108,45 +109,54 @@ def _line_number(line: Column) -> Column:
     return line.bitwiseAND(2**_NUMBER_BITS - 1).cast("int")
 
 
-def _lower(text: bytes) -> bytes:
-    return text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
+class _Lot(NamedTuple):
+    """Some texts in lower case, joined by line breaks: where each begins, and the bounds and hashes of their words."""
 
+    documents: pa.RecordBatch
+    content: bytes
+    text_starts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
 
-def _hashed_lines(batches: Batches) -> Iterator[tuple[list[tuple[int, int]], list[list[bytes]], np.ndarray]]:
-    """Bounded lots of lines that have words: their names, their words, and the hashes of all those words in a row."""
-    names, lines, size = [], [], 0
 
-    def lot() -> tuple:
-        return names, lines, np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, size)
-
-    for batch in batches:
-        for doc_id, first, text in zip(batch["doc_id"].to_pylist(), batch["first_line"].to_pylist(), batch["text"]):
-            for line, content in enumerate(_lower(text.as_py()).split(b"\n"), first):
-                if words := content.split():
-                    names.append((doc_id, line))
-                    lines.append(words)
-                    size += len(words)
-                if size >= _WORDS_AT_ONCE:
-                    yield lot()
-                    names, lines, size = [], [], 0
-    if size:
-        yield lot()
+def _lots(batches: Batches) -> Iterator[_Lot]:
+    for batch in in_slices(batches, "text", _LOT_BYTES):
+        texts = list(map(lower_case, batch["text"].to_pylist()))
+        content, text_starts = b"\n".join(texts), np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        starts, ends = word_bounds(content)
+        if len(starts):
+            yield _Lot(batch, content, text_starts, starts, ends, hash_words(content, starts, ends))
 
 
 def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per line that has words: its name, the digest of its content, and the description of its set."""
     texts = texts.select("doc_id", F.shiftleft(_checksum(), _NUMBER_BITS).alias("first_line"), utf8().alias("text"))
 
     def word_slots(batches: Batches) -> Iterator[np.ndarray]:
-        return ((hashes % WORD_SLOTS).view(np.int64) for _, _, hashes in _hashed_lines(batches))
+        return (slots_of(lot.hashes) for lot in _lots(batches))
 
-    ranks = rarity_ranks(count_slots(texts, word_slots, WORD_SLOTS))
+    ranks = rarity_ranks(count_slots(texts.select("text"), word_slots, WORD_SLOTS))
 
     def describe(batches: Batches) -> Batches:
-        for names, lines, hashes in _hashed_lines(batches):
-            digests = np.frombuffer(b"".join(map(xxh3_128_digest, map(b" ".join, lines))), np.int64).reshape(-1, 2)
-            keys = np.hstack([np.array(names, np.int64), digests]).T.copy()
-            sets = describe_sets(hashes, np.fromiter(map(len, lines), np.int64), ranks, threshold)
-            yield pa.record_batch(dict(zip([*_LINE, "digest_low", "digest_high"], keys)) | sets)
+        for lot in _lots(batches):
+            breaks = np.flatnonzero(np.frombuffer(lot.content, np.uint8) == ord("\n"))
+            word_offsets = np.concatenate([[0], np.searchsorted(lot.starts, breaks), [len(lot.starts)]])
+            lines = np.flatnonzero(np.diff(word_offsets))
+            first_words, end_words = word_offsets[lines], word_offsets[lines + 1]
+            first_lines = np.searchsorted(breaks, lot.text_starts)
+            owners = np.searchsorted(first_lines, lines, "right") - 1
+
+            bounds = zip(lot.starts[first_words].tolist(), lot.ends[end_words - 1].tolist())
+            contents = (lot.content[start:end] for start, end in bounds)
+            digests = np.frombuffer(b"".join(map(xxh3_128_digest, contents)), np.int64)
+            keys = {
+                "doc_id": lot.documents["doc_id"].take(owners),
+                "line": lot.documents["first_line"].to_numpy()[owners] + lines - first_lines[owners],
+                "digest_low": digests[::2],
+                "digest_high": digests[1::2],
+            }
+            yield pa.record_batch(keys | describe_sets(lot.hashes, end_words - first_words, ranks, threshold))
 
     return texts.mapInArrow(describe, f"doc_id long, line long, digest_low long, digest_high long, {SET_COLUMNS}")
 
@@ -168,11 +178,11 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
     contents = as_scratch_table(contents.distinct())
 
     def similarity(content: bytes, match_content: bytes) -> float | None:
-        own, other = set(_lower(content).split()), set(_lower(match_content).split())
+        own, other = set(lower_case(content).split()), set(lower_case(match_content).split())
         shared = len(own & other)
         united = len(own) + len(other) - shared
         return shared / united if shared * threshold.denominator >= united * threshold.numerator else None
 
     joined = pairs.join(contents, _LINE).join(contents.toDF(*_MATCH, "match_content"), _MATCH)
-    scored = joined.select(*_LINE, *_MATCH, per_row(similarity, "double")("content", "match_content").alias("similarity"))
-    return as_scratch_table(scored).dropna()
+    scored = joined.withColumn("similarity", per_row(similarity, "double")("content", "match_content"))
+    return as_scratch_table(scored.select(*_LINE, *_MATCH, "similarity")).dropna()

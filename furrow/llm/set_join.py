@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.tasks import PACKED, Batches, in_slices, pack, uniform_hash, unpack
+from furrow.llm.words import mix_bits
 from furrow.session import wide_partitions
 
 # Words are counted in a fixed number of slots. Any common order of words gives exact results; rarity only saves work.
@@ -24,7 +25,7 @@ WORD_SLOTS = 2**22
 SET_COLUMNS = "size int, bitmap_low long, bitmap_high long, prefix array<int>"
 
 _WORD_BITS, _RARITY_BITS = 36, 8
-MAX_SETS_AT_ONCE = 2 ** (64 - _WORD_BITS - _RARITY_BITS)
+_SETS_PER_SORT = 2 ** (64 - _WORD_BITS - _RARITY_BITS)
 
 _BUCKET_POSTINGS = 250_000
 _MAX_CROWDED_WORDS = 1_000_000
@@ -48,6 +49,11 @@ _POSTING = np.dtype(
 )
 
 
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The slots in which words with these hashes are counted."""
+    return hashes.view(np.int64) & (WORD_SLOTS - 1)
+
+
 def rarity_ranks(counts: np.ndarray) -> np.ndarray:
     """One byte per word slot that grows with the logarithm of its count."""
     return np.minimum(5 * np.log2(counts + 1, dtype=np.float32), 2**_RARITY_BITS - 1).astype(np.uint8)
@@ -56,11 +62,13 @@ def rarity_ranks(counts: np.ndarray) -> np.ndarray:
 def describe_sets(hashes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, threshold: Fraction) -> dict:
     """The `SET_COLUMNS` of non-empty sets, given as consecutive stretches of 64-bit word hashes."""
     owners = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
-    rarities = ranks[hashes % WORD_SLOTS]
-    keys = np.sort((owners << _RARITY_BITS | rarities) << _WORD_BITS | hashes % 2**_WORD_BITS)
-    keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    starts = np.searchsorted(keys, np.arange(len(lengths), dtype=np.uint64) << (_RARITY_BITS + _WORD_BITS))
-    sizes = np.diff(starts, append=len(keys))
+    keys = (owners << _RARITY_BITS | ranks[slots_of(hashes)]) << _WORD_BITS | hashes & (2**_WORD_BITS - 1)
+    first_words = np.cumsum(lengths) - lengths
+    for stretch in np.split(keys, first_words[_SETS_PER_SORT::_SETS_PER_SORT]):
+        stretch.sort()
+    is_new = np.append(True, keys[1:] != keys[:-1])
+    keys, sizes = keys[is_new], np.add.reduceat(is_new, first_words)
+    starts = np.cumsum(sizes) - sizes
 
     bits = np.uint64(1) << (keys & 63)
     high_bits = bits * (keys >> 6 & 1)
@@ -84,7 +92,7 @@ class CandidateSearch:
     def __init__(self, sets: DataFrame, threshold: Fraction, cell_postings: int):
         self._sets, self._threshold, self._cell_postings = sets, threshold, cell_postings
         postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 0
-        self._buckets = max(4 * wide_partitions(sets.sparkSession), int(postings / _BUCKET_POSTINGS))
+        self._buckets = max(16 * wide_partitions(sets.sparkSession), int(postings / _BUCKET_POSTINGS))
         self._chunks_of = _chunk_counts(sets, cell_postings)
 
     def closest(self) -> DataFrame:
@@ -160,7 +168,7 @@ class CandidateSearch:
         def send(batches: Batches) -> Batches:
             for batch in in_slices(batches, "prefix"):
                 postings = route(batch)
-                yield pack(postings, _mix(_cells(postings)) % buckets)
+                yield pack(postings, mix_bits(_cells(postings)) % buckets)
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             postings = np.concatenate([unpack(batch, _POSTING) for batch in batches])
@@ -172,7 +180,7 @@ class CandidateSearch:
 
 
 def _chunk_counts(sets: DataFrame, cell_postings: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from words to their numbers of chunks. These are estimates, which steer the work but not the result."""
+    """A function from words to their numbers of chunks. These estimates steer the work, not the result."""
     share = min(1.0, _SAMPLED_PER_CELL / cell_postings)
     sampled = sets.where(uniform_hash("doc_id", "line") < share).select(F.explode("prefix").alias("word"))
     chunks = F.least(F.ceil(F.count("*") / (share * cell_postings)), F.lit(2**16 - 1))
@@ -193,20 +201,12 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def _mix(numbers: np.ndarray) -> np.ndarray:
-    """Well-spread, non-negative hashes of 64-bit numbers."""
-    mixed = numbers.astype(np.uint64)
-    for _ in range(2):
-        mixed = (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> 32).astype(np.int64)
-
-
 def _cells(postings: np.ndarray) -> np.ndarray:
     return (postings["word"].astype(np.int64) << 16 | postings["chunk"]) << 16 | postings["asker_chunk"]
 
 
 def _own_chunk(postings: np.ndarray, chunks_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    return _mix(postings["doc_id"] ^ postings["line"]) % chunks_of(postings["word"])
+    return mix_bits(postings["doc_id"] ^ postings["line"]).view(np.int64) % chunks_of(postings["word"])
 
 
 def _postings(sets: pa.RecordBatch, threshold: Fraction, is_wanted: np.ndarray | None = None) -> np.ndarray:

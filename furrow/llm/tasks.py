@@ -17,7 +17,6 @@ from furrow.session import wide_partitions
 Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
-_SLICE_BYTES = 2 * 1024 * 1024
 _TALLY = np.dtype([("slot", "<u4"), ("count", "<u4")])
 
 
@@ -63,13 +62,13 @@ def per_row(function: Callable, return_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, spark_type)
 
 
-def in_slices(batches: Batches, column: str) -> Batches:
-    """The same rows in batches of about two megabytes of `column`, which holds bytes or lists of 32-bit numbers."""
+def in_slices(batches: Batches, column: str, size: int = 2 * 1024 * 1024) -> Batches:
+    """The same rows in batches of about `size` bytes of `column`, which holds bytes or lists of 32-bit numbers."""
     for batch in batches:
         values = batch[column]
         is_list = pa.types.is_list(values.type)
         sizes = pc.multiply(pc.list_value_length(values), 4) if is_list else pc.binary_length(values)
-        slices = np.cumsum(sizes.fill_null(0).to_numpy()) // _SLICE_BYTES
+        slices = np.cumsum(sizes.fill_null(0).to_numpy()) // size
         for start, stop in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(batch)]):
             yield batch.slice(start, stop - start)
 
