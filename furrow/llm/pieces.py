@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position its output links list the pieces that end
+An Aho-Corasick automaton over the pieces reads a text once. At each position its output links list the pieces that end
 there, and each of them relaxes the best score of a path to that position (Viterbi).
 
 For a unigram model that is the whole algorithm. A BPE model's scores are merge priorities, whose best sum is not its
@@ -9,12 +9,11 @@ so for such a model the search allows only those transitions. Both kinds then gi
 """
 
 import math
-import re
-from array import array
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import groupby, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 from furrow.llm.tasks import Batches, Memo, in_slices, once_per_worker
 from furrow.llm.tokenizer_files import read_tokenizer_file
 
-_SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_ID_BYTES = array("i").itemsize
+# A model writes a space as this sign. Here it is turned back into a space, which keeps ASCII texts ASCII.
+_SPACE_SIGN = "▁"
+_NEIGHBOURS_REMEMBERED = 4_096
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -87,8 +87,42 @@ def _parse_model(serialised: bytes):
     return model
 
 
+class _State(dict):
+    """A state of the automaton, mapping characters to states. `outputs` lists the pieces along its output links."""
+
+    __slots__ = ("failure", "outputs")
+
+    def __init__(self):
+        self.failure, self.outputs = None, ()
+
+
+def _build_automaton(outputs: Mapping[str, tuple]) -> _State:
+    """The root of the trie of the pieces, with failure and output links added breadth first."""
+    root = _State()
+    for piece, output in outputs.items():
+        state = root
+        for character in piece:
+            state = state.setdefault(character, _State())
+        state.outputs = (output,)
+    queue = deque([root])
+    while queue:
+        parent = queue.popleft()
+        for character, state in parent.items():
+            suffix = parent.failure
+            while suffix is not None and character not in suffix:
+                suffix = suffix.failure
+            state.failure = root if suffix is None else suffix[character]
+            state.outputs += state.failure.outputs
+            queue.append(state)
+    return root
+
+
 class _Vocabulary:
-    """A model's pieces, ready for use in a task. Words and pairs of pieces recur, so their results are remembered."""
+    """A model's pieces, ready for use in a task.
+
+    Ids are held as four bytes each, so that a text's ids are joined without a loop. No piece spans two bytes that are
+    neighbours in none, so texts are cut there. The stretches between cuts, mostly words, recur and are remembered.
+    """
 
     def __init__(self, serialised: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -98,29 +132,45 @@ class _Vocabulary:
         settings = model.normalizer_spec
         self._prefix = " " if settings.add_dummy_prefix else ""
         is_plain = not settings.precompiled_charsmap and not settings.remove_extra_whitespaces
-        self._normalise = self._mark_spaces if is_plain else library.normalize
-        self._unknown_id = library.unk_id()
-        self._ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
-        self._has_byte_pieces = model.trainer_spec.byte_fallback
-        self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == piece.NORMAL}
-        self._alphabet = frozenset(piece for piece in self._scores if len(piece) == 1)
+        self._normalise = self._prefix.__add__ if is_plain else library.normalize
         self._surfaces = pa.array([_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces])
+        self._unknown_id = library.unk_id()
+        byte_ids = [_packed(library.piece_to_id(f"<0x{byte:02X}>")) for byte in range(256)]
+        self._byte_ids = byte_ids if model.trainer_spec.byte_fallback else None
 
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece) - 1, score))
-        self._automaton.make_automaton()
         is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
-        self._may_follow = Memo(self._survives_merging) if is_bpe else None
-        self._stays_within_words = not any(_SPACE in piece.lstrip(_SPACE) for piece in self._scores)
-        self._words = Memo(self._encode_stretch)
+        entries = (entry for entry in model.pieces if entry.type == entry.NORMAL)
+        self._scores = {entry.piece.replace(_SPACE_SIGN, " "): entry.score for entry in entries}
+
+        def output(piece: str) -> tuple:
+            may_follow = Memo(partial(self._survives_merging, second=piece), _NEIGHBOURS_REMEMBERED) if is_bpe else None
+            return piece, len(piece), self._scores[piece], may_follow
+
+        self._root = _build_automaton({piece: output(piece) for piece in self._scores})
+        self._ids = {piece: _packed(library.piece_to_id(piece.replace(" ", _SPACE_SIGN))) for piece in self._scores}
+        self._alphabet = frozenset(piece for piece in self._scores if len(piece) == 1)
+        self._is_cut = np.ones((256, 256), bool)
+        self._is_cut[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
+            self._is_cut[pair] = False
+        self._stretches = Memo(self._encode_stretch)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        encoded = [self._encode_text(text.decode(errors="replace")) if text else b"" for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)]) // _ID_BYTES
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+        normalised = (self._normalise(text.decode(errors="replace")) if text else "" for text in texts.to_pylist())
+        contents = [text.replace(_SPACE_SIGN, " ").encode() for text in normalised]
+        content, bounds = np.frombuffer(b"".join(contents), np.uint8), np.cumsum([0, *map(len, contents)])
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = self._is_cut[content[:-1], content[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+
+        stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        stretches = stretches.dictionary_encode()
+        distinct = list(map(self._stretches.__getitem__, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        in_order = _id_lists(distinct).take(stretches.indices)
+        offsets = in_order.offsets.take(np.searchsorted(cuts, bounds))
+        return pa.ListArray.from_arrays(offsets, in_order.values, mask=texts.is_null())
 
     def decode(self, piece_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -132,59 +182,67 @@ class _Vocabulary:
         texts = [None if text is None else text.decode(errors="replace").removeprefix(self._prefix) for text in joined]
         return pa.array(texts, pa.string())
 
-    def _mark_spaces(self, text: str) -> str:
-        return (self._prefix + text).replace(" ", _SPACE)
-
-    def _encode_text(self, text: str) -> bytes:
-        text = self._normalise(text)
-        if not self._stays_within_words:
-            return self._encode_stretch(text)
-        return b"".join(map(self._words.__getitem__, _WORD.findall(text)))
-
     def _encode_stretch(self, text: str) -> bytes:
-        """Packed ids. Characters outside the vocabulary become their bytes, or one unknown piece per run."""
+        """Characters outside the vocabulary become their bytes, or one unknown piece per run."""
         if self._alphabet.issuperset(text):
-            return array("i", self._best_path(text)).tobytes()
-        ids = array("i")
+            return self._best_path(text)
+        ids = []
         for is_known, characters in groupby(text, self._alphabet.__contains__):
             run = "".join(characters)
             if is_known:
-                ids.extend(self._best_path(run))
-            elif self._has_byte_pieces:
-                ids.extend(self._ids[f"<0x{byte:02X}>"] for byte in run.encode())
+                ids.append(self._best_path(run))
+            elif self._byte_ids:
+                ids.extend(self._byte_ids[byte] for byte in run.encode())
             else:
-                ids.append(self._unknown_id)
-        return ids.tobytes()
+                ids.append(_packed(self._unknown_id))
+        return b"".join(ids)
 
-    def _best_path(self, text: str) -> list[int]:
-        best = [0.0] + [-math.inf] * len(text)
+    def _best_path(self, text: str) -> bytes:
+        """`best` and `last` describe the best path through each character. Index -1 is the empty path."""
+        best = [-math.inf] * len(text) + [0.0]
         last = [""] * len(best)
-        may_follow = self._may_follow
-        for position, (piece, back, score) in self._automaton.iter(text):
-            start, end = position - back, position + 1
-            score += best[start]
-            if score > best[end] and (may_follow is None or may_follow[last[start], piece]):
-                best[end], last[end] = score, piece
-        path, end = [], len(text)
-        while end:
-            path.append(self._ids[last[end]])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
+        state = self._root
+        for end, character in enumerate(text):
+            while character not in state:
+                state = state.failure
+            state = state[character]
+            for piece, length, score, may_follow in state.outputs:
+                if may_follow is None:
+                    if (total := best[end - length] + score) > best[end]:
+                        best[end], last[end] = total, piece
+                elif may_follow[last[end - length]]:
+                    # Under BPE exactly one piece may end here, so there is no other score to compare.
+                    last[end] = piece
+                    break
+        path, end = [], len(text) - 1
+        while piece := last[end]:
+            path.append(self._ids[piece])
+            end -= len(piece)
+        return b"".join(path[::-1])
+
+    def _survives_merging(self, first: str, second: str) -> bool:
         """Whether merging the characters of two pieces, best and then leftmost pair first, ends in those pieces."""
-        symbols = list("".join(pair))
+        symbols = list(first + second)
         while True:
             scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
             if (top := max(scores, default=-math.inf)) == -math.inf:
-                return symbols == [piece for piece in pair if piece]
+                return symbols == ([first, second] if first else [second])
             at = scores.index(top)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
+def _packed(piece_id: int) -> bytes:
+    return np.int32(piece_id).tobytes()
+
+
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+
+
 def _surface(piece, unknown_surface: str) -> bytes:
     """The bytes that a piece of the model stands for."""
     if piece.type == piece.BYTE:
         return bytes.fromhex(piece.piece[3:5])
-    texts = {piece.NORMAL: piece.piece.replace(_SPACE, " "), piece.UNKNOWN: unknown_surface}
+    texts = {piece.NORMAL: piece.piece.replace(_SPACE_SIGN, " "), piece.UNKNOWN: unknown_surface}
     return texts.get(piece.type, "").encode()
