@@ -13,7 +13,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.expressions import utf8
+from furrow.llm.expressions import bind, text_or_empty, utf8
 from furrow.llm.tasks import once_per_worker, per_row
 from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import as_scratch_table
@@ -23,6 +23,7 @@ WINDOW_WORDS = 10
 # An automaton takes about 450 bytes in each Python worker for every byte of benchmark text.
 MAX_BENCHMARK_BYTES = 512 * 1024
 
+_PASSAGE_WINDOWS = 200
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _LEAKS = (
@@ -50,8 +51,8 @@ def find_benchmark_leaks(
     The benchmark is measured before it is broadcast. One above `max_benchmark_bytes` is dealt into several automata,
     at one scan of the corpus each, with the same result.
     """
-    texts = F.explode(F.array(*map(utf8, text_columns)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))
+    passages = F.concat(*(_passages(text_or_empty(name), window_words) for name in text_columns))
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(passages).alias("text"))
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("item_id"), F.lit(1)))).first()[0] or 1
     shares = math.ceil(size / max_benchmark_bytes)
 
@@ -86,6 +87,17 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return find_benchmark_leaks(wrapped, benchmark, **options).where("leaks.n_hit = 0").select("row.*")
 
 
+def _passages(text: Column, window_words: int) -> Column:
+    """A text in overlapping passages that hold the same windows, so that no item is too long for one automaton."""
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)), F.lit(_PASSAGE_WINDOWS))
+        length = _PASSAGE_WINDOWS + window_words - 1
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " ").cast("binary"))
+
+    return bind(F.regexp_extract_all(text, F.lit(_WORD.pattern), 0), cut)
+
+
 def _spaced(words: Sequence[bytes]) -> str:
     """The words between single spaces, so that a window can only match whole words. Each byte is one symbol."""
     return b" ".join([b"", *words, b""]).decode("latin-1")

@@ -62,6 +62,14 @@ def test_one_automaton_and_several_equal_brute_force(spark, limit):
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in leaks] == list(brute_force(texts, items, 4))
 
 
+def test_every_window_of_a_very_long_item_is_found_and_nothing_shorter(spark):
+    words = [f"w{number}" for number in range(1_005)]
+    texts = [" ".join(words[first : first + 10]) for first in range(len(words))]
+    item = benchmark(spark, [(1, " ".join(words))])
+    kept = drop_contaminated(documents(spark, texts), item, max_benchmark_bytes=2_000)
+    assert rows_of(kept, "doc_id") == [(first,) for first in range(996, 1_005)]
+
+
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     text = "😀é " * 100_000 + "So: WHAT is -- the café's name? Blue\nMoon! Not a blue moonbeam."
     items = spark.createDataFrame([("q1", "What is the café's", "blue moon")], ["item_id", "question", "answer"])
