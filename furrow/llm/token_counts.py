@@ -23,6 +23,9 @@ from furrow.storage import no_rows, read_dataset, scan_parquet
 # How byte-level BPE tokenizers split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same matches. Taking white space in blocks keeps a run of millions from overflowing the regex engine's stack.
+_STACK_SAFE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{128})*\s+(?!\S)")
+
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
 
@@ -60,7 +63,7 @@ def count_tokens(documents: DataFrame, ranks_file: str, tokenizer_version: str |
 def _word_counts(ranks_text: bytes) -> tuple:
     """Functions that count the tokens of a word: at the start of a text, and after a space."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_text.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=_STACK_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def count(word: str) -> int:
         return len(encoding.encode_ordinary(word))

@@ -35,6 +35,7 @@ def test_counts_equal_those_of_whole_texts(spark, small_archive):
     chance, fragments = random.Random(1), [*"   \n\t\x1c\xa0　'.,7é😀", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(fragments, k=50)) for _ in range(500)] + ["", None, "long text " * 100_000]
     texts += [row["text"] for row in table_rows(small_archive, "documents")] + ["xy" * 100_000, " " * 50_000 + "x"]
+    texts += [" " * length + "x" for length in (127, 128, 129, 130, 256, 257)]
     found = count_tokens(with_clashing_columns(documents(spark, texts)), RANKS)
     assert rows_of(found, "doc_id", "tokenizer_version", "n_tokens", "n_bytes") == [
         (number, "byte_bpe_50k", len(library.encode_ordinary(text or "")), len((text or "").encode()))
@@ -42,6 +43,10 @@ def test_counts_equal_those_of_whole_texts(spark, small_archive):
     ]
 
 
+def test_millions_of_spaces_are_counted(spark):
+    assert count_tokens(documents(spark, [" " * 2_000_000 + "x"]), RANKS).first().n_tokens == 2_000_000
+
+
 def test_totals_equal_a_recount_after_every_batch(spark, rollup):
     chance, standing = random.Random(2), {}
     for batch in range(4):
