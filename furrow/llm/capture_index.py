@@ -21,7 +21,7 @@ from furrow.llm.warc import escape_url
 from furrow.scaling.scratch import as_scratch_table
 from furrow.session import wide_partitions
 
-# The driver holds a few sampled lines and one summary per range, so this bounds its share.
+# A few sampled lines and one summary per range are collected and broadcast, so this bounds their size.
 MAX_RANGES = 20_000
 
 _SAMPLED_PER_RANGE = 16

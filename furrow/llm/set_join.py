@@ -84,7 +84,7 @@ def describe_sets(hashes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, th
 
 
 class CandidateSearch:
-    """Proposes earlier sets that may be similar, in two rounds, so that a group of near copies costs linear work.
+    """Proposes earlier sets that may be similar, in two passes, so that a group of near copies costs linear work.
 
     The postings of a word with more than `cell_postings` are dealt into chunks that go to different tasks.
     """

@@ -95,7 +95,7 @@ def unpack(packed: pa.Table | pa.RecordBatch, record_type: np.dtype) -> np.ndarr
 def count_slots(rows: DataFrame, slots_of: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
     """How often `slots_of` names each of `size` slots, over all rows.
 
-    Each task adds up its own rows, and reducers add up stripes of slots, so the driver receives one total per slot.
+    Each task adds up its own rows, and reducers add up stripes of slots, so only one total per slot is collected.
     """
     stripes = wide_partitions(rows.sparkSession)
 
