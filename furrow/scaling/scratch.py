@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.storage import make_temporary_folder
+
+_scratch_folders: dict[str, str] = {}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -20,8 +24,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the checkpoint folder that nothing has used yet."""
-    return f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the checkpoint folder that nothing has used yet. It lasts as long as this application."""
+    parent = checkpoint_folder(spark)
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = make_temporary_folder(spark, parent)
+    return f"{_scratch_folders[parent]}/{label}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

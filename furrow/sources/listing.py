@@ -26,7 +26,7 @@ _NAMES_PER_TRANSFER = 10_000
 def list_batches(spark: SparkSession, folder: str, above: str | None = None) -> DataFrame:
     """`batch_id` and `path` of the batches directly in `folder` whose id is strictly above `above`.
 
-    A task lists the folder each time the table is computed, so the names never reach the driver.
+    A task lists the folder each time the table is computed, so the names are never collected.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")

@@ -41,6 +41,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name under `parent`, which is removed again when this application's JVM ends."""
+    folder = make_folder(spark, f"{parent}/furrow-{uuid.uuid4().hex}")
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.deleteOnExit(hadoop_path)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, hadoop_path = _resolve(spark, path)
