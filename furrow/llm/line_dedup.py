@@ -7,16 +7,18 @@ another, so the result does not depend on the order of the work.
 1. Words are counted, and each line is reduced to a digest and a description of its set (see `set_join`).
 2. Lines with equal digests are settled by an aggregate, however many they are. Only the first goes on.
 3. Each line's likeliest earlier match is verified on the real words, which settles nearly all near copies.
-4. Lines that are still open are verified against every candidate that step 3 passed over.
+4. Lines that are still open try the candidates that step 3 passed over, ever more at a time, until one matches or none
+   is left.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,6 +35,7 @@ THRESHOLD = 0.8
 _LINE = ["doc_id", "line"]
 _MATCH = ["match_doc_id", "match_line"]
 _NUMBER_BITS = 32
+_QUOTA_GROWTH = 16
 _LOT_BYTES = 256 * 1024
 
 
@@ -52,19 +55,11 @@ def find_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, cell
     digest = ["digest_low", "digest_high"]
     repeated = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
     lines = look_up(lines, repeated.where("copies > 1").drop("copies"), digest).drop(*digest)
-    is_copy = F.col("first").isNotNull() & (F.col("first") != F.struct(*_LINE))
-    copies = lines.where(is_copy).select(*_LINE, "first.*", F.lit(1.0)).toDF(*_LINE, *_MATCH, "similarity")
-    sets = lines.where(~is_copy).drop("first")
-
-    search = CandidateSearch(sets, least, cell_postings)
-    likeliest = as_scratch_table(search.closest())
-    matches = [copies, settled := _verify(likeliest.dropna(), texts, least)]
-    open_words = as_scratch_table(likeliest.join(settled, _LINE, "left_anti").select("word").distinct())
-    if not open_words.isEmpty():
-        flags = settled.select(*_LINE, F.lit(False).alias("is_open")).distinct()
-        flagged = look_up(sets, flags, _LINE).fillna({"is_open": True})
-        matches.append(_verify(search.remaining(flagged, open_words), texts, least))
+    is_first = F.col("first") == F.struct(*_LINE)
+    copies = lines.where(~is_first).select(*_LINE, "first.*", F.lit(1.0)).toDF(*_LINE, *_MATCH, "similarity")
+    sets = as_scratch_table(lines.where("first IS NULL").union(lines.where(is_first).distinct()).drop("first"))
 
+    matches = [copies, *_near_matches(sets, texts, least, cell_postings)]
     earliest = union_by_name(matches).groupBy(*_LINE).agg(F.min(F.struct(*_MATCH, "similarity")).alias("match"))
     return earliest.select(
         "doc_id",
@@ -161,10 +156,38 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return texts.mapInArrow(describe, f"doc_id long, line long, digest_low long, digest_high long, {SET_COLUMNS}")
 
 
+def _near_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_postings: int) -> Iterator[DataFrame]:
+    """Tables of verified pairs, among which every line that has an earlier match gets at least one."""
+    search = CandidateSearch(sets, threshold, cell_postings)
+
+    def flagged(lines: DataFrame, is_open: bool) -> DataFrame:
+        flags = lines.select(*_LINE, F.lit(is_open).alias("is_open")).distinct()
+        return look_up(sets, flags, _LINE).fillna({"is_open": not is_open})
+
+    doubts = as_scratch_table(search.closest())
+    yield (found := _verify(_closest(doubts, 1), texts, threshold))
+    for quota in (_QUOTA_GROWTH**step for step in count(1)):
+        doubts = as_scratch_table(doubts.join(found, _LINE, "left_anti"))
+        if doubts.isEmpty():
+            return
+        asking = flagged(found, is_open=False) if quota == _QUOTA_GROWTH else flagged(doubts, is_open=True)
+        candidates = as_scratch_table(search.remaining(asking, doubts, quota))
+        closest = as_scratch_table(_closest(candidates, quota + 1))
+        yield (found := _verify(closest.where(F.col("rank") <= quota), texts, threshold))
+        cut_short = candidates.join(closest.where(F.col("rank") > quota), _LINE, "left_semi")
+        doubts = candidates.where("match_line IS NULL").unionByName(cut_short)
+
+
+def _closest(candidates: DataFrame, limit: int) -> DataFrame:
+    """Each line's `limit` likeliest matches with their `rank`, however many shared words proposed each of them."""
+    pairs = candidates.where("doc_id <> match_doc_id OR line <> match_line").groupBy(*_LINE, *_MATCH)
+    rank = F.row_number().over(Window.partitionBy(*_LINE).orderBy("distance", *_MATCH))
+    return pairs.agg(F.min("distance").alias("distance")).withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs whose real words are similar enough. Only the lines that they name leave their documents."""
-    pairs = candidates.select(*_LINE, *_MATCH).where("doc_id <> match_doc_id OR line <> match_line").distinct()
-    pairs = as_scratch_table(pairs)
+    pairs = as_scratch_table(candidates.select(*_LINE, *_MATCH))
     named = pairs.select(*_LINE).union(pairs.select(*_MATCH)).distinct()
     keys = ["doc_id", "text_checksum"]
     wanted = named.withColumn("text_checksum", F.shiftright("line", _NUMBER_BITS)).groupBy(*keys)

@@ -3,7 +3,8 @@
 With every set ordered from its rarest word to its commonest, two similar sets share a word within short prefixes, and
 the position of the first shared word bounds their overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). So only prefix words are shuffled, each as a fixed-size posting. A posting carries a parity bitmap of
-its whole set: two bitmaps never differ in more bits than the sets do in words.
+the rest of its set. Two sets differ in all words before their first shared one, and after it in at least as many words
+as these bitmaps do in bits.
 
 A table of sets has `doc_id` and `line`, which name and order them, and the columns that `describe_sets` returns.
 """
@@ -15,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from furrow.llm.tasks import PACKED, Batches, in_slices, pack, uniform_hash, unpack
 from furrow.llm.words import mix_bits
 from furrow.session import wide_partitions
+from furrow.sources.files import combine_small, in_schema
 
 # Words are counted in a fixed number of slots. Any common order of words gives exact results; rarity only saves work.
 WORD_SLOTS = 2**22
@@ -30,9 +33,11 @@ _SETS_PER_SORT = 2 ** (64 - _WORD_BITS - _RARITY_BITS)
 _BUCKET_POSTINGS = 250_000
 _MAX_CROWDED_WORDS = 1_000_000
 _SAMPLED_PER_CELL = 100
-_PATIENCE = 4
-_CANDIDATES = "word int, doc_id long, line long, match_doc_id long, match_line long"
-_CARRIED = ("bitmap_low", "bitmap_high", "line", "size", "doc_id")
+_FIRST_QUOTA = 4
+_NAME, _BITMAP = ("doc_id", "line"), ("bitmap_low", "bitmap_high")
+_CANDIDATES = pa.schema(
+    {"word": pa.int32()} | dict.fromkeys([*_NAME, "match_doc_id", "match_line", "distance"], pa.int64())
+)
 _POSTING = np.dtype(
     [
         ("word", "<i4"),
@@ -40,7 +45,7 @@ _POSTING = np.dtype(
         ("bitmap_high", "<i8"),
         ("line", "<i8"),
         ("size", "<i4"),
-        ("reach", "<i4"),
+        ("position", "<i4"),
         ("doc_id", "<i8"),
         ("chunk", "<u2"),
         ("asker_chunk", "<u2"),
@@ -70,22 +75,20 @@ def describe_sets(hashes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, th
     keys, sizes = keys[is_new], np.add.reduceat(is_new, first_words)
     starts = np.cumsum(sizes) - sizes
 
-    bits = np.uint64(1) << (keys & 63)
-    high_bits = bits * (keys >> 6 & 1)
     prefix_lengths = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
     sets, positions = _spread(prefix_lengths)
     offsets = np.append(0, np.cumsum(prefix_lengths)).astype(np.int32)
     return {
         "size": sizes.astype(np.int32),
-        "bitmap_low": np.bitwise_xor.reduceat(bits ^ high_bits, starts).view(np.int64),
-        "bitmap_high": np.bitwise_xor.reduceat(high_bits, starts).view(np.int64),
+        **{half: np.bitwise_xor.reduceat(bits, starts) for half, bits in _bitmap_bits(keys).items()},
         "prefix": pa.ListArray.from_arrays(offsets, keys[starts[sets] + positions].astype(np.int32)),
     }
 
 
 class CandidateSearch:
-    """Proposes earlier sets that may be similar, in two passes, so that a group of near copies costs linear work.
+    """Proposes earlier sets that may be similar, a few at a time, so that a group of near copies costs linear work.
 
+    A candidate comes with the shared `word` and a `distance`, the number of words in which the two seem to differ.
     The postings of a word with more than `cell_postings` are dealt into chunks that go to different tasks.
     """
 
@@ -96,38 +99,38 @@ class CandidateSearch:
         self._chunks_of = _chunk_counts(sets, cell_postings)
 
     def closest(self) -> DataFrame:
-        """For each set, the likeliest earlier match that each task meets within a chunk, with the shared `word`.
+        """For each set, the likeliest earlier match that each task meets within a chunk.
 
-        A row with nothing but a word says that some pairs of its postings were not looked at.
+        A row with nothing but a word says that some pairs of that word's postings were not looked at.
         """
         threshold, chunks_of = self._threshold, self._chunks_of
 
         def route(batch: pa.RecordBatch) -> np.ndarray:
-            postings = _postings(batch, threshold)
+            postings = _postings(batch)
             postings["chunk"] = _own_chunk(postings, chunks_of)
             return postings
 
         def search(postings: np.ndarray, keys: np.ndarray) -> Batches:
-            stop = np.searchsorted(keys, keys - postings["size"] + postings["reach"], "right")
-            passing = _passing_pairs(postings, postings, np.arange(1, len(keys) + 1), stop, threshold, _PATIENCE)
+            stop = np.searchsorted(keys, keys - postings["size"] + _reach(postings, threshold), "right")
+            passing = _passing_pairs(postings, postings, np.arange(1, len(keys) + 1), stop, threshold, _FIRST_QUOTA)
             left, right, distance = np.concatenate([np.empty((3, 0), np.int64), *passing], axis=1)
             is_reversed = _precedes(postings[right], postings[left])
             later, earlier = np.where(is_reversed, [left, right], [right, left])
             order = np.lexsort((postings["doc_id"][earlier], distance, later))
             best = order[np.flatnonzero(np.diff(later[order], prepend=-1))]
-            yield _candidates(postings[later[best]], postings[earlier[best]])
+            yield _candidates(postings[later[best]], postings[earlier[best]], distance[best])
 
-            is_unfinished = (np.bincount(left, minlength=len(keys)) >= _PATIENCE) | (postings["chunk"] > 0)
+            is_unfinished = (np.bincount(left, minlength=len(keys)) >= _FIRST_QUOTA) | (postings["chunk"] > 0)
             words = np.unique(postings["word"][is_unfinished])
-            nulls = dict.fromkeys(("doc_id", "line", "match_doc_id", "match_line"), pa.nulls(len(words), pa.int64()))
-            yield pa.record_batch({"word": words, **nulls})
+            yield in_schema(len(words), {"word": words}, _CANDIDATES)
 
         return self._search_cells(self._sets, route, search)
 
-    def remaining(self, flagged: DataFrame, words: DataFrame) -> DataFrame:
-        """Every earlier candidate under the given `words`, for those of the `flagged` sets that have `is_open`.
+    def remaining(self, flagged: DataFrame, words: DataFrame, quota: int) -> DataFrame:
+        """The earlier candidates under the given `words`, for those of the `flagged` sets that have `is_open`.
 
-        Each chunk of open sets meets each chunk of all sets in a cell of its own.
+        Each chunk of open sets meets each chunk of all sets in a cell of its own. A set takes up to `quota` candidates
+        from a cell, and gets a row without a match if there may be more.
         """
         threshold, chunks_of = self._threshold, self._chunks_of
         asker_chunks_of = _chunk_counts(flagged.where("is_open"), self._cell_postings)
@@ -135,7 +138,8 @@ class CandidateSearch:
         is_wanted[words.select(F.pmod("word", F.lit(WORD_SLOTS))).distinct().toArrow()[0].to_numpy()] = True
 
         def copies(batch: pa.RecordBatch, own: tuple, other: tuple) -> np.ndarray:
-            postings = _postings(batch, threshold, is_wanted)
+            postings = _postings(batch)
+            postings = postings[is_wanted[postings["word"] % WORD_SLOTS]]
             postings[own[0]] = _own_chunk(postings, own[1])
             originals, numbers = _spread(other[1](postings["word"]))
             postings = postings.take(originals)
@@ -143,6 +147,8 @@ class CandidateSearch:
             return postings
 
         def route(batch: pa.RecordBatch) -> np.ndarray:
+            owners, _ = _spread(batch["prefix"].value_lengths().to_numpy())
+            batch = batch.take(np.unique(owners[is_wanted[batch["prefix"].flatten().to_numpy() % WORD_SLOTS]]))
             answering, asking = ("chunk", chunks_of), ("asker_chunk", asker_chunks_of)
             askers = copies(batch.filter(batch["is_open"]), asking, answering)
             askers["asks"] = True
@@ -153,11 +159,13 @@ class CandidateSearch:
             askers, others = postings[asks], postings[~asks]
             cells, sizes = keys[asks] - askers["size"], askers["size"].astype(np.int64)
             first = np.searchsorted(keys[~asks], cells + sizes * threshold.numerator // threshold.denominator)
-            stop = np.searchsorted(keys[~asks], cells + askers["reach"], "right")
-            for left, right, _ in _passing_pairs(askers, others, first, stop, threshold):
-                is_earlier = _precedes(others[right], askers[left])
-                if is_earlier.any():
-                    yield _candidates(askers[left[is_earlier]], others[right[is_earlier]])
+            stop = np.searchsorted(keys[~asks], cells + _reach(askers, threshold), "right")
+            taken = np.zeros(len(askers), np.int64)
+            passing = _passing_pairs(askers, others, first, stop, threshold, quota, only_earlier=True)
+            for left, right, distance in passing:
+                taken[left] += 1
+                yield _candidates(askers[left], others[right], distance)
+            yield _candidates(askers[taken == quota])
 
         return self._search_cells(flagged, route, search)
 
@@ -174,9 +182,9 @@ class CandidateSearch:
             postings = np.concatenate([unpack(batch, _POSTING) for batch in batches])
             keys = np.unique(_cells(postings), return_inverse=True)[1] << 32 | postings["size"]
             order = np.lexsort((postings["doc_id"], keys))
-            yield from search(postings.take(order), keys[order])
+            yield from combine_small(search(postings.take(order), keys[order]))
 
-        return sets.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(receive, _CANDIDATES)
+        return sets.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(receive, from_arrow_schema(_CANDIDATES))
 
 
 def _chunk_counts(sets: DataFrame, cell_postings: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -209,43 +217,64 @@ def _own_chunk(postings: np.ndarray, chunks_of: Callable[[np.ndarray], np.ndarra
     return mix_bits(postings["doc_id"] ^ postings["line"]).view(np.int64) % chunks_of(postings["word"])
 
 
-def _postings(sets: pa.RecordBatch, threshold: Fraction, is_wanted: np.ndarray | None = None) -> np.ndarray:
-    """A posting per prefix word. Its `reach` is the largest size of a match whose first shared word is this one."""
+def _bitmap_bits(words: np.ndarray) -> dict[str, np.ndarray]:
+    """The one bit in 128 that each word flips, in the two halves of a bitmap."""
+    words = words.astype(np.int64)
+    bits = 1 << (words & 63)
+    high_bits = bits * (words >> 6 & 1)
+    return dict(zip(_BITMAP, (bits ^ high_bits, high_bits)))
+
+
+def _postings(sets: pa.RecordBatch) -> np.ndarray:
+    """A posting per prefix word, whose bitmap leaves out the words before it."""
     owners, positions = _spread(sets["prefix"].value_lengths().to_numpy())
     words = sets["prefix"].flatten().to_numpy()
-    if is_wanted is not None:
-        kept = is_wanted[words % WORD_SLOTS]
-        owners, positions, words = owners[kept], positions[kept], words[kept]
     carried = np.zeros(len(sets), _POSTING)
-    for name in _CARRIED:
+    for name in (*_NAME, *_BITMAP, "size"):
         carried[name] = sets[name].to_numpy()
     postings = carried.take(owners)
-    postings["word"] = words
-    overlaps = postings["size"] - positions
-    postings["reach"] = overlaps * threshold.denominator // threshold.numerator - positions
+    postings["word"], postings["position"] = words, positions
+    for half, bits in _bitmap_bits(words).items():
+        before = np.bitwise_xor.accumulate(bits) ^ bits
+        postings[half] ^= before ^ before[np.arange(len(words)) - positions]
     return postings
 
 
+def _reach(postings: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The largest size of a match whose first shared word is that of the posting: the positional filter."""
+    positions = postings["position"].astype(np.int64)
+    return (postings["size"] - positions) * threshold.denominator // threshold.numerator - positions
+
+
 def _passing_pairs(
-    left: np.ndarray, right: np.ndarray, first: np.ndarray, stop: np.ndarray, threshold: Fraction, patience: int = 2**62
+    left: np.ndarray,
+    right: np.ndarray,
+    first: np.ndarray,
+    stop: np.ndarray,
+    threshold: Fraction,
+    quota: int,
+    only_earlier: bool = False,
 ) -> Iterator[np.ndarray]:
-    """Indexes and bitmap distances of the pairs that pass the filters.
+    """The indexes of the pairs that pass the filters, and the least number of words in which each pair differs.
 
-    All `left` postings step through their ranges of `right` together, each until it has passed `patience` times.
+    All `left` postings step through their ranges of `right` together, each until it has passed `quota` times.
     """
     slack, scale = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
-    passes = np.zeros(len(left), np.int64)
+    passes, reach = np.zeros(len(left), np.int64), _reach(right, threshold)
     own = np.flatnonzero(first < stop)
     other = first[own]
     while len(own):
-        differences = (left[half][own] ^ right[half][other] for half in ("bitmap_low", "bitmap_high"))
-        distance = sum(np.bitwise_count(bits.view(np.uint64)) for bits in differences).astype(np.int64)
         size = left["size"][own].astype(np.int64)
-        passed = (size <= right["reach"][other]) & (distance * scale <= (size + right["size"][other]) * slack)
-        if passed.any():
+        distance = left["position"][own].astype(np.int64) + right["position"][other]
+        for half in _BITMAP:
+            distance += np.bitwise_count((left[half][own] ^ right[half][other]).view(np.uint64))
+        passed = np.flatnonzero((size <= reach[other]) & (distance * scale <= (size + right["size"][other]) * slack))
+        if only_earlier:
+            passed = passed[_precedes(right[other[passed]], left[own[passed]])]
+        if len(passed):
             yield np.stack([own[passed], other[passed], distance[passed]])
             passes[own[passed]] += 1
-        goes_on = (other + 1 < stop[own]) & (passes[own] < patience)
+        goes_on = (other + 1 < stop[own]) & (passes[own] < quota)
         own, other = own[goes_on], other[goes_on] + 1
 
 
@@ -254,7 +283,10 @@ def _precedes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.where(is_same_document, first["line"] < second["line"], first["doc_id"] < second["doc_id"])
 
 
-def _candidates(later: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:
-    columns = {name: later[name] for name in ("word", "doc_id", "line")}
-    columns |= {f"match_{name}": earlier[name] for name in ("doc_id", "line")}
-    return pa.record_batch({name: np.ascontiguousarray(values) for name, values in columns.items()})
+def _candidates(
+    later: np.ndarray, earlier: np.ndarray | None = None, distance: np.ndarray | None = None
+) -> pa.RecordBatch:
+    columns = {name: later[name].copy() for name in ("word", *_NAME)}
+    if earlier is not None:
+        columns |= {f"match_{name}": earlier[name].copy() for name in _NAME} | {"distance": distance}
+    return in_schema(len(later), columns, _CANDIDATES)

@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from furrow.llm import line_dedup
@@ -8,7 +9,7 @@ from furrow.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from furrow.llm.queries import deduplicated_lines
 from furrow.scaling.joins import BROADCAST_BYTES_SETTING
 from furrow.session import session_settings
-from tests.builders import rows_of
+from tests.builders import column_of, rows_of
 from tests.llm.corpus import by_id, documents, table_rows, with_clashing_columns
 
 
@@ -59,20 +60,41 @@ def test_the_query_cuts_what_brute_force_finds(spark, small_archive):
         assert found[doc_id]["text"] == "\n".join(kept)
 
 
-def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    verified, verify = [], line_dedup._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each call for verification."""
+    counts, verify = [], line_dedup._verify
 
     def counting(candidates, *arguments):
-        verified.append(candidates.drop("word").distinct().count())
+        counts.append(candidates.drop("word").distinct().count())
         return verify(candidates, *arguments)
 
     monkeypatch.setattr(line_dedup, "_verify", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, verified):
     shared = " ".join(f"w{number}" for number in range(20))
     crowd = documents(spark, [f"{shared} own{number}" for number in range(6_000)])
     assert rows_of(find_repeated_lines(crowd, cell_postings=500), "doc_id") == [(n,) for n in range(1, 6_000)]
     assert sum(verified) < 5 * 6_000
 
 
+def test_a_crowd_around_the_threshold_is_settled_exactly_without_listing_its_pairs(spark, verified):
+    chance, lines, length = np.random.default_rng(4), 4_000, 250
+    is_edited = chance.random((lines, length)) < np.linspace(0.02, 0.13, lines)[:, None]
+    words = np.where(is_edited, chance.integers(length, 3_000, is_edited.shape), np.arange(length))
+    holds = np.zeros((lines, 3_000), np.float32)
+    np.put_along_axis(holds, words, 1, axis=1)
+    sizes = holds.sum(axis=1)
+    is_match = np.tril(9 * holds @ holds.T >= 4 * (sizes[:, None] + sizes), -1)
+
+    crowd = documents(spark, [" ".join(map(str, line)) for line in words])
+    found = column_of(find_repeated_lines(crowd, cell_postings=1_000), "doc_id")
+    assert found == np.flatnonzero(is_match.any(axis=1)).tolist()
+    assert len(verified) > 2 and sum(verified) < is_match.sum() / 10
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_odd_rows(spark, broadcast_bytes):
     long_line = " ".join(map(str, range(150_000)))
