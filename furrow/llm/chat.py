@@ -49,7 +49,7 @@ def format_conversations(
     """
     rows = _typed(messages)
     is_result = F.col("role").eqNullSafe("tool")
-    calls, results = _ordered_calls(rows), rows.where(is_result)
+    calls, results = as_scratch_table(_ordered_calls(rows)), rows.where(is_result)
     links = as_scratch_table(_link(calls, results)).hint("shuffle_hash")
     entries = union_by_name(
         [
@@ -103,7 +103,7 @@ def _read_call(call: Column) -> Column:
 
 
 def _topological_order(calls: Column) -> Column:
-    """The indexes of a message's calls by Kahn's algorithm: each round places all that wait for no unplaced call.
+    """The indexes of a message's calls by Kahn's algorithm: each pass places all that wait for no unplaced call.
 
     Calls in or behind a cycle are left out.
     """
@@ -144,7 +144,7 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     def differ(*columns: str) -> Column:
         return F.min(F.xxhash64(*columns)) != F.max(F.xxhash64(*columns))
 
-    calls = as_scratch_table(calls.dropna(subset=["call_id"]).select(*_CALL, *_PLACE, "name", "outside"))
+    calls = calls.dropna(subset=["call_id"])
     first = F.min(F.struct(*_PLACE, "name"))
     issued = as_scratch_table(calls.groupBy(*_CALL).agg(first.alias("call"), differ(*_PLACE).alias("is_reused")))
     answered = results.groupBy(*_CALL).agg(differ("turn", "text").alias("is_answered_twice"))
