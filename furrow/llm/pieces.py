@@ -25,7 +25,7 @@ from furrow.llm.tokenizer_files import read_tokenizer_file
 
 # A model writes a space as this sign. Here it is turned back into a space, which keeps ASCII texts ASCII.
 _SPACE_SIGN = "▁"
-_NEIGHBOURS_REMEMBERED = 4_096
+_NEIGHBOUR_CAPACITY = 100_000
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
@@ -84,6 +84,9 @@ def _parse_model(serialised: bytes):
         raise ValueError("Only unigram and BPE models that put the space before a word are supported.")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
         raise ValueError("Models with user-defined or unused pieces are not supported.")
+    pieces = {piece.piece for piece in model.pieces if piece.type == piece.NORMAL}
+    if not pieces.issuperset("".join(pieces) + _SPACE_SIGN):
+        raise ValueError("The space and every character of a piece must be pieces themselves.")
     return model
 
 
@@ -143,14 +146,15 @@ class _Vocabulary:
         self._scores = {entry.piece.replace(_SPACE_SIGN, " "): entry.score for entry in entries}
 
         def output(piece: str) -> tuple:
-            may_follow = Memo(partial(self._survives_merging, second=piece), _NEIGHBOURS_REMEMBERED) if is_bpe else None
+            may_follow = Memo(partial(self._survives_merging, second=piece), _NEIGHBOUR_CAPACITY) if is_bpe else None
             return piece, len(piece), self._scores[piece], may_follow
 
         self._root = _build_automaton({piece: output(piece) for piece in self._scores})
         self._ids = {piece: _packed(library.piece_to_id(piece.replace(" ", _SPACE_SIGN))) for piece in self._scores}
         self._alphabet = frozenset(piece for piece in self._scores if len(piece) == 1)
-        self._is_cut = np.ones((256, 256), bool)
-        self._is_cut[:, _CONTINUATION_BYTES] = False
+        # Without byte pieces a run of unknown characters is one piece, so then texts are cut only before spaces.
+        self._is_cut = np.full((256, 256), model.trainer_spec.byte_fallback)
+        self._is_cut[:, ord(" ")], self._is_cut[:, _CONTINUATION_BYTES] = True, False
         for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
             self._is_cut[pair] = False
         self._stretches = Memo(self._encode_stretch)

@@ -17,6 +17,7 @@ from furrow.session import wide_partitions
 Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
+_ENTRY_CHARACTERS = 30
 _TALLY = np.dtype([("slot", "<u4"), ("count", "<u4")])
 
 
@@ -37,16 +38,21 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, which costs less than tracking use."""
+    """The results of a function by text. It starts afresh when full, which costs less than tracking use.
 
-    def __init__(self, function: Callable, capacity: int = 300_000):
+    `capacity` counts the characters of the texts, plus a fixed share per entry, so long texts fill it sooner.
+    """
+
+    def __init__(self, function: Callable[[str], Any], capacity: int = 12_000_000):
         super().__init__()
-        self._function, self._capacity = function, capacity
+        self._function, self._capacity, self._used = function, capacity, 0
 
-    def __missing__(self, argument: Any) -> Any:
-        if len(self) >= self._capacity:
+    def __missing__(self, text: str) -> Any:
+        if self._used >= self._capacity:
             self.clear()
-        result = self[argument] = self._function(argument)
+            self._used = 0
+        self._used += len(text) + _ENTRY_CHARACTERS
+        result = self[text] = self._function(text)
         return result
 
 

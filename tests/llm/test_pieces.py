@@ -46,11 +46,15 @@ def test_hard_texts_give_the_ids_of_the_library_and_decode_exactly(spark, librar
     assert rows_of(decode_pieces(encoded, PIECE_MODEL)) == list(enumerate(texts))
 
 
-def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path, hard_texts):
+@pytest.mark.parametrize("has_byte_pieces", [True, False])
+def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path, hard_texts, has_byte_pieces):
     def as_unigram(model):
         chance = random.Random(2)
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         model.normalizer_spec.remove_extra_whitespaces = True
+        if not has_byte_pieces:
+            model.trainer_spec.byte_fallback = False
+            del model.pieces[3:259]
         for piece in model.pieces:
             piece.score = -chance.randrange(512, 4096) / 256
 
