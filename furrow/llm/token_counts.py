@@ -112,7 +112,9 @@ class TokenRollup:
             return scan_parquet(self.spark, [path], rows.schema)
 
         added = store("added", _one_per_document(upserts).join(deleted, "doc_id", "left_anti"))
-        history = self.deltas()
+        # The range reaches the scan, so a batch of new, higher ids reads nothing of the history but footers.
+        least, greatest = added.select("doc_id").union(deleted).agg(F.min("doc_id"), F.max("doc_id")).first()
+        history = self.deltas().where(F.col("doc_id").between(least, greatest))
         revised = history.join(added, ["doc_id", "tokenizer_version"], "left_semi")
         standing = _net(revised.unionByName(history.join(deleted, "doc_id", "left_semi")), "doc_id", *GROUP)
         withdrawn = store("withdrawn", standing.withColumns({measure: -F.col(measure) for measure in MEASURES}))
