@@ -14,18 +14,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from furrow.llm.tasks import PACKED, Batches, in_slices, pack, uniform_hash, unpack
+from furrow.llm.tasks import PACKED, Batches, as_blobs, from_blobs, in_slices, pack, uniform_hash
 from furrow.llm.words import mix_bits
 from furrow.session import wide_partitions
 from furrow.sources.files import combine_small, in_schema
 
 # Words are counted in a fixed number of slots. Any common order of words gives exact results; rarity only saves work.
 WORD_SLOTS = 2**22
-SET_COLUMNS = "size int, bitmap_low long, bitmap_high long, prefix array<int>"
+SET_COLUMNS = "size int, bitmap_low long, bitmap_high long, prefix binary"
 
 _WORD_BITS, _RARITY_BITS = 36, 8
 _SETS_PER_SORT = 2 ** (64 - _WORD_BITS - _RARITY_BITS)
@@ -77,11 +78,10 @@ def describe_sets(hashes: np.ndarray, lengths: np.ndarray, ranks: np.ndarray, th
 
     prefix_lengths = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
     sets, positions = _spread(prefix_lengths)
-    offsets = np.append(0, np.cumsum(prefix_lengths)).astype(np.int32)
     return {
         "size": sizes.astype(np.int32),
         **{half: np.bitwise_xor.reduceat(bits, starts) for half, bits in _bitmap_bits(keys).items()},
-        "prefix": pa.ListArray.from_arrays(offsets, keys[starts[sets] + positions].astype(np.int32)),
+        "prefix": as_blobs(keys[starts[sets] + positions].astype(np.int32), np.flatnonzero(positions == 0)),
     }
 
 
@@ -132,27 +132,27 @@ class CandidateSearch:
         Each chunk of open sets meets each chunk of all sets in a cell of its own. A set takes up to `quota` candidates
         from a cell, and gets a row without a match if there may be more.
         """
-        threshold, chunks_of = self._threshold, self._chunks_of
-        asker_chunks_of = _chunk_counts(flagged.where("is_open"), self._cell_postings)
+        threshold, open_sets = self._threshold, flagged.where("is_open")
+        chunks_of = {"chunk": self._chunks_of, "asker_chunk": _chunk_counts(open_sets, self._cell_postings)}
         is_wanted = np.zeros(WORD_SLOTS, bool)
         is_wanted[words.select(F.pmod("word", F.lit(WORD_SLOTS))).distinct().toArrow()[0].to_numpy()] = True
 
-        def copies(batch: pa.RecordBatch, own: tuple, other: tuple) -> np.ndarray:
-            postings = _postings(batch)
+        def copies(sets: pa.RecordBatch, own_side: str, other_side: str) -> np.ndarray:
+            """The wanted postings, each in one chunk of its own side and in every chunk of the other."""
+            postings = _postings(sets)
             postings = postings[is_wanted[postings["word"] % WORD_SLOTS]]
-            postings[own[0]] = _own_chunk(postings, own[1])
-            originals, numbers = _spread(other[1](postings["word"]))
+            postings[own_side] = _own_chunk(postings, chunks_of[own_side])
+            originals, chunks = _spread(chunks_of[other_side](postings["word"]))
             postings = postings.take(originals)
-            postings[other[0]] = numbers
+            postings[other_side] = chunks
             return postings
 
-        def route(batch: pa.RecordBatch) -> np.ndarray:
-            owners, _ = _spread(batch["prefix"].value_lengths().to_numpy())
-            batch = batch.take(np.unique(owners[is_wanted[batch["prefix"].flatten().to_numpy() % WORD_SLOTS]]))
-            answering, asking = ("chunk", chunks_of), ("asker_chunk", asker_chunks_of)
-            askers = copies(batch.filter(batch["is_open"]), asking, answering)
+        def route(sets: pa.RecordBatch) -> np.ndarray:
+            owners, _, prefix_words = _prefixes(sets)
+            sets = sets.take(np.unique(owners[is_wanted[prefix_words % WORD_SLOTS]]))
+            askers = copies(sets.filter(sets["is_open"]), "asker_chunk", "chunk")
             askers["asks"] = True
-            return np.concatenate([copies(batch, answering, asking), askers])
+            return np.concatenate([copies(sets, "chunk", "asker_chunk"), askers])
 
         def search(postings: np.ndarray, keys: np.ndarray) -> Batches:
             asks = postings["asks"]
@@ -179,7 +179,7 @@ class CandidateSearch:
                 yield pack(postings, mix_bits(_cells(postings)) % buckets)
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            postings = np.concatenate([unpack(batch, _POSTING) for batch in batches])
+            postings = np.concatenate([from_blobs(batch["records"], _POSTING) for batch in batches])
             keys = np.unique(_cells(postings), return_inverse=True)[1] << 32 | postings["size"]
             order = np.lexsort((postings["doc_id"], keys))
             yield from combine_small(search(postings.take(order), keys[order]))
@@ -190,7 +190,7 @@ class CandidateSearch:
 def _chunk_counts(sets: DataFrame, cell_postings: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function from words to their numbers of chunks. These estimates steer the work, not the result."""
     share = min(1.0, _SAMPLED_PER_CELL / cell_postings)
-    sampled = sets.where(uniform_hash("doc_id", "line") < share).select(F.explode("prefix").alias("word"))
+    sampled = sets.where(uniform_hash("doc_id", "line") < share).select("prefix").mapInArrow(_words, "word int")
     chunks = F.least(F.ceil(F.count("*") / (share * cell_postings)), F.lit(2**16 - 1))
     crowded = sampled.groupBy("word").agg(chunks.alias("chunks")).where("chunks > 1")
     crowded = crowded.orderBy(F.desc("chunks")).limit(_MAX_CROWDED_WORDS).toArrow().sort_by("word")
@@ -209,6 +209,16 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def _prefixes(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every prefix word: the row of its set, its position there, and its 32-bit hash."""
+    owners, positions = _spread(pc.binary_length(sets["prefix"]).to_numpy() // 4)
+    return owners, positions, from_blobs(sets["prefix"], np.int32)
+
+
+def _words(batches: Batches) -> Batches:
+    return (pa.record_batch({"word": from_blobs(sets["prefix"], np.int32)}) for sets in batches)
+
+
 def _cells(postings: np.ndarray) -> np.ndarray:
     return (postings["word"].astype(np.int64) << 16 | postings["chunk"]) << 16 | postings["asker_chunk"]
 
@@ -227,8 +237,7 @@ def _bitmap_bits(words: np.ndarray) -> dict[str, np.ndarray]:
 
 def _postings(sets: pa.RecordBatch) -> np.ndarray:
     """A posting per prefix word, whose bitmap leaves out the words before it."""
-    owners, positions = _spread(sets["prefix"].value_lengths().to_numpy())
-    words = sets["prefix"].flatten().to_numpy()
+    owners, positions, words = _prefixes(sets)
     carried = np.zeros(len(sets), _POSTING)
     for name in (*_NAME, *_BITMAP, "size"):
         carried[name] = sets[name].to_numpy()

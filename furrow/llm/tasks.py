@@ -17,6 +17,8 @@ from furrow.session import wide_partitions
 Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
+PACKED = "bucket long, records binary"
+
 _ENTRY_CHARACTERS = 30
 _TALLY = np.dtype([("slot", "<u4"), ("count", "<u4")])
 
@@ -79,23 +81,25 @@ def in_slices(batches: Batches, column: str, size: int = 2 * 1024 * 1024) -> Bat
             yield batch.slice(start, stop - start)
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of `bucket` and `records` per bucket. Spark shuffles such rows far faster than single small records."""
-    order = np.argsort(buckets, kind="stable")
-    ordered = buckets[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+def as_blobs(records: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the records from each start to the next. Spark moves these far faster than rows or arrays."""
     offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch({"bucket": ordered[starts], "records": packed})
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-PACKED = "bucket long, records binary"
+def from_blobs(blobs: pa.Array, record_type: np.dtype) -> np.ndarray:
+    """The records of all blobs in a row."""
+    as_one_list = pa.ListArray.from_arrays([0, len(blobs)], blobs.cast(pa.binary()))
+    return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_buffer(), record_type)
 
 
-def unpack(packed: pa.Table | pa.RecordBatch, record_type: np.dtype) -> np.ndarray:
-    """All records of rows that `pack` made."""
-    return np.frombuffer(b"".join(packed["records"].to_pylist()), record_type)
+def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """The records as `PACKED` rows, one per bucket."""
+    order = np.argsort(buckets, kind="stable")
+    ordered = buckets[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return pa.record_batch({"bucket": ordered[starts], "records": as_blobs(records.take(order), starts)})
 
 
 def count_slots(rows: DataFrame, slots_of: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
@@ -120,7 +124,7 @@ def count_slots(rows: DataFrame, slots_of: Callable[[Batches], Iterable[np.ndarr
     def add_tallies(batches: Batches) -> Batches:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            records = unpack(batch, _TALLY)
+            records = from_blobs(batch["records"], _TALLY)
             np.add.at(counts, records["slot"], records["count"].astype(np.int64))
         slots = np.flatnonzero(counts)
         yield pa.record_batch({"slots": [slots.astype(np.uint32).tobytes()], "counts": [counts[slots].tobytes()]})
