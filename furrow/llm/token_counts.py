@@ -31,7 +31,7 @@ MEASURES = ("n_documents", "n_tokens", "n_bytes")
 
 _TOTALS = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long, n_bytes long"
 _DELTAS = f"doc_id long, {_TOTALS}"
-_COMMITS = "sequence long, batch_id string, folder string"
+_COMMITS = "batch_id string, sequence long, folder string"
 
 # No token of SPLIT_PATTERN reaches from a visible character to a following space, so texts can be cut there.
 _WORD_START = re.compile(r" (?<=\S )")
@@ -120,15 +120,15 @@ class TokenRollup:
         withdrawn = store("withdrawn", standing.withColumns({measure: -F.col(measure) for measure in MEASURES}))
         store("totals", _net(union_by_name([self.totals(), added, withdrawn]), *GROUP))
 
-        entry = self.spark.range(len(commits), len(commits) + 1, numPartitions=1).toDF("sequence")
-        entry = entry.withColumns({"batch_id": F.lit(batch_id), "folder": F.lit(name)})
-        entry.write.mode("append").parquet(f"{self.path}/commits")
+        entry = self.spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"))
+        # Each entry has a folder of its own, so no later write can commit what an interrupted one left behind.
+        entry.write.parquet(f"{self.path}/commits/sequence={len(commits)}/folder={name}")
         return True
 
     def _commits(self) -> dict[str, str]:
         """The folder of each committed batch, oldest first."""
-        log = sorted(read_dataset(self.spark, f"{self.path}/commits", _COMMITS).collect())
-        return {entry.batch_id: f"{self.path}/batches/{entry.folder}" for entry in log}
+        log = read_dataset(self.spark, f"{self.path}/commits", _COMMITS).select("sequence", "batch_id", "folder")
+        return {entry.batch_id: f"{self.path}/batches/{entry.folder}" for entry in sorted(log.collect())}
 
 
 def _one_per_document(counts: DataFrame) -> DataFrame:
