@@ -45,7 +45,7 @@ def format_conversations(
 
     Equal rows count once. Rows without a `conv_id` form one conversation. Null turns come last, and a null role or text
     stays null. Within a turn come system, user, assistant and then other messages, each in the order of their hash.
-    Texts are never cut, and other columns are ignored.
+    Texts are never cut, other columns are ignored, and an empty table gives no rows.
     """
     rows = _typed(messages)
     is_result = F.col("role").eqNullSafe("tool")

@@ -46,7 +46,8 @@ def find_benchmark_leaks(
 
     `benchmark` has `item_id` and `text_columns`, such as a question and an answer, which are windowed separately. A
     text shorter than a window is one window. A null text has no words, and an item without an id hits but is not
-    listed. Each row is scanned whole and on its own, so repeated rows and null ids make no difference.
+    listed. Each row is scanned whole and on its own, so repeated rows and null ids make no difference. An empty
+    corpus gives no rows and an empty benchmark no hits.
 
     The benchmark is measured before it is broadcast. One above `max_benchmark_bytes` is dealt into several automata,
     at one scan of the corpus each, with the same result.

@@ -107,7 +107,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, its most probable language `lang_pred`, and that probability as `score`.
 
     Only the text is read, all of it. One that is null or has no letter is `und` with score 0, as is every text under a
-    model without languages. Ties go to the first language by name. Every input row gives one row.
+    model without languages. Ties go to the first language by name. Every input row gives one row, repeated rows and
+    null ids included, so an empty table gives none. Other columns are ignored.
     """
     return documents.select("doc_id", _prediction(model).alias("prediction")).select("doc_id", "prediction.*")
 

@@ -57,7 +57,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, min_sco
     Offsets count code points and `end` is exclusive. Spans are ordered by start, then by kind, and may overlap.
 
     Every input row gives one row, repeated rows and null ids included. Null and empty texts have no spans, texts of any
-    length are read whole, and other columns are ignored.
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     names = F.lit([kind.name for kind in KINDS])
     weights = F.lit([classifier.weights[kind.name] for kind in KINDS])

@@ -34,7 +34,8 @@ def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -
 
     A null text gives nulls and an empty one no pieces. Texts of any length are encoded whole, without begin or end
     marks. A literal U+2581 is the model's sign for a space and decodes as one. Every input row gives one row, repeated
-    rows and null ids included, and other columns are ignored.
+    rows and null ids included, so an empty table gives none. Other columns are ignored. Where two paths of a unigram
+    model tie, the one with the longer last piece wins.
     """
     vocabulary = _ship(documents.sparkSession, model_file)
 

@@ -59,7 +59,8 @@ def build_index(
     """Index every row of `vec_id` and `vector`. The pivots are k-means centres of at most `sample_rows` of them.
 
     Rows with a null id, vector or component are left out. An id that occurs twice counts once, with its least vector.
-    Shorter vectors are padded with zeros. Equal vectors are spread over shards like any others.
+    Shorter vectors are padded with zeros. Equal vectors are spread over shards like any others. Other columns are
+    ignored, and an empty table gives an index in which nothing is found.
     """
     spark = vectors.sparkSession
     rows = as_scratch_table(_usable(vectors))

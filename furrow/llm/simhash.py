@@ -87,7 +87,8 @@ def near_duplicate_groups(
     """Each row's `doc_id`, `fingerprint` and `component_id`, the least id reachable through near fingerprints.
 
     Texts of any length are read whole. Null and empty texts have the fingerprint zero and link like any other. Every
-    input row gives one row; a null id links too, but never names a group. Other columns are ignored.
+    input row gives one row, so an empty table gives none. A null id links too, but never names a group. A bit on which
+    the shingles tie is zero. Other columns are ignored.
     """
     fingerprinted = as_scratch_table(fingerprint_documents(documents, shingle_words))
     distinct = as_scratch_table(

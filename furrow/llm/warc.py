@@ -48,7 +48,8 @@ def write_archives(
     Of equal payloads with at least `min_revisit_bytes`, that with the largest id is stored as a response and the others
     as revisits of it. Null html is an empty payload, a null or empty URL is `about:blank`, and a missing time is the
     start of 1970. White space and control characters in URLs are escaped. Repeated rows each get a record, and a row
-    without an id is always a response. Other columns are ignored.
+    without an id is always a response. Payloads are never cut, other columns are ignored, and an empty table gives
+    no file.
 
     Returns the manifest, also stored under `manifest/`: each file's `path`, `records` and `bytes`. Only the files of
     tasks that Spark committed are in it, so read by the manifest and not by listing the folder.
