@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by language, remove repeats and benchmark passages, and encode.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the Parquet tables `documents` and
-`benchmark`. All but the last return the columns that they were given, and an empty table passes through all of them.
+`benchmark`. All but the last return the columns that they were given, extra ones of any name included. Texts of any
+length are read whole, equal rows share their fate, ties go to the least id, and an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from furrow.sources.tables import read_table, read_table_spread
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop documents that have no letter or are in none of them for certain.
 
-    A document without a label is judged like any other, and repeated rows share their fate.
+    A document without a label is judged like any other. Null and empty texts have no letter.
     """
     return keep_identified(docs, fit_language_model(docs))
 
