@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from furrow.llm.expressions import utf8
 from furrow.llm.tasks import Batches, count_slots, per_row, uniform_hash
-from furrow.scaling.scratch import as_scratch_table
+from furrow.scaling.joins import look_up
+from furrow.scaling.scratch import as_scratch_table, cached
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -99,8 +100,9 @@ def fit_language_model(
         return _sparse_model(languages, idf, np.zeros((len(idf), 0), np.float32))
 
     examples = _draw_examples(labelled, {size.lang: size.texts for size in sizes}, max_examples_per_language)
-    model = _sparse_model(languages, idf, _train(examples.where("NOT calibrates"), idf, len(languages), ftrl))
-    return model._replace(temperature=_best_temperature(examples.where("calibrates"), model))
+    with cached(examples.repartition(_SHARDS, "shard")) as shards:
+        model = _sparse_model(languages, idf, _train(shards.where("NOT calibrates"), idf, len(languages), ftrl))
+        return model._replace(temperature=_best_temperature(shards.where("calibrates"), model))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -162,15 +164,15 @@ def _features_of_each(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _draw_examples(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) -> DataFrame:
-    """Store each language's `limit` texts with the lowest hashes. They are thinned before any of them is shuffled."""
+    """Each language's `limit` texts with the lowest hashes. They are thinned before any of them is shuffled."""
     label = (F.array_position(F.lit(list(distinct_texts)), F.col("lang")) - 1).cast("int")
     shares = F.lit([(1.25 * limit + 32) / max(texts, 1) for texts in distinct_texts.values()])
     drawn = labelled.select(utf8().alias("text"), label.alias("label"), uniform_hash("text").alias("draw"))
-    drawn = drawn.where(F.col("draw") < shares[F.col("label")]).distinct()
+    drawn = as_scratch_table(drawn.where(F.col("draw") < shares[F.col("label")]).distinct())
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= limit)
+    chosen = drawn.select("label", "draw", rank.alias("rank")).where(F.col("rank") <= limit)
     roles = {"shard": F.col("rank") % _SHARDS, "calibrates": F.col("rank") % _CALIBRATION_EVERY == 0}
-    return as_scratch_table(chosen.withColumns(roles))
+    return look_up(drawn, chosen, ["label", "draw"], "inner").withColumns(roles)
 
 
 def _with_excerpts(shard: pa.Table, seed: int) -> Iterator[tuple[str, int]]:
@@ -189,21 +191,26 @@ def _with_excerpts(shard: pa.Table, seed: int) -> Iterator[tuple[str, int]]:
 
 def _train(examples: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl) -> np.ndarray:
     """The weights per feature and class. After each epoch Spark averages the shards' changes to each state cell."""
-    state = np.zeros((2, len(idf), classes), np.float32)
-    for epoch in range(ftrl.epochs):
+    shape = (2, len(idf), classes)
 
+    def mean_changes(epoch: int, used_cells: np.ndarray, used_values: np.ndarray) -> pa.Table:
         def train_shard(shard: pa.Table) -> pa.Table:
-            own = state.copy()
+            own = np.zeros(shape, np.float32)
+            own.flat[used_cells] = used_values
             for text, label in _with_excerpts(shard, epoch):
                 features, values = _tf_idf(text, idf)
                 touched = own[:, features]
                 own[:, features] = touched + ftrl.step(touched, values, label)
-            cells = np.flatnonzero(own != state)
-            return pa.table({"cell": cells, "change": (own.flat[cells] - state.flat[cells]).astype(float)})
+            own.flat[used_cells] -= used_values
+            cells = np.flatnonzero(own)
+            return pa.table({"cell": cells, "change": own.flat[cells].astype(float)})
+
+        changes = examples.groupBy("shard").applyInArrow(train_shard, "cell long, change double")
+        return changes.groupBy("cell").agg(F.avg("change").alias("change")).toArrow()
 
-        changes = examples.repartition(_SHARDS, "shard").groupBy("shard")
-        changes = changes.applyInArrow(train_shard, "cell long, change double")
-        mean = changes.groupBy("cell").agg(F.avg("change").alias("change")).toArrow()
+    state = np.zeros(shape, np.float32)
+    for epoch in range(ftrl.epochs):
+        mean = mean_changes(epoch, np.flatnonzero(state).astype(np.int32), state[state != 0])
         state.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
     return ftrl.weights(state)
 
