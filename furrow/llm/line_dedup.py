@@ -27,7 +27,8 @@ from furrow.llm.set_join import SET_COLUMNS, WORD_SLOTS, CandidateSearch, descri
 from furrow.llm.tasks import Batches, count_slots, in_slices, per_row
 from furrow.llm.words import hash_words, lower_case, word_bounds
 from furrow.scaling.joins import look_up, union_by_name
-from furrow.scaling.scratch import as_scratch_table
+from furrow.scaling.scratch import as_scratch_table, scratch_path
+from furrow.storage import staged
 
 THRESHOLD = 0.8
 
@@ -44,21 +45,14 @@ def find_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, cell
 
     That line is given as `match_doc_id`, `match_line_number` and `similarity`; where several match, it is one of them.
     Lines without words never repeat, and rows with a null id or text take no part. Equal rows are one document.
-    Different texts under one id are ordered by their checksum. No task gets much over `cell_postings` lines of a word.
+    Different texts under one id are ordered by their checksum. Lines of any length are compared whole, other columns
+    are ignored, and an empty table gives no rows. No task gets much over `cell_postings` lines of one word.
     """
     if not 0.01 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.01 and 1.")
     least = Fraction(threshold).limit_denominator(10_000)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    lines = as_scratch_table(_describe_lines(texts, least))
-
-    digest = ["digest_low", "digest_high"]
-    repeated = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-    lines = look_up(lines, repeated.where("copies > 1").drop("copies"), digest).drop(*digest)
-    is_first = F.col("first") == F.struct(*_LINE)
-    copies = lines.where(~is_first).select(*_LINE, "first.*", F.lit(1.0)).toDF(*_LINE, *_MATCH, "similarity")
-    sets = as_scratch_table(lines.where("first IS NULL").union(lines.where(is_first).distinct()).drop("first"))
-
+    sets, copies = _split_off_copies(_describe_lines(texts, least))
     matches = [copies, *_near_matches(sets, texts, least, cell_postings)]
     earliest = union_by_name(matches).groupBy(*_LINE).agg(F.min(F.struct(*_MATCH, "similarity")).alias("match"))
     return earliest.select(
@@ -156,6 +150,17 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return texts.mapInArrow(describe, f"doc_id long, line long, digest_low long, digest_high long, {SET_COLUMNS}")
 
 
+def _split_off_copies(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets of the lines that are the first with their digest, and each other line paired with that first."""
+    digest, is_first = ["digest_low", "digest_high"], F.col("first") == F.struct(*_LINE)
+    with staged(described, scratch_path(described.sparkSession, "lines")) as lines:
+        repeated = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
+        lines = look_up(lines, repeated.where("copies > 1").drop("copies"), digest).drop(*digest)
+        marked = as_scratch_table(lines.withColumn("prefix", F.when(~is_first, None).otherwise(F.col("prefix"))))
+    sets = marked.where("first IS NULL").union(as_scratch_table(marked.where(is_first).distinct())).drop("first")
+    return sets, marked.where(~is_first).select(*_LINE, "first.*", F.lit(1.0)).toDF(*_LINE, *_MATCH, "similarity")
+
+
 def _near_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_postings: int) -> Iterator[DataFrame]:
     """Tables of verified pairs, among which every line that has an earlier match gets at least one."""
     search = CandidateSearch(sets, threshold, cell_postings)
@@ -198,7 +203,6 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
 
     holders = look_up(texts.withColumn("text_checksum", _checksum()), wanted, keys, "inner")
     contents = holders.select("doc_id", F.inline(bind(F.split("text", "\n"), wanted_lines))).toDF(*_LINE, "content")
-    contents = as_scratch_table(contents.distinct())
 
     def similarity(content: bytes, match_content: bytes) -> float | None:
         own, other = set(lower_case(content).split()), set(lower_case(match_content).split())
@@ -206,6 +210,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
         united = len(own) + len(other) - shared
         return shared / united if shared * threshold.denominator >= united * threshold.numerator else None
 
-    joined = pairs.join(contents, _LINE).join(contents.toDF(*_MATCH, "match_content"), _MATCH)
-    scored = joined.withColumn("similarity", per_row(similarity, "double")("content", "match_content"))
-    return as_scratch_table(scored.select(*_LINE, *_MATCH, "similarity")).dropna()
+    with staged(contents.distinct(), scratch_path(texts.sparkSession, "contents")) as stored:
+        joined = pairs.join(stored, _LINE).join(stored.toDF(*_MATCH, "match_content"), _MATCH)
+        scored = joined.withColumn("similarity", per_row(similarity, "double")("content", "match_content"))
+        return as_scratch_table(scored.select(*_LINE, *_MATCH, "similarity")).dropna()
