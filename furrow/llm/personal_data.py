@@ -29,7 +29,7 @@ class SpanClassifier(NamedTuple):
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Learn from every candidate span in `text`. Where there are none, the labelers' prior reliabilities decide.
 
-    Only one count per kind and pattern of features is collected: at most 16,896 rows, whatever the corpus.
+    Only one count per kind and pattern of features is collected: at most 18,432 rows, whatever the corpus.
     """
     spans = _candidates(documents.select("text")).select(F.explode_outer("candidates").alias("span"))
     histogram = sorted(row for row in spans.groupBy("span.kind", "span.features").count().collect() if row.kind)
