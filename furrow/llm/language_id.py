@@ -12,12 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.expressions import utf8
 from furrow.llm.tasks import Batches, count_slots, per_row, uniform_hash
-from furrow.scaling.joins import look_up
 from furrow.scaling.scratch import as_scratch_table, cached
 
 UNDETERMINED = "und"
@@ -164,15 +163,20 @@ def _features_of_each(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _draw_examples(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) -> DataFrame:
-    """Each language's `limit` texts with the lowest hashes. They are thinned before any of them is shuffled."""
+    """Each language's `limit` texts with the lowest hashes.
+
+    Texts are first thinned to a quarter more than that, so only so many are shuffled and have their hashes collected.
+    """
     label = (F.array_position(F.lit(list(distinct_texts)), F.col("lang")) - 1).cast("int")
     shares = F.lit([(1.25 * limit + 32) / max(texts, 1) for texts in distinct_texts.values()])
     drawn = labelled.select(utf8().alias("text"), label.alias("label"), uniform_hash("text").alias("draw"))
     drawn = as_scratch_table(drawn.where(F.col("draw") < shares[F.col("label")]).distinct())
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = drawn.select("label", "draw", rank.alias("rank")).where(F.col("rank") <= limit)
+    keys = drawn.select("label", "draw").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+    labels = keys["label"].to_numpy()
+    ranks = np.arange(1, len(labels) + 1) - np.searchsorted(labels, labels)
+    chosen = labelled.sparkSession.createDataFrame(keys.append_column("rank", [ranks]).filter(ranks <= limit))
     roles = {"shard": F.col("rank") % _SHARDS, "calibrates": F.col("rank") % _CALIBRATION_EVERY == 0}
-    return look_up(drawn, chosen, ["label", "draw"], "inner").withColumns(roles)
+    return drawn.join(F.broadcast(chosen), ["label", "draw"]).withColumns(roles)
 
 
 def _with_excerpts(shard: pa.Table, seed: int) -> Iterator[tuple[str, int]]:
