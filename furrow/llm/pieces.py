@@ -26,6 +26,8 @@ from furrow.llm.tokenizer_files import read_tokenizer_file
 # A model writes a space as this sign. Here it is turned back into a space, which keeps ASCII texts ASCII.
 _SPACE_SIGN = "▁"
 _NEIGHBOUR_CAPACITY = 100_000
+_STRETCH_CAPACITY = 6_000_000
+_SLICE_BYTES = 512 * 1024
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
@@ -40,7 +42,7 @@ def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -
     vocabulary = _ship(documents.sparkSession, model_file)
 
     def encode(batches: Batches) -> Batches:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
             piece_ids = vocabulary().encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "piece_ids": piece_ids}
             if verify:
@@ -158,7 +160,7 @@ class _Vocabulary:
         self._is_cut[:, ord(" ")], self._is_cut[:, _CONTINUATION_BYTES] = True, False
         for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
             self._is_cut[pair] = False
-        self._stretches = Memo(self._encode_stretch)
+        self._stretches = Memo(self._encode_stretch, _STRETCH_CAPACITY)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""

@@ -45,6 +45,8 @@ class Memo(dict):
     `capacity` counts the characters of the texts, plus a fixed share per entry, so long texts fill it sooner.
     """
 
+    __slots__ = ("_function", "_capacity", "_used")
+
     def __init__(self, function: Callable[[str], Any], capacity: int = 12_000_000):
         super().__init__()
         self._function, self._capacity, self._used = function, capacity, 0
