@@ -17,33 +17,46 @@ from furrow.llm.simhash import drop_near_duplicates
 from furrow.scaling.scratch import as_scratch_table
 from furrow.sources.tables import read_table, read_table_spread
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts to Python in small batches. Each is held several times over."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop documents that have no letter or are in none of them for certain.
 
     A document without a label is judged like any other. Null and empty texts have no letter.
     """
+    _limit_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that repeat an earlier one, and bring `n_chars` up to date. Every row stays; null stays null."""
+    _limit_batches(spark)
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each SimHash group. Documents left without words are one such group."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item. Null and empty texts hold none."""
+    _limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `doc_id`, its SentencePiece ids and whether they decode to its text; nulls for a null text."""
+    _limit_batches(spark)
     return encode_pieces(docs, PIECE_MODEL, verify=True)
 
 
