@@ -1,9 +1,10 @@
 """Ways to combine tables. Side tables are broadcast only after their size has been measured."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_of, unused_name
@@ -12,22 +13,27 @@ from furrow.scaling.scratch import cut_lineage
 BROADCAST_BYTES_SETTING = "spark.furrow.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The size of the bitmap that `bitmap_construct_agg` makes for each group.
+_PAGE_BITS = 32_768
+_BITS_PER_KEY = 128
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute `table` and mark it for broadcast if its rows, measured as JSON, fit the limit.
 
     A larger table is marked for a sort-merge join, whose skewed partitions adaptive execution splits.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    table = cut_lineage(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return table.hint("broadcast" if size <= limit else "merge")
+    table, _, size = _measured(table)
+    return table.hint("broadcast" if size <= _broadcast_limit(table) else "merge")
 
 
-def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other and the columns of `rows` keep their order."""
+def join_on_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """An equi-join in which the columns of `rows` keep their order and, by default, null keys match each other."""
     aliases = {key: unused_name(f"_joined_{key}", rows.columns) for key in keys}
-    same_keys = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    same_keys = all_of(own.eqNullSafe(other) if match_nulls else own == other for own, other in sides)
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
@@ -36,6 +42,56 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_on_keys(rows, broadcast_if_small(table), keys, how)
 
 
+def look_up_sparse(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`look_up` for rows that cost more to shuffle than to read twice, and of which many have no match.
+
+    Of a table too large to broadcast, a bitmap of the hashed keys is broadcast instead, within the same limit. Only
+    rows whose bit is set enter the shuffle. With more keys than bits, all rows do. Null keys match nothing, which lets
+    Spark leave rows in place if they are stored in buckets by the keys.
+    """
+    table, count, size = _measured(table)
+    limit = _broadcast_limit(table)
+    pages = min(math.ceil(count * _BITS_PER_KEY / _PAGE_BITS), 8 * limit // _PAGE_BITS)
+
+    def joined(own: DataFrame) -> DataFrame:
+        return join_on_keys(own, table.hint("broadcast" if size <= limit else "merge"), keys, how, match_nulls=False)
+
+    if size <= limit or count > pages * _PAGE_BITS:
+        return joined(rows)
+    possible, unmatched = _sift(rows, table, keys, pages)
+    return union_by_name([joined(possible), unmatched]) if how in ("left", "left_anti") else joined(possible)
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int, int]:
+    """The computed table, its number of rows, and their bytes as JSON."""
+    table = cut_lineage(table)
+    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return table, count, size or 0
+
+
+def _sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], pages: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `table`, and those whose keys are certainly not."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    page, bit = F.shiftrightunsigned(hashed, 32) % pages, F.pmod(hashed, F.lit(_PAGE_BITS))
+    number, bitmap = (unused_name(name, rows.columns) for name in ("_page", "_bitmap"))
+
+    # Shuffled first: a partial bitmap from every task for every page would far outweigh the keys themselves.
+    bits = table.select(page.alias(number), bit.alias("bit")).repartition(number)
+    bitmaps = bits.groupBy(number).agg(F.bitmap_construct_agg("bit").alias(bitmap))
+    paged = rows.join(F.broadcast(bitmaps), page == F.col(number), "left")
+    is_set = F.coalesce(_has_bit(F.col(bitmap), bit.cast("int")), F.lit(False))
+    return paged.where(is_set).drop(number, bitmap), paged.where(~is_set).drop(number, bitmap)
+
+
+def _has_bit(bitmap: Column, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.scaling import joins
 from furrow.scaling.components import connected_components
 from furrow.scaling.groups import GROUP_ROWS_SETTING, running_max, running_sum, split_groups
-from furrow.scaling.joins import BROADCAST_BYTES_SETTING, look_up
+from furrow.scaling.joins import BROADCAST_BYTES_SETTING, look_up, look_up_sparse
 from furrow.scaling.scratch import checkpoint_folder
 from furrow.session import session_settings
 from tests.builders import rows_of
@@ -78,6 +79,41 @@ def test_a_side_table_is_broadcast_only_if_it_proves_small(spark, limit, join):
     assert rows_of(joined, "value", "label") == [(1.0, "first"), (2.0, "unknown"), (3.0, None)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "has_bitmap"), [("1000000", False), ("8192", True), ("0", False)])
+def test_a_sparse_look_up_equals_a_plain_join(spark, how, limit, has_bitmap):
+    key = F.nullif(F.col("id") % 5_000, F.lit(7)).alias("key")
+    rows = spark.range(6_000).select(F.col("id").alias("_page"), key.cast("int"))
+    table = spark.range(0, 5_100, 7).select(key, F.col("id").alias("label"))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+        joined = look_up_sparse(rows, table, ["key"], how)
+    assert ("bitmap_construct_agg" in plan_of(joined)) == has_bitmap
+    assert joined.dtypes[:2] == rows.dtypes
+    assert sorted(joined.collect()) == sorted(rows.join(table, "key", how).select(joined.columns).collect())
+
+
+def test_a_sparse_look_up_shuffles_little_more_than_the_rows_that_match(spark, monkeypatch):
+    shuffled, join = [], joins.join_on_keys
+
+    def counting(rows, *arguments, **options):
+        shuffled.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "join_on_keys", counting)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "16384"}):
+        kept = look_up_sparse(spark.range(100_000), spark.range(0, 100_000, 50), ["id"], "left_anti")
+    assert kept.count() == 98_000
+    assert 2_000 <= sum(shuffled) < 4_000
+
+
+def test_a_sparse_look_up_leaves_bucketed_rows_in_place(spark, tmp_path):
+    spark.range(1_000).write.bucketBy(8, "id").option("path", str(tmp_path / "rows")).saveAsTable("bucketed_rows")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        kept = look_up_sparse(spark.table("bucketed_rows"), spark.range(0, 1_000, 2), ["id"], "left_anti")
+    assert "hashpartitioning(_joined_id#" in plan_of(kept) and "hashpartitioning(id#" not in plan_of(kept)
+    assert kept.count() == 500
+
+
 def test_components_follow_long_chains(spark):
     nodes = list(range(120))
     random.Random(3).shuffle(nodes)
