@@ -26,7 +26,7 @@ from furrow.llm.expressions import bind, utf8
 from furrow.llm.set_join import SET_COLUMNS, WORD_SLOTS, CandidateSearch, describe_sets, rarity_ranks, slots_of
 from furrow.llm.tasks import Batches, count_slots, in_slices, per_row
 from furrow.llm.words import hash_words, lower_case, word_bounds
-from furrow.scaling.joins import look_up, union_by_name
+from furrow.scaling.joins import look_up_sparse, union_by_name
 from furrow.scaling.scratch import as_scratch_table, scratch_path
 from furrow.storage import staged
 
@@ -82,7 +82,7 @@ def remove_lines(documents: DataFrame, repeats: DataFrame, numbers_column: str |
     row = F.col("row").withField("text", F.when(F.isnull("numbers"), text).otherwise(bind(F.split(text, "\n"), kept)))
     if numbers_column:
         row = row.withField(numbers_column, F.coalesce("numbers", F.array()))
-    return look_up(rows, removed, keys).select(row.alias("row")).select("row.*")
+    return look_up_sparse(rows, removed, keys).select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -155,7 +155,7 @@ def _split_off_copies(described: DataFrame) -> tuple[DataFrame, DataFrame]:
     digest, is_first = ["digest_low", "digest_high"], F.col("first") == F.struct(*_LINE)
     with staged(described, scratch_path(described.sparkSession, "lines")) as lines:
         repeated = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-        lines = look_up(lines, repeated.where("copies > 1").drop("copies"), digest).drop(*digest)
+        lines = look_up_sparse(lines, repeated.where("copies > 1").drop("copies"), digest).drop(*digest)
         marked = as_scratch_table(lines.withColumn("prefix", F.when(~is_first, None).otherwise(F.col("prefix"))))
     sets = marked.where("first IS NULL").union(as_scratch_table(marked.where(is_first).distinct())).drop("first")
     return sets, marked.where(~is_first).select(*_LINE, "first.*", F.lit(1.0)).toDF(*_LINE, *_MATCH, "similarity")
@@ -167,7 +167,7 @@ def _near_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_p
 
     def flagged(lines: DataFrame, is_open: bool) -> DataFrame:
         flags = lines.select(*_LINE, F.lit(is_open).alias("is_open")).distinct()
-        return look_up(sets, flags, _LINE).fillna({"is_open": not is_open})
+        return look_up_sparse(sets, flags, _LINE).fillna({"is_open": not is_open})
 
     doubts = as_scratch_table(search.closest())
     yield (found := _verify(_closest(doubts, 1), texts, threshold))
@@ -201,7 +201,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
     def wanted_lines(lines: Column) -> Column:
         return F.transform("wanted", lambda line: F.struct(line, lines[_line_number(line)].cast("binary")))
 
-    holders = look_up(texts.withColumn("text_checksum", _checksum()), wanted, keys, "inner")
+    holders = look_up_sparse(texts.withColumn("text_checksum", _checksum()), wanted, keys, "inner")
     contents = holders.select("doc_id", F.inline(bind(F.split("text", "\n"), wanted_lines))).toDF(*_LINE, "content")
 
     def similarity(content: bytes, match_content: bytes) -> float | None:
