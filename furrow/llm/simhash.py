@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from furrow.llm.expressions import utf8
 from furrow.llm.tasks import Batches, in_slices, per_row
 from furrow.scaling.components import connected_components
-from furrow.scaling.joins import broadcast_if_small, look_up
+from furrow.scaling.joins import broadcast_if_small, look_up, look_up_sparse
 from furrow.scaling.scratch import as_scratch_table
 
 SHINGLE_WORDS = 3
@@ -118,7 +118,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     is_copy = F.bool_and(F.col("doc_id") != F.col("component_id"))
     copies = groups.groupBy("doc_id").agg(is_copy.alias("is_copy")).where("is_copy").select("doc_id")
-    return look_up(documents, copies, ["doc_id"], "left_anti")
+    return look_up_sparse(documents, copies, ["doc_id"], "left_anti")
 
 
 def _hamming_ball(width: int, radius: int) -> np.ndarray:

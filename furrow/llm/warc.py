@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from furrow.llm.expressions import optional_column, utf8
 from furrow.llm.tasks import Batches
-from furrow.scaling.joins import look_up
+from furrow.scaling.joins import look_up, look_up_sparse
 from furrow.storage import arrow_location, make_folder, scan_parquet
 
 MIN_REVISIT_BYTES = 1_000
@@ -60,7 +60,7 @@ def write_archives(
     is_shared = (F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull()
     latest = F.max(F.struct("page_id", "record_id", "url", "date"))
     originals = captures.where(is_shared).groupBy("digest").agg(latest.alias("original"), F.count("*").alias("copies"))
-    captures = look_up(captures, originals.where("copies > 1").drop("copies"), ["digest"])
+    captures = look_up_sparse(captures, originals.where("copies > 1").drop("copies"), ["digest"])
     original = F.when(F.col("original.page_id") != F.col("page_id"), F.col("original"))
 
     def write(batches: Batches) -> Batches:
@@ -113,7 +113,7 @@ def read_pages(files: DataFrame) -> DataFrame:
     records = read_records(files, with_payload=True)
     responses = records.where("record_type = 'response'")
     revisits = read_records(files).where("record_type = 'revisit'")
-    needed = look_up(responses, revisits.select("payload_digest").distinct(), ["payload_digest"], "left_semi")
+    needed = look_up_sparse(responses, revisits.select("payload_digest").distinct(), ["payload_digest"], "left_semi")
     restored = look_up(revisits, needed.select("payload_digest", "payload").distinct(), ["payload_digest"])
     html = F.col("payload").cast("string").alias("html")
     return responses.unionByName(restored).select("page_id", "url", "fetched_at", html)
