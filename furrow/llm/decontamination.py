@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from furrow.llm.expressions import bind, text_or_empty, utf8
 from furrow.llm.tasks import once_per_worker, per_row
-from furrow.scaling.joins import look_up
+from furrow.llm.window_filter import possible_holders
+from furrow.scaling.joins import look_up, look_up_sparse
 from furrow.scaling.scratch import as_scratch_table
+from furrow.storage import no_rows
 
 WINDOW_WORDS = 10
 
@@ -24,6 +26,7 @@ WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 512 * 1024
 
 _PASSAGE_WINDOWS = 200
+_FILTER_BYTES_PER_BYTE = 2
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _LEAKS = (
@@ -50,7 +53,8 @@ def find_benchmark_leaks(
     corpus gives no rows and an empty benchmark no hits.
 
     The benchmark is measured before it is broadcast. One above `max_benchmark_bytes` is dealt into several automata,
-    at one scan of the corpus each, with the same result.
+    with the same result. These scan only the texts that a Bloom filter of all windows cannot rule out, so more
+    automata do not mean more passes over the corpus.
     """
     passages = F.concat(*(_passages(text_or_empty(name), window_words) for name in text_columns))
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(passages).alias("text"))
@@ -71,15 +75,19 @@ def find_benchmark_leaks(
     if shares == 1:
         return documents.withColumn("leaks", scan(0, utf8(), nothing))
 
-    rows = documents.select(F.struct("*").alias("row"), F.sha2(utf8(), 256).alias("digest"))
-    text, found = utf8("row.text"), None
+    digest, texts = F.sha2(utf8(), 256).alias("digest"), documents.select(utf8().alias("text"))
+    suspects = possible_holders(texts, items, _normalise, window_words, _FILTER_BYTES_PER_BYTE * size)
+    suspects = as_scratch_table(suspects.distinct().select(digest, "text"))
+    found = no_rows(documents.sparkSession, f"digest string, leaks {_LEAKS}")
     for share in range(shares):
-        known = rows.withColumn("leaks", nothing) if found is None else look_up(rows, found, ["digest"])
-        scanned = known.withColumn("leaks", scan(share, text, F.col("leaks")))
-        if share < shares - 1:
-            hits = scanned.select("digest", F.explode(F.filter(F.array("leaks"), lambda leaks: leaks["n_hit"] > 0)))
-            found = as_scratch_table(hits.toDF("digest", "leaks").distinct())
-    return scanned.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
+        leaks = scan(share, F.col("text"), F.col("leaks")).alias("leaks")
+        scanned = look_up(suspects, found, ["digest"]).select("digest", leaks)
+        found = as_scratch_table(scanned).where("leaks.n_hit > 0")
+
+    rows = look_up_sparse(documents.select(F.struct("*").alias("row"), digest), found, ["digest"])
+    n_words = F.regexp_count(text_or_empty("row.text"), F.lit(_WORD.pattern))
+    leaks = F.coalesce("leaks", F.struct(n_words, F.lit(0), F.array(), F.array()).cast(_LEAKS))
+    return rows.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -99,6 +107,11 @@ def _passages(text: Column, window_words: int) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(_WORD.pattern), 0), cut)
 
 
+def _normalise(text: bytes) -> bytes:
+    """A text with A to Z lower-cased and a space for each byte that is no part of a word."""
+    return text.translate(_NORMAL_BYTES)
+
+
 def _spaced(words: Sequence[bytes]) -> str:
     """The words between single spaces, so that a window can only match whole words. Each byte is one symbol."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
@@ -108,7 +121,7 @@ def _build_automaton(items: Sequence[tuple[str | None, bytes]], window_words: in
     """An automaton whose value for a window is its number of words and the ids of the items that hold it."""
     automaton = ahocorasick.Automaton()
     for item_id, text in items:
-        words = text.translate(_NORMAL_BYTES).split()
+        words = _normalise(text).split()
         length = min(window_words, len(words))
         for first in range(len(words) - length + 1 if words else 0):
             window = _spaced(words[first : first + length])
@@ -121,7 +134,7 @@ def _build_automaton(items: Sequence[tuple[str | None, bytes]], window_words: in
 
 def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
     """One text's leaks, merged with those that `earlier` automata found in it."""
-    words = text.translate(_NORMAL_BYTES).split()
+    words = _normalise(text).split()
     spaced = _spaced(words)
     stretches = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
     owners, end_word, position = {}, 0, 0
