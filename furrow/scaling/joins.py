@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_of, unused_name
-from furrow.scaling.scratch import cut_lineage
+from furrow.scaling.scratch import as_scratch_table, cut_lineage
 
 BROADCAST_BYTES_SETTING = "spark.furrow.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,7 +23,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table is marked for a sort-merge join, whose skewed partitions adaptive execution splits.
     """
-    table, _, size = _measured(table)
+    table = cut_lineage(table)
+    _, size = _measure(table)
     return table.hint("broadcast" if size <= _broadcast_limit(table) else "merge")
 
 
@@ -49,7 +50,8 @@ def look_up_sparse(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     rows whose bit is set enter the shuffle. With more keys than bits, all rows do. Null keys match nothing, which lets
     Spark leave rows in place if they are stored in buckets by the keys.
     """
-    table, count, size = _measured(table)
+    table = as_scratch_table(table)
+    count, size = _measure(table)
     limit = _broadcast_limit(table)
     pages = min(math.ceil(count * _BITS_PER_KEY / _PAGE_BITS), 8 * limit // _PAGE_BITS)
 
@@ -71,11 +73,10 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, int, int]:
-    """The computed table, its number of rows, and their bytes as JSON."""
-    table = cut_lineage(table)
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """A table's number of rows, and their bytes as JSON."""
     count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return table, count, size or 0
+    return count, size or 0
 
 
 def _sift(rows: DataFrame, table: DataFrame, keys: Sequence[str], pages: int) -> tuple[DataFrame, DataFrame]:
