@@ -170,7 +170,7 @@ def _near_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_p
         return look_up_sparse(sets, flags, _LINE).fillna({"is_open": not is_open})
 
     doubts = as_scratch_table(search.closest())
-    yield (found := _verify(_closest(doubts, 1), texts, threshold))
+    yield (found := _verify(as_scratch_table(_closest(doubts, 1)), texts, threshold))
     for quota in (_QUOTA_GROWTH**step for step in count(1)):
         doubts = as_scratch_table(doubts.join(found, _LINE, "left_anti"))
         if doubts.isEmpty():
@@ -185,18 +185,20 @@ def _near_matches(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_p
 
 def _closest(candidates: DataFrame, limit: int) -> DataFrame:
     """Each line's `limit` likeliest matches with their `rank`, however many shared words proposed each of them."""
-    pairs = candidates.where("doc_id <> match_doc_id OR line <> match_line").groupBy(*_LINE, *_MATCH)
+    pairs = candidates.where("doc_id <> match_doc_id OR line <> match_line").drop("word")
+    if limit > 1:
+        pairs = pairs.groupBy(*_LINE, *_MATCH).agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy(*_LINE).orderBy("distance", *_MATCH))
-    return pairs.agg(F.min("distance").alias("distance")).withColumn("rank", rank).where(F.col("rank") <= limit)
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs whose real words are similar enough. Only the lines that they name leave their documents."""
-    pairs = as_scratch_table(candidates.select(*_LINE, *_MATCH))
-    named = pairs.select(*_LINE).union(pairs.select(*_MATCH)).distinct()
+    """The stored pairs whose real words are similar enough. Only the lines that they name leave their documents."""
+    pairs = candidates.select(*_LINE, *_MATCH)
+    named = pairs.select(*_LINE).union(pairs.select(*_MATCH))
     keys = ["doc_id", "text_checksum"]
     wanted = named.withColumn("text_checksum", F.shiftright("line", _NUMBER_BITS)).groupBy(*keys)
-    wanted = wanted.agg(F.collect_list("line").alias("wanted"))
+    wanted = wanted.agg(F.collect_set("line").alias("wanted"))
 
     def wanted_lines(lines: Column) -> Column:
         return F.transform("wanted", lambda line: F.struct(line, lines[_line_number(line)].cast("binary")))
