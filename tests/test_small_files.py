@@ -12,7 +12,10 @@ from furrow.session import SMALL_BATCHES_SETTING, session_settings
 from furrow.sinks.single_files import FILE_NAME, write_single_files
 from furrow.sinks.stages import write_batches
 from furrow.sources.batches import read_stage
+from furrow.sources.small_files import read_every_leaf
+from furrow.sources.stores import read_leaves
 from tests.builders import START, data_files, frame, hourly, reading, rows_of, with_broken_data
+from tests.comparison import assert_same_table
 
 
 def file_names(folder):
@@ -52,3 +55,13 @@ def test_many_small_batches_are_one_sorted_file_each_and_are_damaged_alone(spark
         assert rows_of(stage.damaged) == [("broken",)]
         assert rows_of(stage.rows) == rows_of(rows.where("batch_id != 'broken'"))
         assert not any(name.endswith(FILE_NAME) for name in stage.rows.inputFiles())
+
+
+def test_tasks_read_the_same_leaves_as_a_scan_without_gathering_their_paths(spark, warehouse):
+    columns = "batch_id string, value double, absent int"
+    assert read_every_leaf(spark, warehouse.partitioned, columns).isEmpty()
+    ids = ["", "~", "007", "a/b=c", "x ", "100%+", "x" * 900]
+    write_partitioned_copy(frame(spark, [reading(hour, sensor_id=id_) for id_ in ids for hour in (0, 24)]), warehouse)
+    leaves = read_every_leaf(spark, warehouse.partitioned, columns)
+    assert not leaves.inputFiles()
+    assert_same_table(leaves, read_leaves(spark, warehouse.partitioned, columns))
