@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from furrow.plans.publish import write_partitioned_copy
+from furrow.queries.stages import run_all_stages
 from furrow.session import SMALL_BATCHES_SETTING, session_settings
 from furrow.sinks.single_files import FILE_NAME, write_single_files
 from furrow.sinks.stages import write_batches
@@ -65,3 +66,10 @@ def test_tasks_read_the_same_leaves_as_a_scan_without_gathering_their_paths(spar
     leaves = read_every_leaf(spark, warehouse.partitioned, columns)
     assert not leaves.inputFiles()
     assert_same_table(leaves, read_leaves(spark, warehouse.partitioned, columns))
+
+
+def test_the_whole_run_reports_its_leaves_without_gathering_their_paths(spark, tmp_path):
+    frame(spark, hourly([1, 3])).write.parquet(str(tmp_path / "raw_readings.parquet"))
+    days = run_all_stages(spark, str(tmp_path))
+    assert not days.inputFiles()
+    assert rows_of(days, "sensor_id", "row_count", "avg_value") == [("s1", 2, 2)]
