@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from furrow.plans.publish import write_partitioned_copy
+from furrow.plans.publish import update_partitioned_copy, write_partitioned_copy
 from furrow.queries.stages import run_all_stages
 from furrow.session import SMALL_BATCHES_SETTING, session_settings
 from furrow.sinks.single_files import FILE_NAME, write_single_files
@@ -15,7 +15,7 @@ from furrow.sinks.stages import write_batches
 from furrow.sources.batches import read_stage
 from furrow.sources.small_files import read_every_leaf
 from furrow.sources.stores import read_leaves
-from tests.builders import START, data_files, frame, hourly, reading, rows_of, with_broken_data
+from tests.builders import START, data_files, deliver, frame, hourly, reading, rows_of, with_broken_data
 from tests.comparison import assert_same_table
 
 
@@ -73,3 +73,11 @@ def test_the_whole_run_reports_its_leaves_without_gathering_their_paths(spark, t
     days = run_all_stages(spark, str(tmp_path))
     assert not days.inputFiles()
     assert rows_of(days, "sensor_id", "row_count", "avg_value") == [("s1", 2, 2)]
+
+
+def test_a_batch_that_returns_to_the_stage_is_published_by_tasks(spark, raw, warehouse):
+    for batch, value in (("2", 2), ("1", 1)):
+        deliver(raw, batch, [reading(value=value)])
+        update_partitioned_copy(read_stage(spark, str(raw)), warehouse)
+    assert file_names(warehouse.partitioned) == {FILE_NAME}
+    assert rows_of(read_every_leaf(spark, warehouse.partitioned, "value double"), "value") == [(1,), (2,)]
