@@ -81,3 +81,11 @@ def test_a_batch_that_returns_to_the_stage_is_published_by_tasks(spark, raw, war
         update_partitioned_copy(read_stage(spark, str(raw)), warehouse)
     assert file_names(warehouse.partitioned) == {FILE_NAME}
     assert rows_of(read_every_leaf(spark, warehouse.partitioned, "value double"), "value") == [(1,), (2,)]
+
+
+def test_a_restated_leaf_is_replaced_within_its_folder(spark, warehouse):
+    write_partitioned_copy(frame(spark, [reading(value=1)]), warehouse)
+    before = data_files(warehouse.partitioned)
+    write_partitioned_copy(frame(spark, [reading(value=2)]), warehouse)
+    assert data_files(warehouse.partitioned).keys() == before.keys()
+    assert rows_of(read_every_leaf(spark, warehouse.partitioned, "value double"), "value") == [(2,)]
