@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 from furrow.plans.publish import update_partitioned_copy, write_partitioned_copy
 from furrow.queries.stages import run_all_stages
 from furrow.session import SMALL_BATCHES_SETTING, session_settings
+from furrow.sinks.leaves import leaf_files
 from furrow.sinks.single_files import FILE_NAME, write_single_files
 from furrow.sinks.stages import write_batches
 from furrow.sources.batches import read_stage
+from furrow.sources.layout import stored_columns
 from furrow.sources.small_files import read_every_leaf
 from furrow.sources.stores import read_leaves
 from tests.builders import START, data_files, deliver, frame, hourly, reading, rows_of, with_broken_data
@@ -89,3 +91,16 @@ def test_a_restated_leaf_is_replaced_within_its_folder(spark, warehouse):
     write_partitioned_copy(frame(spark, [reading(value=2)]), warehouse)
     assert data_files(warehouse.partitioned).keys() == before.keys()
     assert rows_of(read_every_leaf(spark, warehouse.partitioned, "value double"), "value") == [(2,)]
+
+
+def test_files_with_equal_columns_share_their_description():
+    first, second = (stored_columns(pa.schema({"value": pa.float64()})) for _ in range(2))
+    assert first[0] is second[0]
+
+
+def test_the_files_of_leaves_are_listed_without_opening_them(spark, warehouse):
+    ids = ["", "x" * 900]
+    write_partitioned_copy(frame(spark, [reading(sensor_id=id_) for id_ in ids]), warehouse)
+    for name in data_files(warehouse.partitioned):
+        Path(warehouse.partitioned, name).write_bytes(b"")
+    assert rows_of(leaf_files(spark, warehouse.partitioned), "sensor_id") == [(id_,) for id_ in ids]
