@@ -17,6 +17,7 @@ from furrow.operators.selection import (
 )
 from furrow.scaling.groups import GroupCensus, bracketed_medians, median_bracket, split_groups
 from furrow.scaling.joins import look_up
+from furrow.scaling.partitions import distinct_rows
 from furrow.scaling.scratch import as_scratch_table, cut_lineage
 from furrow.schema import BATCH
 
@@ -28,9 +29,12 @@ def batch_keys(rows: DataFrame) -> list[str]:
     return [BATCH] if BATCH in rows.columns else []
 
 
-def deduplicate(rows: DataFrame) -> DataFrame:
-    """Keep one of each set of rows that are equal in every column. Null and NaN equal each other."""
-    return without_nan(rows).distinct()
+def deduplicate(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Keep one of each set of rows that are equal in every column. Null and NaN equal each other.
+
+    `sized_by` is the table that `rows` were filtered from. It is counted now, to give the shuffle enough partitions.
+    """
+    return distinct_rows(without_nan(rows), 0 if sized_by is None else sized_by.count())
 
 
 def _moments() -> dict[str, Column]:

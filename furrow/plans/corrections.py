@@ -32,7 +32,7 @@ _DAY = ("date", *SERIES)
 
 def publishable_rows(rows: DataFrame) -> DataFrame:
     """The distinct, complete rows of the batches whose times are all valid, parsed and dated but not corrected."""
-    return with_parsed_time(deduplicate(drop_incomplete(drop_batches_with_invalid_times(rows))))
+    return with_parsed_time(deduplicate(drop_incomplete(drop_batches_with_invalid_times(rows)), sized_by=rows))
 
 
 def replace_batches(history: DataFrame, resent: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from furrow.queries.shared_sql import WITH_RAW, WITH_RAW_AND_RESENT
 from furrow.queries.workspace import new_warehouse
 from furrow.scaling.scratch import as_scratch_table, cut_lineage, scratch_path
 from furrow.schema import BATCH
-from furrow.sources.stores import read_leaves, read_stored_batches
+from furrow.sources.small_files import read_every_leaf
+from furrow.sources.stores import read_stored_batches
 from furrow.sources.tables import read_readings
 
 
@@ -55,7 +56,8 @@ def republish_after_repairs(spark: SparkSession, archive: str) -> DataFrame:
     warehouse, leaf = new_warehouse(spark), ["date", "sensor_id"]
 
     def stored_rows(name: str) -> DataFrame:
-        return read_leaves(spark, warehouse.partitioned, "value double").groupBy(*leaf).agg(F.count("*").alias(name))
+        stored = read_every_leaf(spark, warehouse.partitioned, "value double")
+        return stored.groupBy(*leaf).agg(F.count("*").alias(name))
 
     history = as_scratch_table(corrections.publishable_rows(read_readings(spark, archive)))
     write_partitioned_copy(history, warehouse)
