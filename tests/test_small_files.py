@@ -15,7 +15,7 @@ from furrow.sinks.single_files import FILE_NAME, write_single_files
 from furrow.sinks.stages import write_batches
 from furrow.sources.batches import read_stage
 from furrow.sources.layout import stored_columns
-from furrow.sources.small_files import read_every_leaf
+from furrow.sources.small_files import read_every_batch, read_every_leaf
 from furrow.sources.stores import read_leaves
 from tests.builders import START, data_files, deliver, frame, hourly, reading, rows_of, with_broken_data
 from tests.comparison import assert_same_table
@@ -104,3 +104,15 @@ def test_the_files_of_leaves_are_listed_without_opening_them(spark, warehouse):
     for name in data_files(warehouse.partitioned):
         Path(warehouse.partitioned, name).write_bytes(b"")
     assert rows_of(leaf_files(spark, warehouse.partitioned), "sensor_id") == [(id_,) for id_ in ids]
+
+
+def test_only_a_batch_that_is_written_again_gets_a_new_version(spark, warehouse):
+    def versions():
+        return dict(rows_of(read_every_batch(spark, warehouse.cleaned, "value double", "v"), "batch_id", "v"))
+
+    assert not versions()
+    write_batches(frame(spark, [reading(batch_id=batch) for batch in ("", "again")]), warehouse.cleaned)
+    Path(warehouse.cleaned, "batch_id=no files").mkdir()
+    before = versions()
+    write_batches(frame(spark, [reading(batch_id="again")]), warehouse.cleaned)
+    assert {batch: version == before[batch] for batch, version in versions().items()} == {"": True, "again": False}
