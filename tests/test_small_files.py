@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from furrow.plans.publish import update_partitioned_copy, write_partitioned_copy
+from furrow.plans.run import reconcile
 from furrow.queries.stages import run_all_stages
 from furrow.session import SMALL_BATCHES_SETTING, session_settings
 from furrow.sinks.leaves import leaf_files
@@ -116,3 +117,11 @@ def test_only_a_batch_that_is_written_again_gets_a_new_version(spark, warehouse)
     before = versions()
     write_batches(frame(spark, [reading(batch_id="again")]), warehouse.cleaned)
     assert {batch: version == before[batch] for batch, version in versions().items()} == {"": True, "again": False}
+
+
+def test_reconciling_counts_the_leaves_without_gathering_their_paths(spark, raw, warehouse):
+    deliver(raw, "b1", hourly([1, 2]))
+    write_partitioned_copy(frame(spark, hourly([1, 2])), warehouse)
+    counts = reconcile(spark, str(raw), warehouse)
+    assert not counts.inputFiles()
+    assert rows_of(counts, "raw_rows", "partitioned_rows") == [(2, 2)]
