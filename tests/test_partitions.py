@@ -2,9 +2,11 @@
 
 import math
 import uuid
+from datetime import timedelta
 
 import pytest
 
+from furrow.operators.rolling import rolling_average
 from furrow.plans.corrections import publishable_rows
 from furrow.scaling.groups import GROUP_ROWS_SETTING
 from furrow.scaling.partitions import TASK_ROWS_SETTING, distinct_rows
@@ -16,6 +18,7 @@ ROWS, TASK_ROWS = 2_000, 50
 
 OPERATORS = {
     "publishable rows": publishable_rows,
+    "seven-day average": lambda rows: rolling_average(rows, timedelta(days=7)),
 }
 
 
