@@ -79,7 +79,8 @@ def _with_statistics(rows: DataFrame, needs_median: Column | None = None) -> Dat
         groups = census.split(readings).distinct().with_aggregates(_moments())
         return _settled((groups if needs_median is None else groups.with_median("_median", F.col("value"))).rows())
 
-    readings = as_scratch_table(readings.distinct())
+    # Stored by group, so that a task which reads the copy holds the sketches of few groups.
+    readings = as_scratch_table(distinct_rows(readings, census.row_count, clustered_by=[*keys, "sensor_id"]))
     aggregates = _moments() | ({} if needs_median is None else {"_bracket": median_bracket(F.col("value"))})
     figures = _settled(readings.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items())))
     if needs_median is not None:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from furrow.operators.cleaning import clean
 from furrow.operators.rolling import rolling_average
 from furrow.plans.corrections import publishable_rows
 from furrow.scaling.groups import GROUP_ROWS_SETTING
@@ -19,6 +20,7 @@ ROWS, TASK_ROWS = 2_000, 50
 OPERATORS = {
     "publishable rows": publishable_rows,
     "seven-day average": lambda rows: rolling_average(rows, timedelta(days=7)),
+    "cleaning": clean,
 }
 
 
