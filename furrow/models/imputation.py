@@ -15,7 +15,8 @@ from furrow.models.ridge import fit_ridge, ridge_prediction
 from furrow.operators.selection import drop_incomplete, with_valid_time
 from furrow.scaling.groups import split_groups
 from furrow.scaling.joins import look_up
-from furrow.scaling.scratch import cut_lineage
+from furrow.scaling.partitions import sized_shuffles
+from furrow.scaling.scratch import as_scratch_table, cut_lineage
 from furrow.schema import SERIES
 
 _FEATURES = ("score_before", "score_after")
@@ -30,12 +31,19 @@ def impute_values(rows: DataFrame, hold_back_every: int | None = None) -> DataFr
     With `hold_back_every`, one clock hour in that many is hidden from the model and estimated too, so that the
     estimates can be judged against their `actual` values.
     """
+    with sized_shuffles(rows.sparkSession, rows.count()):
+        return _imputed(rows, hold_back_every)
+
+
+def _imputed(rows: DataFrame, hold_back_every: int | None) -> DataFrame:
     hour = epoch_hour(F.col("timestamp"))
     is_held_back = F.pmod(hour, F.lit(hold_back_every)) == 0 if hold_back_every else F.lit(False)
-    points = cut_lineage(
-        with_valid_time(drop_incomplete(rows, SERIES))
-        .groupBy(*SERIES, "timestamp")
-        .agg(F.avg(finite_or(F.col("value"), None)).alias("actual"))
+    actual = F.avg(finite_or(F.col("value"), None)).alias("actual")
+    readings = with_valid_time(drop_incomplete(rows, SERIES)).select(*SERIES, "timestamp", "value")
+    points = as_scratch_table(
+        split_groups(readings, SERIES, sized_by=rows)
+        .shrink(lambda part: part.groupBy(*SERIES, "timestamp").agg(actual))
+        .rows()
         .withColumn("value", F.when(~is_held_back, F.col("actual")))
     )
     known = split_groups(points.where("value IS NOT NULL").drop("actual"), SERIES)

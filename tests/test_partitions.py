@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from furrow.models.imputation import impute_values
 from furrow.operators.cleaning import clean
 from furrow.operators.rolling import rolling_average
 from furrow.plans.corrections import publishable_rows
@@ -21,6 +22,7 @@ OPERATORS = {
     "publishable rows": publishable_rows,
     "seven-day average": lambda rows: rolling_average(rows, timedelta(days=7)),
     "cleaning": clean,
+    "imputation": lambda rows: impute_values(rows, hold_back_every=23),
 }
 
 
