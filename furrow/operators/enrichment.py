@@ -107,14 +107,15 @@ def _sensor_census(cleaned: DataFrame) -> GroupCensus:
 
 
 def _enriched(sensors: Groups, options: Enrichment) -> DataFrame:
-    series = sensors.subdivide("reading_type").with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
+    series = sensors.subdivide("reading_type").led_by_hash("_series")
+    series = series.with_aggregates({"daily_avg_value": F.avg("value")}, per=["date"])
     if isinstance(options.rolling_frame, timedelta):
         averaged = average_last_period(series, options.rolling_frame)
     else:
         averaged = average_last_readings(series, _row_order(sensors.small, series.keys), options.rolling_frame)
     return (
         averaged.withColumn(ROLLING_AVERAGE, F.col("rolling_avg"))
-        .drop("rolling_avg", "frame_rows")
+        .drop("rolling_avg", "frame_rows", "_series")
         .withColumn("normalized_value", calibrated(options.profile))
         .withColumn("timestamp_iso", iso_text(F.col("timestamp"), options.iso_offset))
     )

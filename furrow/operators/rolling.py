@@ -73,7 +73,8 @@ def _has_stopped_clock(series: Groups) -> bool:
 
 def last_readings(readings: DataFrame, keys: Sequence[str], count: int = ROLLING_READINGS) -> DataFrame:
     """Each group's last `count` readings by instant and then value. Each task sends on only its own last `count`."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("timestamp"), F.desc("value"))
+    # The hash speeds up the sort where many groups share their first key.
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(F.desc("timestamp"), F.desc("value"))
     return readings.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count).drop("_age")
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from furrow.models.imputation import impute_values
 from furrow.operators.cleaning import clean
-from furrow.operators.rolling import rolling_average
+from furrow.operators.enrichment import enrich
+from furrow.operators.rolling import last_readings, rolling_average
 from furrow.plans.corrections import publishable_rows
 from furrow.scaling.groups import GROUP_ROWS_SETTING
 from furrow.scaling.partitions import TASK_ROWS_SETTING, distinct_rows
@@ -69,3 +70,9 @@ def test_distinct_rows_are_gathered_only_after_one_shuffle(spark, clustered_by):
         _, before_the_shuffle = plan_of(distinct).split("Exchange")
     assert "Aggregate" not in before_the_shuffle
     assert distinct.count() == rows.distinct().count() == 4
+
+
+def test_no_sort_of_a_series_starts_with_the_batch_that_most_rows_share(readings):
+    for rows in (enrich(readings), last_readings(readings, ["batch_id", "sensor_id", "reading_type"])):
+        plan = plan_of(rows)
+        assert "Sort [" in plan and "Sort [batch_id" not in plan
