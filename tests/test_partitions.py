@@ -8,8 +8,9 @@ import pytest
 
 from furrow.models.imputation import impute_values
 from furrow.operators.cleaning import clean
-from furrow.operators.enrichment import enrich
+from furrow.operators.enrichment import enrich, with_whole_day_average
 from furrow.operators.rolling import last_readings, rolling_average
+from furrow.operators.selection import usable_readings
 from furrow.plans.corrections import publishable_rows
 from furrow.scaling.groups import GROUP_ROWS_SETTING
 from furrow.scaling.partitions import TASK_ROWS_SETTING, distinct_rows
@@ -24,6 +25,7 @@ OPERATORS = {
     "seven-day average": lambda rows: rolling_average(rows, timedelta(days=7)),
     "cleaning": clean,
     "imputation": lambda rows: impute_values(rows, hold_back_every=23),
+    "whole-day average": lambda rows: with_whole_day_average(usable_readings(rows), sized_by=rows),
 }
 
 
