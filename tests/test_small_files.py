@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from furrow.plans.publish import update_partitioned_copy, write_partitioned_copy
 from furrow.plans.run import reconcile
+from furrow.queries.landing import transform_landing_folder
 from furrow.queries.stages import run_all_stages
 from furrow.session import SMALL_BATCHES_SETTING, session_settings
 from furrow.sinks.leaves import leaf_files
@@ -18,7 +19,7 @@ from furrow.sources.batches import read_stage
 from furrow.sources.layout import stored_columns
 from furrow.sources.small_files import read_every_batch, read_every_leaf
 from furrow.sources.stores import read_leaves
-from tests.builders import START, data_files, deliver, frame, hourly, reading, rows_of, with_broken_data
+from tests.builders import START, data_files, deliver, file_bytes, frame, hourly, reading, rows_of, with_broken_data
 from tests.comparison import assert_same_table
 
 
@@ -125,3 +126,13 @@ def test_reconciling_counts_the_leaves_without_gathering_their_paths(spark, raw,
     counts = reconcile(spark, str(raw), warehouse)
     assert not counts.inputFiles()
     assert rows_of(counts, "raw_rows", "partitioned_rows") == [(2, 2)]
+
+
+def test_many_uploads_are_stored_and_reported_by_tasks(spark, tmp_path):
+    contents = {"good": hourly([1, 2]), "late": [reading(timestamp="soon")], "other": [reading()]}
+    uploads = [{"file_name": f"{name}.parquet", "content": file_bytes(rows)} for name, rows in contents.items()]
+    pq.write_table(pa.Table.from_pylist(uploads), tmp_path / "landing_files.parquet")
+    with session_settings(spark, {SMALL_BATCHES_SETTING: "1"}):
+        files = transform_landing_folder(spark, str(tmp_path))
+    assert not any("/transformed/" in name for name in files.inputFiles())
+    assert rows_of(files, "batch_id", "transformed_rows") == [("good", 2), ("late", None), ("other", 1)]
