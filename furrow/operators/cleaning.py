@@ -147,7 +147,7 @@ def clean_with_approximate_median(
     keys, statistics = _group_keys(rows), {**_moments(), "_median": F.percentile_approx("value", 0.5, accuracy)}
 
     def corrected(plain: DataFrame) -> DataFrame:
-        readings = as_scratch_table(deduplicate(drop_incomplete(plain).where(is_finite("value"))))
+        readings = as_scratch_table(deduplicate(drop_incomplete(plain).where(is_finite("value")), sized_by=plain))
         per_type = readings.groupBy(*keys).agg(*(column.alias(name) for name, column in statistics.items()))
         return (
             look_up(readings, _settled(per_type), keys)
