@@ -180,7 +180,8 @@ def mean_drift(rows: DataFrame) -> DataFrame:
 
     Outlier scores look inside one file, so they cannot see a file that is shifted as a whole.
     """
-    groups = deduplicate(drop_incomplete(rows).where(is_finite("value"))).groupBy(BATCH, "reading_type")
+    readings = deduplicate(drop_incomplete(rows).where(is_finite("value")), sized_by=rows)
+    groups = readings.groupBy(BATCH, "reading_type")
     moments = _settled(groups.agg(*(column.alias(name) for name, column in _moments().items())))
     means = moments.withColumnsRenamed({"_mean": "mean_value", "_stddev": "stddev_value"})
     figures = F.struct(BATCH, "mean_value", "stddev_value")

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from furrow.models.imputation import impute_values
-from furrow.operators.cleaning import clean, clean_with_approximate_median
+from furrow.operators.cleaning import clean, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import enrich, with_whole_day_average
 from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.selection import usable_readings
@@ -27,6 +27,7 @@ OPERATORS = {
     "imputation": lambda rows: impute_values(rows, hold_back_every=23),
     "whole-day average": lambda rows: with_whole_day_average(usable_readings(rows), sized_by=rows),
     "approximate cleaning": lambda rows: clean_with_approximate_median(rows).drop("value"),
+    "mean drift": mean_drift,
 }
 
 
