@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from furrow.models.imputation import impute_values
+from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import enrich, with_whole_day_average
 from furrow.operators.rolling import last_readings, rolling_average
@@ -28,6 +29,7 @@ OPERATORS = {
     "whole-day average": lambda rows: with_whole_day_average(usable_readings(rows), sized_by=rows),
     "approximate cleaning": lambda rows: clean_with_approximate_median(rows).drop("value"),
     "mean drift": mean_drift,
+    "profile comparison": lambda rows: compare_profiles(clean(rows)),
 }
 
 
