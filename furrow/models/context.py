@@ -13,9 +13,10 @@ from furrow.models.decomposition import medians_by_hour, robust_sigma, series_me
 from furrow.models.ridge import fit_ridge, ridge_prediction
 from furrow.operators.cleaning import OUTLIER_THRESHOLD
 from furrow.operators.selection import usable_readings
-from furrow.scaling.groups import GroupCensus, split_groups
+from furrow.scaling.groups import GroupCensus, Groups, split_groups
 from furrow.scaling.joins import look_up
-from furrow.scaling.scratch import cut_lineage
+from furrow.scaling.partitions import sized_shuffles
+from furrow.scaling.scratch import as_scratch_table
 from furrow.schema import SERIES
 
 # An hour further than this many typical deviations from usual is a spike, which says nothing about the other probes.
@@ -30,20 +31,33 @@ def score_in_context(rows: DataFrame, threshold: float = 5.0, min_hours: int = 7
     `min_hours` hours is judged by its type. Every type in the data serves as context: the commonest each get one of the
     regression's `features`, and if there are more types than that, the rarest share the last.
     """
-    readings = cut_lineage(usable_readings(rows).select(*SERIES, "timestamp", "value").distinct())
-    census = GroupCensus.take(readings, SERIES)
-    expected = _expected_hours(_with_baselines(medians_by_hour(census.split(readings)), min_hours), features)
+    census = GroupCensus.take(rows, SERIES)
+    with sized_shuffles(rows.sparkSession, census.row_count):
+        series = census.split(usable_readings(rows).select(*SERIES, "timestamp", "value")).distinct()
+        readings = as_scratch_table(series.rows())
+        expected = _expected_hours(_with_baselines(medians_by_hour(census.split(readings)), min_hours), features)
+        return _scored(_with_expectations(readings, expected, census), threshold)
 
+
+def _with_expectations(readings: DataFrame, expected: DataFrame, census: GroupCensus) -> Groups:
+    """Give each reading the figures of its hour, in the one shuffle by series that the scores need anyway."""
+    figures = {name: f"_{name}" for name in expected.columns if name not in (*SERIES, "hour")}
+    expected = as_scratch_table(expected.withColumnsRenamed(figures))
+    hours = readings.withColumn("hour", epoch_hour(F.col("timestamp")))
+    both = census.split(hours.unionByName(expected, allowMissingColumns=True))
+    judged = both.with_aggregates({name: F.max(alias) for name, alias in figures.items()}, per=["hour"])
+    return judged.shrink(lambda part: part.where("value IS NOT NULL"))
+
+
+def _scored(judged: Groups, threshold: float) -> DataFrame:
     value, context_score = F.col("value"), F.col("context_score")
     surprise = F.abs(value - F.col("expected_value"))
-    judged = look_up(readings.withColumn("hour", epoch_hour(F.col("timestamp"))), expected, [*SERIES, "hour"])
     scores = {
         "solo_score": F.abs(value - F.col("centre")) / F.col("solo_spread"),
         "context_score": surprise / robust_sigma(F.coalesce("pooled_typical", "typical")),
     }
     return (
-        census.split(judged)
-        .with_median("typical", surprise)
+        judged.with_median("typical", surprise)
         .rows()
         .withColumns(scores)
         .select(*SERIES, "timestamp", "value", "expected_value", *scores)
@@ -61,7 +75,7 @@ def _score_without_spikes() -> Column:
 def _with_baselines(hours: DataFrame, min_hours: int) -> DataFrame:
     """Add `is_short`, `usual`, `centre`, both spreads and `score`: a series' own, or its type's if it is short."""
     value, hour_of_day = F.col("value"), ["reading_type", "hour_of_day"]
-    own = cut_lineage(
+    own = as_scratch_table(
         with_usual_day(hours)
         .withColumns(
             {
@@ -87,7 +101,9 @@ def _with_baselines(hours: DataFrame, min_hours: int) -> DataFrame:
     pooled = {"usual": usual, "deviation": value - usual, "centre": F.col("type_centre")}
     pooled |= {name: robust_sigma(F.col(f"type_{name}")) for name in ("spread", "solo_spread")}
     short = types.where("is_short").withColumns(pooled).select(*own.columns)
-    return cut_lineage(own.where("NOT is_short").unionByName(short).withColumn("score", _score_without_spikes()))
+    # Dealt out by sensor, so that the same shuffle brings each series' context together too.
+    sensors = own.where("NOT is_short").unionByName(as_scratch_table(short)).repartition("sensor_id")
+    return sensors.withColumn("score", _score_without_spikes())
 
 
 def _of_types_with_short_series(hours: DataFrame) -> DataFrame:
@@ -100,9 +116,10 @@ def _with_context(hours: DataFrame, features: int) -> tuple[DataFrame, list[str]
     types = F.lit([reading_type for reading_type, _ in commonest.collect()]).cast("array<string>")
     slot = F.array_position(types, F.col("reading_type"))
     own = {f"context_{number}": F.when(slot == number, F.col("score")).otherwise(0.0) for number in range(features)}
-    by_sensor = hours.groupBy("sensor_id", "hour").agg(*(F.sum(score).alias(name) for name, score in own.items()))
-    others = {name: F.col(name) - score for name, score in own.items()}
-    return cut_lineage(hours.join(by_sensor, ["sensor_id", "hour"]).withColumns(others)), list(own)
+    same_hour = Window.partitionBy("hour", "sensor_id")
+    others = {name: F.sum(score).over(same_hour) - score for name, score in own.items()}
+    needed = [*SERIES, "hour", "is_short", "usual", "centre", "spread", "solo_spread", "score", *own]
+    return as_scratch_table(hours.withColumns(others).select(*needed)), list(own)
 
 
 def _expected_hours(hours: DataFrame, features: int) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from furrow.models.context import score_in_context
 from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_with_approximate_median, mean_drift
@@ -30,6 +31,7 @@ OPERATORS = {
     "approximate cleaning": lambda rows: clean_with_approximate_median(rows).drop("value"),
     "mean drift": mean_drift,
     "profile comparison": lambda rows: compare_profiles(clean(rows)),
+    "context scores": score_in_context,
 }
 
 
