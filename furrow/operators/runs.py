@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import is_finite
 from furrow.functions.times import epoch_microsecond, epoch_second, floor_div
 from furrow.operators.selection import usable_readings, with_valid_time
-from furrow.scaling.groups import running_sum, split_groups
+from furrow.scaling.groups import OrderedGroups, running_sum, split_groups
 from furrow.schema import SERIES
 
 SESSION_GAP = timedelta(minutes=90)
@@ -19,7 +19,7 @@ _MICROSECONDS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 def _number_runs(
     points: DataFrame, keys: Sequence[str], breaks: Callable[[Column, Column], Column], sized_by: DataFrame
-) -> DataFrame:
+) -> OrderedGroups:
     """Keep the lowest `level` per key and instant, and count up `run` wherever `breaks(previous, current)` holds."""
     starts_run = F.coalesce(breaks(F.col("previous"), F.col("level")), F.lit(True))
     return (
@@ -28,7 +28,6 @@ def _number_runs(
         .ordered_by("timestamp")
         .with_trailing(1, lambda window: {"previous": F.lag("level").over(window)})
         .with_running({"run": running_sum(starts_run.cast("long"))})
-        .rows()
     )
 
 
@@ -37,8 +36,8 @@ def stuck_runs(rows: DataFrame, min_points: int = 7, min_span: timedelta = timed
     points = usable_readings(rows).select(*SERIES, "timestamp", F.col("value").alias("level"))
     return (
         _number_runs(points, SERIES, lambda previous, level: level != previous, sized_by=rows)
-        .groupBy(*SERIES, "run")
-        .agg(
+        .aggregated(
+            "run",
             F.min("timestamp").alias("run_start"),
             F.max("timestamp").alias("run_end"),
             F.min("level").alias("value"),
@@ -55,13 +54,15 @@ def battery_cycles(rows: DataFrame, change_jump: float = 20.0) -> DataFrame:
     points = powered.select("sensor_id", "timestamp", F.col("battery_level").alias("level"))
     return (
         _number_runs(points, ["sensor_id"], lambda previous, level: level - previous > change_jump, sized_by=rows)
-        .groupBy("sensor_id", F.col("run").cast("int").alias("cycle_number"))
-        .agg(
+        .aggregated(
+            "run",
             F.min("timestamp").alias("started_at"),
             F.max("timestamp").alias("ended_at"),
             F.min_by("level", "timestamp").alias("start_level"),
             F.max_by("level", "timestamp").alias("end_level"),
         )
+        .withColumn("run", F.col("run").cast("int"))
+        .withColumnRenamed("run", "cycle_number")
         .withColumn("drain_per_day", F.try_divide(F.col("start_level") - F.col("end_level"), _cycle_days()))
     )
 

@@ -12,6 +12,7 @@ from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import enrich, with_whole_day_average
 from furrow.operators.rolling import last_readings, rolling_average
+from furrow.operators.runs import stuck_runs
 from furrow.operators.selection import usable_readings
 from furrow.plans.corrections import publishable_rows
 from furrow.scaling.groups import GROUP_ROWS_SETTING
@@ -32,6 +33,7 @@ OPERATORS = {
     "mean drift": mean_drift,
     "profile comparison": lambda rows: compare_profiles(clean(rows)),
     "context scores": score_in_context,
+    "stuck runs": stuck_runs,
 }
 
 
