@@ -9,8 +9,9 @@ import pytest
 from furrow.models.context import score_in_context
 from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
-from furrow.operators.cleaning import clean, clean_with_approximate_median, mean_drift
+from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import enrich, with_whole_day_average
+from furrow.operators.quality import quality_by_day_and_type
 from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.runs import stuck_runs
 from furrow.operators.selection import usable_readings
@@ -34,6 +35,7 @@ OPERATORS = {
     "profile comparison": lambda rows: compare_profiles(clean(rows)),
     "context scores": score_in_context,
     "stuck runs": stuck_runs,
+    "quality by day": lambda rows: quality_by_day_and_type(clean_valid_batches(rows)),
 }
 
 
