@@ -11,6 +11,7 @@ from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import enrich, with_whole_day_average
+from furrow.operators.health import rank_by_outlier_share
 from furrow.operators.quality import quality_by_day_and_type
 from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.runs import stuck_runs
@@ -36,6 +37,7 @@ OPERATORS = {
     "context scores": score_in_context,
     "stuck runs": stuck_runs,
     "quality by day": lambda rows: quality_by_day_and_type(clean_valid_batches(rows)),
+    "worst sensors": lambda rows: rank_by_outlier_share(clean_valid_batches(rows)),
 }
 
 
