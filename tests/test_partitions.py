@@ -10,7 +10,7 @@ from furrow.models.context import score_in_context
 from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
-from furrow.operators.enrichment import enrich, with_whole_day_average
+from furrow.operators.enrichment import Enrichment, enrich, with_whole_day_average
 from furrow.operators.health import rank_by_outlier_share
 from furrow.operators.quality import quality_by_day_and_type
 from furrow.operators.rolling import last_readings, rolling_average
@@ -38,6 +38,7 @@ OPERATORS = {
     "stuck runs": stuck_runs,
     "quality by day": lambda rows: quality_by_day_and_type(clean_valid_batches(rows)),
     "worst sensors": lambda rows: rank_by_outlier_share(clean_valid_batches(rows)),
+    "weekly enrichment": lambda rows: enrich(rows.drop("batch_id"), Enrichment(rolling_frame=timedelta(days=7))),
 }
 
 
