@@ -10,7 +10,7 @@ from furrow.models.context import score_in_context
 from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
-from furrow.operators.enrichment import Enrichment, enrich, with_whole_day_average
+from furrow.operators.enrichment import Enrichment, enrich, enrich_in_order, with_whole_day_average
 from furrow.operators.health import rank_by_outlier_share
 from furrow.operators.quality import quality_by_day_and_type
 from furrow.operators.rolling import last_readings, rolling_average
@@ -91,3 +91,11 @@ def test_no_sort_of_a_series_starts_with_the_batch_that_most_rows_share(readings
     for rows in (enrich(readings), last_readings(readings, ["batch_id", "sensor_id", "reading_type"])):
         plan = plan_of(rows)
         assert "Sort [" in plan and "Sort [batch_id" not in plan
+
+
+def test_a_large_sensor_costs_the_others_no_second_shuffle_to_be_put_in_order(spark, readings):
+    with session_settings(spark, {GROUP_ROWS_SETTING: "500"}):
+        ordered = enrich_in_order(readings, Enrichment())
+    after_the_shuffle, _ = plan_of(ordered).split("Exchange rangepartitioning")
+    assert "Window" in after_the_shuffle and "Exchange" not in after_the_shuffle
+    assert_same_table(ordered, enrich(readings))
