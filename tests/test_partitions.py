@@ -12,7 +12,7 @@ from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
 from furrow.operators.enrichment import Enrichment, enrich, enrich_in_order, with_whole_day_average
 from furrow.operators.health import rank_by_outlier_share
-from furrow.operators.quality import quality_by_day_and_type
+from furrow.operators.quality import quality_by_day_and_type, summarise_days
 from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.runs import stuck_runs
 from furrow.operators.selection import usable_readings
@@ -39,6 +39,7 @@ OPERATORS = {
     "quality by day": lambda rows: quality_by_day_and_type(clean_valid_batches(rows)),
     "worst sensors": lambda rows: rank_by_outlier_share(clean_valid_batches(rows)),
     "weekly enrichment": lambda rows: enrich(rows.drop("batch_id"), Enrichment(rolling_frame=timedelta(days=7))),
+    "day summaries": lambda rows: summarise_days(enrich_in_order(rows, Enrichment())),
 }
 
 
