@@ -1,11 +1,13 @@
 """Repeated and contradictory readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import named
 from furrow.operators.selection import is_complete, usable_readings, without_nan
+from furrow.scaling.groups import split_groups
 from furrow.scaling.joins import look_up
+from furrow.scaling.partitions import sized_shuffles
 from furrow.schema import BATCH, READING_COLUMNS, SERIES
 
 
@@ -34,16 +36,18 @@ def collapse_repeats(rows: DataFrame) -> DataFrame:
 def find_conflicts(rows: DataFrame) -> DataFrame:
     """The instants at which one series reported different values. Removing exact repeats leaves these in place."""
     keys = [*SERIES, "timestamp"]
-    readings = usable_readings(rows)
-    conflicts = (
-        readings.groupBy(*keys)
-        .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-        .where(F.col("min_value") < F.col("max_value"))
-    )
+    series = split_groups(usable_readings(rows).select(*keys, BATCH, "value"), SERIES, sized_by=rows)
+    instant = Window.partitionBy(*keys)
+    differs = F.min("value").over(instant) < F.max("value").over(instant)
+    conflicting = series.small.withColumn("_differs", differs).where("_differs").drop("_differs")
+    if series.large is not None:
+        instants = series.large.groupBy(*keys).agg((F.min("value") < F.max("value")).alias("_differs"))
+        with sized_shuffles(rows.sparkSession, series.large_rows):
+            large = look_up(series.large, instants.where("_differs").select(*keys), keys, "left_semi")
+        conflicting = conflicting.unionByName(large)
     # Distinct counts multiply the rows they shuffle, so they are taken over the few conflicting instants only.
     return (
-        look_up(readings, conflicts.select(*keys), keys, "left_semi")
-        .groupBy(*keys)
+        conflicting.groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("value").alias("value_count"),

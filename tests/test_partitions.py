@@ -13,6 +13,7 @@ from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_app
 from furrow.operators.enrichment import Enrichment, enrich, enrich_in_order, with_whole_day_average
 from furrow.operators.health import rank_by_outlier_share
 from furrow.operators.quality import quality_by_day_and_type, summarise_days
+from furrow.operators.repeats import find_conflicts
 from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.runs import stuck_runs
 from furrow.operators.selection import usable_readings
@@ -40,6 +41,7 @@ OPERATORS = {
     "worst sensors": lambda rows: rank_by_outlier_share(clean_valid_batches(rows)),
     "weekly enrichment": lambda rows: enrich(rows.drop("batch_id"), Enrichment(rolling_frame=timedelta(days=7))),
     "day summaries": lambda rows: summarise_days(enrich_in_order(rows, Enrichment())),
+    "conflicts": find_conflicts,
 }
 
 
