@@ -6,8 +6,10 @@ and writing replaces, so a run that stops in between is simply repeated.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,16 +93,19 @@ def _add_up(outcomes: DataFrame, old_mark: str | None) -> IngestResult:
 
 def with_summaries(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each file its number of rows, its distinct sensors, and its least and greatest time as text."""
-    per_sensor = rows.groupBy(BATCH, "sensor_id").agg(
-        F.count("*").alias("records"), F.min("timestamp").alias("min_time"), F.max("timestamp").alias("max_time")
-    )
-    summaries = per_sensor.groupBy(BATCH).agg(
-        F.sum("records").alias("total_records"),
-        F.count("*").alias("unique_sensors"),
-        F.min("min_time").alias("min_time"),
-        F.max("max_time").alias("max_time"),
-    )
-    return files.join(summaries, BATCH, "left").fillna(0, ["total_records", "unique_sensors"])
+    per_sensor = rows.groupBy(BATCH, "sensor_id").count()
+    counts = per_sensor.groupBy(BATCH).agg(F.sum("count").alias("total_records"), F.count("*").alias("unique_sensors"))
+    # Spark sorts all rows of a task to find the least text of each group, so it is given only each chunk's bounds.
+    chunks = rows.select(BATCH, "timestamp").mapInArrow(_time_bounds, f"{BATCH} string, least string, greatest string")
+    times = chunks.groupBy(BATCH).agg(F.min("least").alias("min_time"), F.max("greatest").alias("max_time"))
+    return files.join(counts, BATCH, "left").join(times, BATCH, "left").fillna(0, ["total_records", "unique_sensors"])
+
+
+def _time_bounds(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        batches = pa.table(chunk).group_by(BATCH, use_threads=False)
+        bounds = batches.aggregate([("timestamp", "min"), ("timestamp", "max")])
+        yield from bounds.rename_columns({"timestamp_min": "least", "timestamp_max": "greatest"}).to_batches()
 
 
 def current_mark(spark: SparkSession, warehouse: Warehouse) -> str | None:

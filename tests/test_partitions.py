@@ -18,10 +18,11 @@ from furrow.operators.rolling import last_readings, rolling_average
 from furrow.operators.runs import stuck_runs
 from furrow.operators.selection import usable_readings
 from furrow.plans.corrections import publishable_rows
+from furrow.plans.ingest import with_summaries
 from furrow.scaling.groups import GROUP_ROWS_SETTING
 from furrow.scaling.partitions import TASK_ROWS_SETTING, distinct_rows
 from furrow.session import session_settings
-from tests.builders import frame, reading
+from tests.builders import at, frame, reading, rows_of
 from tests.comparison import assert_same_table, plan_of
 
 ROWS, TASK_ROWS = 2_000, 50
@@ -102,3 +103,11 @@ def test_a_large_sensor_costs_the_others_no_second_shuffle_to_be_put_in_order(sp
     after_the_shuffle, _ = plan_of(ordered).split("Exchange rangepartitioning")
     assert "Window" in after_the_shuffle and "Exchange" not in after_the_shuffle
     assert_same_table(ordered, enrich(readings))
+
+
+def test_files_are_summarised_without_sorting_their_readings(spark, readings):
+    files = spark.createDataFrame([("b1",), ("no rows",)], "batch_id string")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        summaries = with_summaries(files, readings)
+        assert "min(timestamp" not in plan_of(summaries)
+        assert rows_of(summaries) == [("b1", ROWS, 9, str(at(0)), str(at(249))), ("no rows", 0, 0, None, None)]
