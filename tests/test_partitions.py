@@ -43,6 +43,7 @@ OPERATORS = {
     "weekly enrichment": lambda rows: enrich(rows.drop("batch_id"), Enrichment(rolling_frame=timedelta(days=7))),
     "day summaries": lambda rows: summarise_days(enrich_in_order(rows, Enrichment())),
     "conflicts": find_conflicts,
+    "whole-history cleaning": lambda rows: clean(rows.drop("batch_id")),
 }
 
 
