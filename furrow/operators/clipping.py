@@ -14,6 +14,7 @@ from furrow.operators.cleaning import OUTLIER_THRESHOLD, batch_keys, can_hold_ou
 from furrow.operators.selection import drop_incomplete
 from furrow.scaling.groups import split_groups
 from furrow.scaling.joins import look_up
+from furrow.scaling.partitions import sized_shuffles
 from furrow.scaling.scratch import as_scratch_table, cut_lineage
 
 _RESULT_COLUMNS = (
@@ -24,8 +25,10 @@ _RESULT_COLUMNS = (
 def sigma_clip(rows: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Per batch and type: how many passes removed how many values, and the mean and deviation of those kept."""
     keys = [*batch_keys(rows), "reading_type"]
-    readings = deduplicate(drop_incomplete(rows).where(is_finite("value")))
-    tally = split_groups(cut_lineage(readings.groupBy(*keys, "value").agg(F.count("*").alias("copies"))), keys)
+    readings = deduplicate(drop_incomplete(rows).where(is_finite("value")), sized_by=rows)
+    with sized_shuffles(rows.sparkSession, rows.count()):
+        copies = cut_lineage(readings.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+    tally = split_groups(copies, keys)
 
     def clip_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(*key, *_clip(group["value"].to_numpy(), group["copies"].to_numpy(), threshold))])

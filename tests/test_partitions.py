@@ -10,6 +10,7 @@ from furrow.models.context import score_in_context
 from furrow.models.imputation import impute_values
 from furrow.operators.calibration import compare_profiles
 from furrow.operators.cleaning import clean, clean_valid_batches, clean_with_approximate_median, mean_drift
+from furrow.operators.clipping import sigma_clip
 from furrow.operators.enrichment import Enrichment, enrich, enrich_in_order, with_whole_day_average
 from furrow.operators.health import rank_by_outlier_share
 from furrow.operators.quality import quality_by_day_and_type, summarise_days
@@ -44,6 +45,7 @@ OPERATORS = {
     "day summaries": lambda rows: summarise_days(enrich_in_order(rows, Enrichment())),
     "conflicts": find_conflicts,
     "whole-history cleaning": lambda rows: clean(rows.drop("batch_id")),
+    "sigma clipping": sigma_clip,
 }
 
 
